@@ -43,9 +43,15 @@ def hit_scores(tokens: Column, entry_of: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform(tokens, score))
 
 
+def _to_decimals(value: Column | str, decimals: int) -> Column:
+    """``round`` without its detour through a decimal string. Adding zero turns -0.0 into 0.0."""
+    number = F.col(value) if isinstance(value, str) else value
+    return F.rint(number * 10.0**decimals) / 10.0**decimals + 0.0
+
+
 def reported(polarity: Column | str) -> Column:
     """A polarity, or a statistic of polarities, at the precision reports show."""
-    return F.round(polarity, POLARITY_DECIMALS)
+    return _to_decimals(polarity, POLARITY_DECIMALS)
 
 
 def mood(polarity: Column | str) -> Column:
@@ -56,7 +62,7 @@ def mood(polarity: Column | str) -> Column:
 
 def best_first(score: Column | str) -> Column:
     """Sort order that puts high scores first and lets nearly equal ones tie."""
-    return F.round(score, RANKING_DECIMALS).desc()
+    return _to_decimals(score, RANKING_DECIMALS).desc()
 
 
 def chi_square(pair: Column, first: Column, second: Column, total: Column) -> Column:

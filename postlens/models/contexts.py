@@ -18,19 +18,23 @@ from postlens.primitives.reuse import materialise
 
 CONTEXT_WORDS = 5
 
-# A pair is an association if it recurs and its likelihood-ratio statistic has p < 0.001.
-_MIN_MEETINGS = 2
+# Two words are associated if they meet a few times, about three times as often as chance would
+# have it, and with a likelihood-ratio statistic that chance reaches once in a thousand.
+_MIN_MEETINGS = 3
+_MIN_INFORMATION = 1.0
 _MIN_LIKELIHOOD_RATIO = 10.83
 
 
-def word_vectors(tokenised: DataFrame, reach: int = CONTEXT_WORDS) -> DataFrame:
-    """Unit vectors as rows ``(word, context, weight, meetings)``, materialised.
+def associations(tokenised: DataFrame, reach: int = CONTEXT_WORDS) -> DataFrame:
+    """Each ``word`` with each ``context`` it is associated with, materialised.
 
-    Contexts are the ``reach`` distinct words on either side. Copies of a text count once, or one
-    viral post would make all its words look related.
+    Contexts are the ``reach`` distinct words on either side. ``meetings`` counts the pair,
+    ``share`` is its part of all the word's meetings, and ``strength`` grows with both its mutual
+    information and its count. Copies of a text count once, or one viral post would make all its
+    words look related.
     """
     texts = tokenised.selectExpr("array_distinct(words) AS words").distinct()
-    near = texts.selectExpr("words", "posexplode(words) AS (place, word)").selectExpr(
+    near = texts.selectExpr("words", "posexplode_outer(words) AS (place, word)").selectExpr(
         "word", f"explode(slice(words, place + 2, {reach})) AS other"
     )
     counted = near.groupBy(
@@ -39,24 +43,39 @@ def word_vectors(tokenised: DataFrame, reach: int = CONTEXT_WORDS) -> DataFrame:
     pairs = both_ways(materialise(counted)).toDF("word", "context", "meetings")
 
     margins = measure(pairs.groupBy("word").agg(F.expr("double(sum(meetings)) AS of_word")))
-    total = margins.rows.selectExpr("ifnull(sum(of_word), 1)").first()[0]
+    total = margins.rows.selectExpr("sum(of_word)").scalar()
     pairs = skew_safe_join(pairs.where(f"meetings >= {_MIN_MEETINGS}"), margins, ["word"])
     pairs = skew_safe_join(pairs, margins.named("context", "of_context"), ["context"])
-    associations = materialise(
-        pairs.selectExpr("*", f"of_word * of_context / {total}d AS expected")
+    return materialise(
+        pairs.withColumn("expected", F.expr("of_word * of_context") / total)
         .selectExpr("*", "ln(meetings / expected) AS information")
+        .where(f"information >= {_MIN_INFORMATION}")
         .where(f"2 * (meetings * information - meetings + expected) >= {_MIN_LIKELIHOOD_RATIO}")
-        .where("information > 0")
-        .select("word", "context", "information", "meetings")
+        .selectExpr(
+            "word",
+            "context",
+            "meetings",
+            "meetings / of_word AS share",
+            "information * sqrt(meetings) AS strength",
+        )
     )
-    return unit_vectors(associations, "word", "information * sqrt(meetings)").drop("information")
 
 
-def unit_vectors(components: DataFrame, owner: str, value: str) -> DataFrame:
-    """Set ``weight`` to ``value``, scaled so that each owner's weights have length 1."""
-    lengths = components.groupBy(owner).agg(F.expr(f"sqrt(sum(pow({value}, 2))) AS _length"))
-    scaled = skew_safe_join(components, lengths, [owner])
-    return scaled.withColumn("weight", F.expr(f"{value} / _length")).drop("_length")
+def word_vectors(associated: DataFrame) -> DataFrame:
+    """Unit vectors as rows ``(word, context, weight)``.
+
+    A word is its own strongest context, so words that occur together are similar as well.
+    """
+    norms = measure(
+        associated.groupBy("word").agg(
+            F.expr("max(strength) AS own"),
+            F.expr("sqrt(sum(strength * strength) + pow(max(strength), 2)) AS norm"),
+        )
+    )
+    others = skew_safe_join(associated, norms, ["word"])
+    return others.selectExpr("word", "context", "strength / norm AS weight").union(
+        norms.rows.selectExpr("word", "word", "own / norm")
+    )
 
 
 def related_terms(vectors: DataFrame, topics: DataFrame, k: int = 10) -> DataFrame:

@@ -1,7 +1,8 @@
 """The themes of a feed, found without labels.
 
 Posts are too short to cluster directly: two posts on one subject rarely share a word. So the
-words are clustered by their contexts, and each post joins the theme its words vote for.
+best attested words are clustered by their contexts, every other word joins the cluster it meets
+most, and each post joins the theme its words vote for.
 """
 
 from __future__ import annotations
@@ -12,59 +13,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.scores import best_first
-from postlens.models.contexts import word_vectors
+from postlens.models.contexts import associations, word_vectors
 from postlens.operators.tokens import per_word
-from postlens.primitives.joins import measure, skew_safe_join
-from postlens.primitives.ranking import top_k
-from postlens.primitives.reuse import materialise
+from postlens.primitives.joins import skew_safe_join
+from postlens.primitives.ranking import first_of_each, top_k
+from postlens.primitives.reuse import materialise, with_costly_column
 
-THEMES = 30
+THEMES = 40
 # The theme of posts that hold no word of any theme.
 CHATTER = 0
 
+_ANCHORS_PER_THEME = 25
+_MIN_ANCHOR_CONTEXTS = 3
 _DIMENSIONS = 256
 _NAME_LENGTH = 5
 
 
-def word_themes(vectors: DataFrame, themes: int = THEMES, seed: int = 1) -> DataFrame:
-    """Each word's ``theme``, from 1, and its ``loyalty``: the share of its contexts in that theme."""
-    points = materialise(_hashed(vectors))
+def word_themes(associated: DataFrame, themes: int = THEMES, seed: int = 1) -> DataFrame:
+    """Each word's ``theme``, from 1, and its ``loyalty``: the share of its meetings spent there."""
+    anchors = (
+        associated.groupBy("word")
+        .agg(F.expr("count(*) AS contexts"), F.expr("double(sum(meetings)) AS support"))
+        .where(f"contexts >= {_MIN_ANCHOR_CONTEXTS}")
+        .orderBy(F.desc("support"), "word")
+        .limit(themes * _ANCHORS_PER_THEME)
+    )
+    points = materialise(_hashed(skew_safe_join(word_vectors(associated), anchors, ["word"])))
     if points.isEmpty():
         return points.selectExpr("word", "1 AS theme", "1d AS loyalty")
-    clustering = KMeans(k=themes, seed=seed, maxIter=10, weightCol="support").fit(points)
-    assigned = measure(clustering.transform(points).selectExpr("word", "prediction + 1 AS theme"))
-    placed = skew_safe_join(vectors, assigned, ["word"])
-    placed = skew_safe_join(placed, assigned.named("context", "context_theme"), ["context"])
-    return placed.groupBy("word", "theme").agg(
-        F.expr("round(sum(IF(theme = context_theme, weight * weight, 0)), 6) AS loyalty")
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=themes, seed=seed, maxIter=10, weightCol="support", solver="row")
+    clustering = k_means.fit(points)
+    anchored = clustering.transform(points).selectExpr("word AS context", "prediction + 1 AS theme")
+    loyalties = (
+        skew_safe_join(associated, anchored, ["context"])
+        .groupBy("word", "theme")
+        .agg(F.expr("sum(share) AS loyalty"))
     )
+    return first_of_each(loyalties, ["word"], [best_first("loyalty"), "theme"])
 
 
 def _hashed(vectors: DataFrame) -> DataFrame:
-    """Fold sparse vectors into dense ones of fixed length by signed feature hashing."""
+    """Fold sparse vectors into dense ones by signed feature hashing, in a repeatable order."""
     cells = vectors.groupBy(
-        "word", F.expr(f"int(pmod(xxhash64(context), {_DIMENSIONS})) AS cell")
-    ).agg(
-        F.expr("sum(IF(hash(context) < 0, -weight, weight)) AS value"),
-        F.expr("sum(meetings) AS meetings"),
-    )
-    folded = cells.groupBy("word").agg(
-        F.expr("map_from_entries(collect_list(struct(cell, value))) AS cells"),
-        F.expr("double(sum(meetings)) AS support"),
-    )
+        "word", "support", F.expr(f"int(pmod(xxhash64(context), {_DIMENSIONS})) AS cell")
+    ).agg(F.expr("sum(IF(hash(context) < 0, -weight, weight)) AS value"))
+    folded = cells.groupBy("word", "support").agg(F.expr("collect_list(struct(cell, value)) cells"))
+    mapped = with_costly_column(folded, "cells", F.map_from_entries("cells"))
     dense = F.expr(f"transform(sequence(0, {_DIMENSIONS - 1}), cell -> ifnull(cells[cell], 0d))")
-    return folded.select("word", "support", array_to_vector(dense).alias("features"))
+    features = array_to_vector(dense).alias("features")
+    return mapped.select("word", "support", features).sortWithinPartitions("word")
 
 
 def assign_themes(tokenised: DataFrame, themed_words: DataFrame) -> DataFrame:
     """Add each post's ``theme``: the one with the most loyalty among its words."""
     votes = (
-        skew_safe_join(per_word(tokenised, "id"), themed_words.where("loyalty > 0"), ["word"])
+        skew_safe_join(per_word(tokenised, "id"), themed_words, ["word"])
+        .repartition("id")
         .groupBy("id", "theme")
         .agg(F.expr("sum(loyalty) AS votes"))
     )
-    winners = top_k(votes, ["id"], [best_first("votes"), "theme"], 1).select("id", "theme")
-    return tokenised.join(winners, "id", "left").fillna({"theme": CHATTER})
+    winners = first_of_each(votes, ["id"], [best_first("votes"), "theme"]).select("id", "theme")
+    return tokenised.join(winners.hint("merge"), "id", "left").fillna({"theme": CHATTER})
 
 
 def name_themes(themed_posts: DataFrame, length: int = _NAME_LENGTH) -> DataFrame:
@@ -89,7 +99,7 @@ def name_themes(themed_posts: DataFrame, length: int = _NAME_LENGTH) -> DataFram
 def discover_themes(tokenised: DataFrame, themes: int = THEMES, seed: int = 1) -> DataFrame:
     """Each post's ``theme`` and that theme's name, given each ``id`` once."""
     posts = materialise(tokenised.select("id", "words", "hashtags"))
-    themed = materialise(assign_themes(posts, word_themes(word_vectors(posts), themes, seed)))
+    themed = materialise(assign_themes(posts, word_themes(associations(posts), themes, seed)))
     named = skew_safe_join(themed.select("id", "theme"), name_themes(themed), ["theme"], "left")
     return named.selectExpr(
         "id",

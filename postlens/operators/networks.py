@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from postlens.functions.text import with_successors
 from postlens.operators.hashtags import cooccurrence, hashtag_sets, hashtag_totals, joint_uses
 from postlens.operators.tokens import per_hashtag
-from postlens.primitives.graphs import both_ways, chebyshev_steps, connected_components, solve_flow
+from postlens.primitives.graphs import (
+    both_ways,
+    connected_components,
+    solve_flow,
+    solve_undirected_flow,
+)
 from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.reuse import materialise
 
@@ -53,11 +58,12 @@ def keyword_rank(
     )
     links = both_ways(materialise(adjacent.distinct()))
     degrees = measure(links.groupBy("src").agg(F.expr("count(*) AS neighbours")))
-    scores = solve_flow(
-        degrees.rows.selectExpr("src AS node", f"{1 - damping}d AS base"),
-        skew_safe_join(links, degrees, ["src"]).selectExpr("*", f"{damping}d / neighbours AS share"),
+    share = f"{damping}d / neighbours AS share"
+    scores = solve_undirected_flow(
+        degrees.rows.selectExpr("src AS node", f"{1 - damping}d AS base", "neighbours AS scale"),
+        skew_safe_join(links, degrees, ["src"]).selectExpr("*", share),
+        damping,
         tolerance,
-        chebyshev_steps(damping, 13),
     )
     return degrees.rows.toDF("word", "neighbours").join(scores.toDF("word", "score"), "word")
 
@@ -112,10 +118,10 @@ def propagate_polarity(rated: DataFrame, trust: float = 0.5, tolerance: float =
 
     base = f"IF(strength IS NULL, 1d, {1 - trust}d) * prior AS base"
     weighted = skew_safe_join(links, hashtags.named("dst", "prior", "strength"), ["dst"])
-    scores = solve_flow(
-        hashtags.rows.selectExpr("hashtag AS node", base),
+    scores = solve_undirected_flow(
+        hashtags.rows.selectExpr("hashtag AS node", base, "1d AS scale"),
         weighted.selectExpr("*", f"{trust}d * weight / strength AS share"),
+        trust,
         tolerance,
-        chebyshev_steps(trust, 11),
     )
     return hashtags.rows.drop("strength").join(scores.toDF("hashtag", "positivity"), "hashtag")

@@ -19,7 +19,7 @@ from postlens.operators.topics import TopicIndex
 from postlens.primitives.reuse import materialise
 from postlens.primitives.windows import Sliding
 from postlens.primitives.word_table import WordTable
-from postlens.schemas import SENTIMENT_FACT
+from postlens.schemas import SENTIMENT_FACT, conform
 from postlens.sources.files import store
 
 SENTIMENT_WINDOW = Sliding(5 * MINUTE, 30)
@@ -37,9 +37,9 @@ def _mood_counts() -> list[Column]:
 
 
 def fact_table(tokenised: DataFrame) -> DataFrame:
-    """One row per post, word and hashtag, matched to the declared fact schema by column name."""
+    """One row per post, word and hashtag, checked against the declared fact schema."""
     polarity = reported("polarity").alias("polarity")
-    return facts(tokenised, "post_id", polarity, "is_retweet").to(SENTIMENT_FACT)
+    return conform(facts(tokenised, "post_id", polarity, "is_retweet"), SENTIMENT_FACT)
 
 
 class Relations(NamedTuple):

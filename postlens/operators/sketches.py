@@ -22,9 +22,7 @@ VOCABULARY_PANES = "pane bigint, posts bigint, words binary, hashtags binary"
 
 
 def _distinct_sketch(value: str, name: str) -> Column:
-    """A sketch of the non-null values; they are hashed first so that the empty string counts."""
-    hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-    return F.expr(f"hll_sketch_agg({hashed}, {_HLL_BITS}) AS {name}")
+    return F.expr(f"hll_sketch_agg({value}, {_HLL_BITS}) AS {name}")
 
 
 def _merged_estimate(sketches: str, name: str) -> Column:
@@ -44,10 +42,16 @@ def vocabulary_panes(tokenised: DataFrame, window: Sliding) -> DataFrame:
     side_by_side = tokenised.select(
         window.pane(), F.expr("posexplode(arrays_zip(words, hashtags)) AS (place, at)")
     )
-    return side_by_side.groupBy("pane").agg(
+    hashed = side_by_side.selectExpr(
+        "pane",
+        "place",
+        "IF(at.words IS NOT NULL, xxhash64(at.words), NULL) AS word",
+        "IF(at.hashtags != '', xxhash64(at.hashtags), NULL) AS hashtag",
+    )
+    return hashed.groupBy("pane").agg(
         F.expr("count_if(place = 0) AS posts"),
-        _distinct_sketch("at.words", "words"),
-        _distinct_sketch("nullif(at.hashtags, '')", "hashtags"),
+        _distinct_sketch("word", "words"),
+        _distinct_sketch("hashtag", "hashtags"),
     )
 
 

@@ -15,6 +15,7 @@ from postlens.functions.places import WORLD, Box
 from postlens.operators.posts import with_point
 from postlens.primitives.reuse import with_costly_column
 from postlens.primitives.word_table import WordTable
+from postlens.sources.files import store
 
 # A pseudo-term that geotagged posts hold and that lists without topics follow. No text gives it.
 _GEOTAGGED = "<geotagged>"
@@ -82,3 +83,8 @@ def route(posts: DataFrame, topic_lists: DataFrame, box: Box = WORLD) -> DataFra
     held = F.array_append(text.terms("body"), place)
     labelled = TopicIndex(subscriptions, "target").label(with_point(posts), held)
     return labelled.select(F.inline_outer("matches"), *posts.columns).where("route IS NOT NULL")
+
+
+def store_by_list(routed: DataFrame, folder: str) -> DataFrame:
+    """Write routed posts to ``list_id=<id>`` folders; a busy list is split over many tasks."""
+    return store(routed.hint("rebalance", "list_id"), folder, folders_by=["list_id"])

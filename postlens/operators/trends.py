@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.times import HOUR, QUARTER_HOUR, floor_time
 from postlens.operators.tokens import facts, per_word
+from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.ranking import number_rows
 from postlens.primitives.reuse import materialise
 from postlens.primitives.windows import Sliding
@@ -45,24 +46,32 @@ def nest_breakdown(counts: DataFrame, *groups: str) -> DataFrame:
 
 
 def top_word_trends(
-    pane_facts: DataFrame, window: Sliding = TREND_WINDOW, k: int = TOP_TRENDS
+    pane_facts: DataFrame, window: Sliding = TREND_WINDOW, k: int | None = TOP_TRENDS
 ) -> DataFrame:
     """Each window's ``k`` top words with their breakdowns, from stored per-pane fact counts.
 
-    Words are ranked first, and only the winners' facts are then spread over windows.
+    Words are ranked first, and only the winners' facts are then spread over windows. With ``k``
+    None, every word is kept.
     """
-    pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total"))
-    winners = window.most_frequent(pane_words, "word", "total", k).drop("total")
-    counts = (
-        window.drill_down(pane_facts, winners, "word")
-        .groupBy("window_start", "rank", "word", "hashtag", "is_retweet")
-        .agg(F.expr("sum(count) AS count"))
-    )
-    return nest_breakdown(counts, "window_start", "rank")
+
+    def breakdowns(panes: DataFrame) -> DataFrame:
+        nested = window.breakdowns(panes, "word", ["hashtag", "is_retweet"], "count")
+        return nested.withColumnRenamed("breakdown", "hashtags")
+
+    if k is None:
+        total = "aggregate(hashtags, 0L, (total, part) -> total + part.count) AS total_count"
+        every_word = breakdowns(pane_facts).selectExpr("window_start", "word", total, "hashtags")
+        return rank_all_words(every_word)
+
+    pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
+    winners = measure(window.most_frequent(pane_words, "word", "total_count", k))
+    theirs = breakdowns(window.near(pane_facts, winners.rows, "word"))
+    ranked = skew_safe_join(theirs, winners, ["window_start", "word"])
+    return ranked.select(*winners.rows.columns, "hashtags")
 
 
 def word_trends(
-    tokenised: DataFrame, window: Sliding = TREND_WINDOW, k: int = TOP_TRENDS
+    tokenised: DataFrame, window: Sliding = TREND_WINDOW, k: int | None = TOP_TRENDS
 ) -> DataFrame:
     """:func:`top_word_trends` of a finite set of posts."""
     return top_word_trends(materialise(count_facts(tokenised, window.pane())), window, k)
@@ -99,15 +108,13 @@ def whole_hours(posts: DataFrame, start: datetime | None, end: datetime | None)
     return posts
 
 
-def backfill(
-    tokenised: DataFrame, output: str, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
+def backfill(tokenised: DataFrame, output: str) -> DataFrame:
     """Store the :func:`trend_history` by hour and return the whole stored table.
 
-    Hours are replaced as a whole, so the time range is widened to whole hours.
+    Every hour that the posts touch is replaced whole; select a range with :func:`whole_hours`.
     """
     table = HourlyTable(tokenised.sparkSession, output, TREND_ROWS, "window_start")
-    table.replace_hours(trend_history(whole_hours(tokenised, start, end)))
+    table.replace_hours(trend_history(tokenised))
     return table.read()
 
 
@@ -139,18 +146,17 @@ def posts_behind_top_words(
 
 
 def hashtag_uses_per_word(tokenised: DataFrame, window: Sliding) -> DataFrame:
-    """How often each hashtag occurs, repeats included, in a window's posts that hold a word."""
+    """Per window and word, a ``breakdown`` of how often its posts carry each hashtag."""
     uses = per_word(tokenised, window.pane(), F.explode_outer("hashtags").alias("hashtag"))
     panes = uses.groupBy("pane", "word", "hashtag").count()
-    return window.merge(panes, ["word", "hashtag"], F.expr("sum(count) AS uses"))
+    return window.breakdowns(panes, "word", ["hashtag"], "count")
 
 
 def hashtag_lists(uses: DataFrame) -> DataFrame:
-    """Write :func:`hashtag_uses_per_word` out as one sorted list per window and word.
+    """Write :func:`hashtag_uses_per_word` out as sorted ``hashtags``, one entry for each use.
 
     Only counts are shuffled; repeats are expanded last. A list is as long as its word is popular,
     so prefer the counts where that is more than a row should hold.
     """
-    counted = "sort_array(collect_list(struct(hashtag, uses)))"
-    expanded = f"flatten(transform({counted}, tag -> array_repeat(tag.hashtag, int(tag.uses))))"
-    return uses.groupBy("window_start", "word").agg(F.expr(f"{expanded} AS hashtags"))
+    expanded = "flatten(transform(breakdown, tag -> array_repeat(tag.hashtag, int(tag.count))))"
+    return uses.selectExpr("window_start", "word", f"{expanded} AS hashtags")

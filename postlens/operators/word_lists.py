@@ -48,7 +48,7 @@ def starter_lexicon(spark: SparkSession) -> DataFrame:
 
 
 def stop_list(stop_words: DataFrame, custom: Iterable[str] = ()) -> WordTable:
-    """A stop word table together with ``custom`` words. Entries are trimmed, and keep their case."""
+    """A stop word table plus ``custom`` words. Entries are trimmed, and keep their case."""
     words = stop_words.select("word")
     additions = [(word,) for word in custom]
     if additions:
@@ -57,7 +57,7 @@ def stop_list(stop_words: DataFrame, custom: Iterable[str] = ()) -> WordTable:
 
 
 def sentiment_lexicon(lexicon: DataFrame) -> WordTable:
-    """A lexicon table ready for scoring: modifiers keep their intensity, the rest their polarity."""
+    """A lexicon ready for scoring: modifiers keep their intensity, the rest their polarity."""
     entry = F.expr(
         """struct(
             IF(is_modifier, NULL, polarity) AS polarity,

@@ -12,7 +12,7 @@ from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
 from postlens.schemas import BUS_MESSAGES
 from postlens.sources.bus import OffsetRange
-from postlens.sources.files import store, stream_files
+from postlens.sources.files import stream_files
 from postlens.streaming.collection import ArchiveJob, CollectJob, RunningCountJob
 from postlens.streaming.ingest import DecodeJob, IngestJob
 from postlens.streaming.upserts import (
@@ -252,7 +252,7 @@ def route_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Write each collector's posts to a folder of its own, and list who got what."""
     corpus = Corpus(spark, folder)
     routed = topics.route(corpus.posts(), corpus.read("topic_lists"))
-    stored = store(routed.hint("rebalance", "list_id"), corpus.output("routed"), folders_by=["list_id"])
+    stored = topics.store_by_list(routed, corpus.output("routed"))
     return stored.select("list_id", "id", "received_at", "route")
 
 

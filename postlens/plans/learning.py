@@ -63,5 +63,5 @@ def related_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     bodies = corpus.posts().select("body").distinct()
     termed = bodies.withColumn("tokens", text.subject_terms("body"))
-    vectors = contexts.word_vectors(tokens.with_words(termed, corpus.stop_words()))
-    return contexts.related_terms(vectors, corpus.topics())
+    associated = contexts.associations(tokens.with_words(termed, corpus.stop_words()))
+    return contexts.related_terms(contexts.word_vectors(associated), corpus.topics())

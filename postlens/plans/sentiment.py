@@ -39,6 +39,16 @@ GROUP BY ALL
 """
 
 
+def word_polarity_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-word part of :func:`sentiment_job` in batch, to rebuild it from an archived log."""
+    tokenised = Corpus(spark, folder).tokenised_bus_posts(scored=True)
+    window = sentiment.SENTIMENT_WINDOW
+    return sentiment.word_sums(sentiment.word_sum_panes(tokenised, window), window)
+
+
+WORD_POLARITY_SUMS_SQL = f"SELECT * EXCLUDE (window_messages) FROM ({SENTIMENT_JOB_SQL})"
+
+
 def feed_to_sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run ingest and a consumer end to end, from feed lines over the bus to each window's mood."""
     corpus = Corpus(spark, folder)
@@ -71,7 +81,8 @@ gloomy AS (
     SELECT window_start, hashtag, count(*) AS posts, round(avg(polarity), 9) AS mean_polarity
     FROM spread JOIN mood USING (pid) GROUP BY ALL HAVING count(*) >= 3 AND mean_polarity <= -0.2)
 SELECT now.* FROM gloomy now ANTI JOIN gloomy earlier
-    ON earlier.hashtag = now.hashtag AND earlier.window_start = now.window_start - INTERVAL 30 SECONDS
+    ON earlier.hashtag = now.hashtag
+    AND earlier.window_start = now.window_start - INTERVAL 30 SECONDS
 """
 
 
@@ -245,7 +256,8 @@ def sentiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 SENTIMENT_TIMELINE_SQL = f"""
 WITH {_SCORED_POSTS_SQL},
-timed AS (SELECT {sql.floored("received_at", 60)} AS minute_start, * FROM post JOIN mood USING (pid)),
+timed AS (
+    SELECT {sql.floored("received_at", 60)} AS minute_start, * FROM post JOIN mood USING (pid)),
 calendar AS (
     SELECT unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE))
         AS minute_start

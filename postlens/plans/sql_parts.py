@@ -3,7 +3,7 @@
 Each source defines ``post``, with a unique ``pid``; the later parts build on that name.
 """
 
-NOT_SPACE = r"[^\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+NOT_SPACE = r"[^\t-\r\x{85}\pZ]"
 
 
 def floored(time: str, seconds: int) -> str:
@@ -52,7 +52,7 @@ def _stage(text: str, stage: int) -> str:
             AND length({text}) - length(suffix) >= min_stem_len), {text})"""
 
 
-CREATED_MS = "CASE WHEN regexp_full_match(timestamp_ms, '[0-9]{1,13}') THEN timestamp_ms::BIGINT END"
+CREATED_MS = "CASE WHEN timestamp_ms SIMILAR TO '[0-9]{1,13}' THEN timestamp_ms::BIGINT END"
 ON_EARTH = "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90"
 
 _RESOLVED = """
@@ -175,7 +175,8 @@ TOPICS = f"""followed AS (
     WHERE len(terms) > 0),
 matched AS (
     SELECT DISTINCT pid, list_id, array_to_string(terms, ' ') AS topic
-    FROM (SELECT pid, {terms("body")} AS held FROM post) JOIN followed ON list_has_all(held, terms))"""
+    FROM (SELECT pid, {terms("body")} AS held FROM post)
+    JOIN followed ON list_has_all(held, terms))"""
 
 BREAKDOWN = """list({'hashtag': hashtag, 'is_retweet': is_retweet, 'count': facts}
     ORDER BY hashtag, is_retweet)"""

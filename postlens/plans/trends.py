@@ -7,13 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.text import each_distinct
+from postlens.functions.times import MINUTE, QUARTER_HOUR
 from postlens.operators import posts, sketches, totals, trends
 from postlens.operators.sentiment import SENTIMENT_WINDOW
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
+from postlens.primitives.windows import Sliding
 from postlens.sources.files import store
 from postlens.streaming.debuts import NewWordJob
-from postlens.streaming.trends import HashtagCountJob, PreviewJob, TrendsJob, VocabularySizeJob
+from postlens.streaming.trends import (
+    HashtagCountJob,
+    PreviewJob,
+    TopHashtagJob,
+    TrendsJob,
+    VocabularySizeJob,
+)
 from postlens.streaming.upserts import WordTotalsJob
 
 log = logging.getLogger(__name__)
@@ -65,6 +73,21 @@ GROUP BY window_start, word
 """
 
 
+def ranked_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word's facts and rank, without a limit, in 15-minute windows five minutes apart."""
+    window = Sliding(QUARTER_HOUR, 5 * MINUTE)
+    return trends.rank_all_words(trends.word_totals(Corpus(spark, folder).trend_posts(), window))
+
+
+RANKED_WORDS_SQL = f"""
+WITH {sql.TREND_FACTS}, {sql.windowed("spread", "fact", 900, 300)}
+SELECT window_start,
+    (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word))::INT AS rank,
+    word, count(*) AS total_count
+FROM spread GROUP BY window_start, word
+"""
+
+
 def preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the posts and keep the first ten of each 10-second window, logged at INFO level."""
     corpus = Corpus(spark, folder)
@@ -101,10 +124,10 @@ def word_post_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _most_used_sql(source: str, length: int, slide: int, k: int) -> str:
     return f"""{sql.windowed("spread", source, length, slide)},
     winner AS (
-        SELECT window_start,
-            (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word))::INT AS rank,
-            word, count(*) AS posts
-        FROM spread GROUP BY window_start, word QUALIFY rank <= {k})"""
+        SELECT window_start, (row_number() OVER by_use)::INT AS rank, word, count(*) AS posts
+        FROM spread GROUP BY window_start, word
+        WINDOW by_use AS (PARTITION BY window_start ORDER BY count(*) DESC, word)
+        QUALIFY rank <= {k})"""
 
 
 _BUS_WINNERS_SQL = f"""
@@ -190,7 +213,7 @@ SELECT window_start, hashtag, sum(facts)::BIGINT AS facts FROM spread GROUP BY A
 def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Stream split posts and keep the top ten hashtags over 15 minutes, every five seconds."""
     corpus = Corpus(spark, folder)
-    job = HashtagCountJob(spark, corpus.output("trending-hashtags"), top=trends.TOP_TRENDS)
+    job = TopHashtagJob(spark, corpus.output("trending-hashtags"))
     return job.run(corpus.replay("split_posts")).result()
 
 

@@ -14,8 +14,10 @@ from postlens.primitives.reuse import materialise
 Order = Sequence[Column | str]
 
 
-def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, or of all rows, with their ``rank`` from 1.
+def top_k(
+    rows: DataFrame, groups: Sequence[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, or of all rows, with their rank from 1.
 
     Every task trims its own rows to ``k`` per group before the shuffle. Spark does that for a
     ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
@@ -23,7 +25,12 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataF
     if not groups:
         rows = rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank", rank).where(f"rank <= {k}")
+    return rows.withColumn(name, rank).where(f"{name} <= {k}")
+
+
+def first_of_each(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_k(rows, groups, order, 1, "_rank").drop("_rank")
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -18,6 +18,8 @@ from postlens.primitives.joins import skew_safe_join
 from postlens.primitives.ranking import Order, top_k
 from postlens.session import shuffle_partitions
 
+_WINDOWS_PER_PIECE = 10
+
 
 def _floor(seconds: str, step: int) -> str:
     return f"({seconds} - pmod({seconds}, {step}))"
@@ -107,34 +109,52 @@ class Sliding:
         same piece cannot win any window in it, so nearly all keys are gone before they would be
         repeated for each window.
         """
-        piece = self.slide * math.isqrt(2 * self.overlap)
-        cuts = f"sequence({_floor('run_start', piece)}, run_end - 1, {piece})"
-        pieces = runs.selectExpr("*", f"explode({cuts}) AS _cut").selectExpr(
-            "* EXCEPT (run_start, run_end, _cut)",
-            "greatest(run_start, _cut) AS run_start",
-            f"least(run_end, _cut + {piece}) AS run_end",
-        )
-        contenders = top_k(pieces, ["run_start", "run_end"], order, k).drop("rank")
-        return top_k(self._unroll(contenders), ["window_start"], order, k)
+        contenders = top_k(self._pieces(runs), ["run_start", "run_end"], order, k)
+        return top_k(self._unroll(contenders.drop("rank", "_piece")), ["window_start"], order, k)
 
     def most_frequent(self, panes: DataFrame, key: str, count: str, k: int) -> DataFrame:
         """Each window's ``k`` keys with the highest summed ``count``, ties by key."""
         top = self.top(self.runs(panes, [key], [count]), [F.desc(count), key], k)
         return top.select("window_start", "rank", key, count)
 
+    def breakdowns(self, panes: DataFrame, key: str, parts: Sequence[str], count: str) -> DataFrame:
+        """Per window and ``key``, a sorted ``breakdown`` array of its ``parts`` with their counts.
+
+        Neighbouring windows have nearly the same breakdown, so a key's runs are gathered and
+        sorted once for a few windows, and each of those then picks the runs that cover it.
+        """
+        fields = [*parts, count]
+        gathered = f"sort_array(collect_list(struct({', '.join(fields)}, run_start, run_end)))"
+        pieces = (
+            self._pieces(self.runs(panes, [key, *parts], [count]))
+            .repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
+            .groupBy(key, "_piece")
+            .agg(F.expr(f"{gathered} AS _runs"))
+        )
+        windows = self._per_window(
+            pieces, "array_min(_runs.run_start)", "array_max(_runs.run_end) - 1"
+        )
+        covers = "unix_seconds(window_start) BETWEEN run.run_start AND run.run_end - 1"
+        entry = f"struct({', '.join(f'run.{field} AS {field}' for field in fields)})"
+        return windows.where(f"exists(_runs, run -> {covers})").selectExpr(
+            "window_start",
+            key,
+            f"transform(filter(_runs, run -> {covers}), run -> {entry}) AS breakdown",
+        )
+
+    def near(self, rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``pane`` lies in, or close to, a window that their key has won."""
+        blocks = self._blocks_of(winners).select(key, "_block").distinct()
+        return skew_safe_join(self._in_block(rows), blocks, [key, "_block"], "semi").drop("_block")
+
     def drill_down(self, rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
         """Pair rows that have a ``pane`` with the ``winners`` of their key in windows over it.
 
         Rows are matched by key and block of time, so rows of other keys are never repeated.
         """
-        start, length = "unix_seconds(window_start)", self.length
-        blocks = f"sequence({_floor(start, length)}, {start} + {length - 1}, {length})"
-        matched = skew_safe_join(
-            rows.selectExpr("*", f"{_floor('pane', length)} AS _block"),
-            winners.selectExpr("*", f"explode({blocks}) AS _block"),
-            [key, "_block"],
-        )
-        return matched.where(f"pane - {start} BETWEEN 0 AND {length - 1}").drop("_block", "pane")
+        matched = skew_safe_join(self._in_block(rows), self._blocks_of(winners), [key, "_block"])
+        inside = f"pane - unix_seconds(window_start) BETWEEN 0 AND {self.length - 1}"
+        return matched.where(inside).drop("_block", "pane")
 
     @property
     def _block(self) -> int:
@@ -148,6 +168,24 @@ class Sliding:
     def _last_start(self) -> str:
         return _floor("pane", self.slide)
 
+    def _in_block(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{_floor('pane', self._block)} AS _block")
+
+    def _blocks_of(self, windows: DataFrame) -> DataFrame:
+        start, block = "unix_seconds(window_start)", self._block
+        blocks = f"sequence({_floor(start, block)}, {start} + {self.length - 1}, {block})"
+        return windows.selectExpr("*", f"explode({blocks}) AS _block")
+
+    def _pieces(self, runs: DataFrame) -> DataFrame:
+        """Cut runs wherever a ``_piece`` of a few windows begins."""
+        piece = self.slide * _WINDOWS_PER_PIECE
+        cuts = f"sequence({_floor('run_start', piece)}, run_end - 1, {piece})"
+        return runs.selectExpr("*", f"explode({cuts}) AS _piece").selectExpr(
+            "* EXCEPT (run_start, run_end)",
+            "greatest(run_start, _piece) AS run_start",
+            f"least(run_end, _piece + {piece}) AS run_end",
+        )
+
     def _per_window(self, rows: DataFrame, first: str, last: str) -> DataFrame:
         starts = f"explode(sequence({first}, {last}, {self.slide})) AS _start"
         return rows.selectExpr(starts, "*").selectExpr(

@@ -1,5 +1,6 @@
 """Declared schemas of the input tables and of the JSON documents inside them."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -61,3 +62,12 @@ SENTIMENT_FACT = (
     .add("polarity", DoubleType())
     .add("is_retweet", BooleanType())
 )
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Put columns in the schema's order, by name; fail if one is missing or of another type."""
+    found = dict(rows.dtypes)
+    wrong = [f.simpleString() for f in schema if found.get(f.name) != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"expected {', '.join(wrong)} in {rows.schema.simpleString()}")
+    return rows.select(schema.names)

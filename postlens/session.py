@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,22 @@ def build_session(
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle width, for steps whose small input fans out into much work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -92,7 +92,8 @@ class CollectJob(StreamJob):
         """Each collected post with its batch and the total up to that batch."""
         collected = self.collected.read().select("id", "received_at", _batch_start(self._seconds))
         totals = _with_totals(self._counts.read()).drop("batch_posts")
-        return skew_safe_join(collected, totals, ["batch_start"]).select(*collected.columns, "total")
+        joined = skew_safe_join(collected, totals, ["batch_start"])
+        return joined.select(*collected.columns, "total")
 
     def _collect(self, batch: DataFrame, batch_id: int, total: int, end: int | None) -> dict:
         """Store what is due of a batch. ``end`` is the epoch second the crossing batch ends at."""
@@ -161,6 +162,7 @@ class ArchiveJob(StreamJob):
         )
 
     def _file_count(self, count: int, seconds: int) -> int:
-        intervals = min(max(1, seconds // self._seconds), self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        intervals = min(max(1, seconds // self._seconds), cores)
         by_size = math.ceil(count / ROWS_PER_SLICE.of(self.spark))
         return max(intervals * self._files_per_interval, by_size)

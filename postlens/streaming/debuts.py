@@ -30,7 +30,7 @@ class NewWordJob(StreamJob):
         self._stop_words = stop_words
         self._horizon = horizon
         debuts = "word string, first_at timestamp, first_id bigint, early_posts bigint"
-        sightings = "word string, received_at timestamp"
+        sightings = "word string, received_at timestamp, id bigint"
         self._debuts = KeyedTable(spark, self.path("words"), debuts, ["word"])
         self._sightings = TimedLog(spark, self.path("sightings"), sightings, "received_at")
 
@@ -49,8 +49,12 @@ class NewWordJob(StreamJob):
         sightings = self._sightings.read([batch_id]).selectExpr("*", "true AS is_new")
         recounted = (
             self._early(sightings.union(earlier.selectExpr("*", "false")), debuts)
-            .groupBy("word", "first_at", "first_id")
-            .agg(F.expr("count(*) AS early_posts"), F.expr("bool_or(is_new) AS changed"))
+            .groupBy("word", "first_at")
+            .agg(
+                F.expr("min(IF(received_at = first_at, id, NULL)) AS first_id"),
+                F.expr("count(*) AS early_posts"),
+                F.expr("bool_or(is_new) AS changed"),
+            )
         )
         self._debuts.upsert(recounted.where("changed"), batch_id)
 
@@ -63,15 +67,10 @@ class NewWordJob(StreamJob):
         return self._debuts.changes(batch_id).join(known, "word", "anti")
 
     def _debuts_with(self, seen: DataFrame, batch_id: int) -> DataFrame:
-        """The first post of each word in ``seen``, among those and all stored before."""
-        fresh = seen.groupBy("word").agg(
-            F.expr("min(struct(received_at AS first_at, id AS first_id)) AS fresh")
-        )
-        known = self._debuts.read(before=batch_id).selectExpr(
-            "word", "struct(first_at, first_id) AS known"
-        )
-        both = fresh.join(known, "word", "left").selectExpr("word", "least(fresh, known) AS debut")
-        return both.select("word", "debut.*")
+        """When each word in ``seen`` first arrived, by those rows and all stored before."""
+        fresh = seen.groupBy("word").agg(F.expr("min(received_at) AS earliest"))
+        both = fresh.join(self._debuts.read(before=batch_id), "word", "left")
+        return both.selectExpr("word", "least(earliest, first_at) AS first_at")
 
     def _early(self, sightings: DataFrame, debuts: Measured) -> DataFrame:
         dated = skew_safe_join(sightings, debuts, ["word"])

@@ -11,13 +11,13 @@ from postlens.operators.sentiment import SENTIMENT_WINDOW
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.streaming.job import StreamJob
-from postlens.streaming.tables import BatchLog, KeyedTable, TimedLog, time_span
-from postlens.streaming.windowed import WindowedReport
+from postlens.streaming.tables import BatchLog, KeyedTable, time_span
+from postlens.streaming.windowed import WindowJob
 
 MAX_DELAY = 600
 
 
-class CreationTimeJob(StreamJob):
+class CreationTimeJob(WindowJob):
     """From deliveries: hashtag counts in windows of the time that posts were written.
 
     A post that is undated, or arrived over ``max_delay`` seconds after it was written, goes to
@@ -25,6 +25,10 @@ class CreationTimeJob(StreamJob):
     on the reading order and could be dragged ahead by one post dated in the future.
     """
 
+    pane_schema = "pane bigint, hashtag string, posts bigint, retweets bigint"
+    schema = "window_start timestamp, hashtag string, posts bigint, retweets bigint"
+    keys = ("window_start", "hashtag")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,23 +36,10 @@ class CreationTimeJob(StreamJob):
         window: Sliding = SENTIMENT_WINDOW,
         max_delay: int = MAX_DELAY,
     ) -> None:
-        super().__init__(spark, output)
-        self._window = window
+        super().__init__(spark, output, window)
         self._max_delay = max_delay
         aside = "id bigint, received_at timestamp, timestamp_ms string, body string, reason string"
-        counts = "hashtag string, posts bigint, retweets bigint"
         self.set_aside = BatchLog(spark, self.path("set_aside"), aside)
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), f"pane bigint, {counts}", "pane"),
-            lambda panes: window.totals(panes, ["hashtag"], ["posts", "retweets"]),
-            KeyedTable(
-                spark,
-                self.path("hashtags"),
-                f"window_start timestamp, {counts}",
-                ["window_start", "hashtag"],
-            ),
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("created_at", "received_at")
@@ -59,13 +50,14 @@ class CreationTimeJob(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
-            self.set_aside.append(judged.where("reason IS NOT NULL"), batch_id)
-            timely = judged.where("reason IS NULL")
-            self._report.update(hashtags.hashtag_panes(timely, self._window, "created_at"), batch_id)
+        self.set_aside.append(batch.where("reason IS NOT NULL"), batch_id)
+        super().process(batch.where("reason IS NULL"), batch_id)
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
+    def panes(self, batch: DataFrame) -> DataFrame:
+        return hashtags.hashtag_panes(batch, self.window, "created_at")
+
+    def report(self, panes: DataFrame) -> DataFrame:
+        return self.window.totals(panes, ["hashtag"], ["posts", "retweets"])
 
 
 class EpisodeJob(StreamJob):

@@ -8,7 +8,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators import messages, sentiment, tokens
+from postlens.models.classifier import SentimentClassifier
+from postlens.operators import messages, posts, sentiment, tokens
 from postlens.primitives.joins import skew_safe_join
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
@@ -17,7 +18,7 @@ from postlens.sources.bus import POSTS_TOPIC
 from postlens.streaming.ingest import IngestJob
 from postlens.streaming.job import StreamJob, run_side_by_side
 from postlens.streaming.tables import BatchLog, KeyedTable, TimedLog, time_span
-from postlens.streaming.windowed import WindowedReport
+from postlens.streaming.windowed import WindowedReport, WindowJob
 
 # Called with a window's start, its number of messages and its words, most facts first.
 WindowHandler = Callable[[datetime, int, DataFrame], object]
@@ -102,24 +103,13 @@ class SentimentJob(StreamJob):
             )
 
 
-class _ScoringJob(StreamJob):
-    """Base of jobs that reduce a topic's scored posts to one windowed report."""
-
-    _report: WindowedReport
-
-    def __init__(self, spark: SparkSession, output: str, lexicon: WordTable, topic: str) -> None:
-        super().__init__(spark, output)
-        self._lexicon = lexicon
-        self._topic = topic
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = messages.decode(messages.of_topic(stream, self._topic))
-        return messages.valid_posts(decoded).drop("post_id")
-
-
-class MoodJob(_ScoringJob):
+class MoodJob(WindowJob):
     """From bus messages: each window's posts, retweets and mean polarity."""
 
+    pane_schema = "pane bigint, posts bigint, retweets bigint, polarity_sum double"
+    schema = "window_start timestamp, posts bigint, retweets bigint, mean_polarity double"
+    keys = ("window_start",)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -128,32 +118,34 @@ class MoodJob(_ScoringJob):
         window: Sliding = sentiment.SENTIMENT_WINDOW,
         topic: str = POSTS_TOPIC,
     ) -> None:
-        super().__init__(spark, output, lexicon, topic)
-        self._window = window
-        sums = "pane bigint, posts bigint, retweets bigint, polarity_sum double"
-        moods = "window_start timestamp, posts bigint, retweets bigint, mean_polarity double"
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), sums, "pane"),
-            lambda panes: sentiment.window_moods(panes, window),
-            KeyedTable(spark, self.path("moods"), moods, ["window_start"]),
-        )
+        super().__init__(spark, output, window)
+        self._lexicon = lexicon
+        self._topic = topic
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = tokens.score(batch, self._lexicon)
-        self._report.update(sentiment.mood_panes(scored, self._window), batch_id)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        decoded = messages.decode(messages.of_topic(stream, self._topic))
+        return messages.valid_posts(decoded).drop("post_id")
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
+    def panes(self, batch: DataFrame) -> DataFrame:
+        return sentiment.mood_panes(tokens.score(batch, self._lexicon), self.window)
+
+    def report(self, panes: DataFrame) -> DataFrame:
+        return sentiment.window_moods(panes, self.window)
 
 
-class NegativeTurnJob(_ScoringJob):
+class NegativeTurnJob(MoodJob):
     """From bus messages: the windows in which a hashtag's mood turns negative.
 
     Each turn is appended to ``alerts`` once, as soon as it shows. Later posts can still move or
     undo it, so :meth:`result` gives the turns that hold by everything read so far.
     """
 
+    alert_schema = "window_start timestamp, hashtag string, posts bigint, mean_polarity double"
+    pane_schema = f"{MoodJob.pane_schema}, hashtag string"
+    schema = f"{alert_schema}, turned boolean"
+    keys = ("window_start", "hashtag")
+    looks_back = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -164,32 +156,48 @@ class NegativeTurnJob(_ScoringJob):
         min_posts: int = 3,
         threshold: float = -0.2,
     ) -> None:
-        super().__init__(spark, output, lexicon, topic)
-        self._window = window
-        sums = "pane bigint, hashtag string, posts bigint, retweets bigint, polarity_sum double"
-        moods = "window_start timestamp, hashtag string, posts bigint, mean_polarity double"
-        self._keys = ["window_start", "hashtag"]
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), sums, "pane"),
-            lambda panes: sentiment.mood_turns(panes, window, min_posts, threshold),
-            KeyedTable(spark, self.path("moods"), f"{moods}, turned boolean", self._keys),
-            looks_back=True,
-        )
-        self.alerts = TimedLog(spark, self.path("alerts"), moods, "window_start")
+        super().__init__(spark, output, lexicon, window, topic)
+        self._min_posts = min_posts
+        self._threshold = threshold
+        self.alerts = TimedLog(spark, self.path("alerts"), self.alert_schema, "window_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        scored = tokens.score(batch, self._lexicon)
-        tagged = tokens.per_hashtag(scored, "received_at", "is_retweet", "polarity")
-        self._report.update(sentiment.mood_panes(tagged, self._window, "hashtag"), batch_id)
-        turns = self._report.table.changes(batch_id).where("turned")
+        super().process(batch, batch_id)
+        turns = self.table.changes(batch_id).where("turned")
         span = time_span(turns, "window_start")
         if span:
             raised = self.alerts.read(self.alerts.overlapping(*span))
-            self.alerts.append(turns.join(raised, self._keys, "anti"), batch_id)
+            self.alerts.append(turns.join(raised, list(self.keys), "anti"), batch_id)
+
+    def panes(self, batch: DataFrame) -> DataFrame:
+        scored = tokens.score(batch, self._lexicon)
+        tagged = tokens.per_hashtag(scored, "received_at", "is_retweet", "polarity")
+        return sentiment.mood_panes(tagged, self.window, "hashtag")
+
+    def report(self, panes: DataFrame) -> DataFrame:
+        return sentiment.mood_turns(panes, self.window, self._min_posts, self._threshold)
+
+    def result(self) -> DataFrame:
+        return self.table.read().where("turned").drop("turned")
+
+
+class LabellingJob(StreamJob):
+    """From deliveries: the sentiment that a trained classifier predicts for each."""
+
+    def __init__(self, spark: SparkSession, output: str, classifier: SentimentClassifier) -> None:
+        super().__init__(spark, output)
+        self._classifier = classifier
+        labels = "id bigint, received_at timestamp, predicted string, confidence double"
+        self._labels = BatchLog(spark, self.path("labels"), labels)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self._classifier.predict(posts.resolve(stream).select("id", "received_at", "body"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._labels.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._report.table.read().where("turned").drop("turned")
+        return self._labels.read()
 
 
 def run_end_to_end(

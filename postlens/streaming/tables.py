@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.primitives.ranking import Order, top_k
+from postlens.primitives.ranking import Order, first_of_each
 from postlens.sources.files import read_files, stream_files, write_files
 from postlens.sources.folders import Folder
 
@@ -169,7 +169,7 @@ class KeyedTable:
         return live
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
-        return top_k(revisions, self._keys, [F.desc("revision")], 1).drop("rank")
+        return first_of_each(revisions, self._keys, [F.desc("revision")])
 
 
 def _first_covered(batch_id: int) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,21 @@ from postlens.operators.topics import TopicIndex
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.primitives.word_table import WordTable
-from postlens.streaming.job import PostTally, StreamJob
-from postlens.streaming.tables import KeyedTable, TimedLog
-from postlens.streaming.windowed import WindowedReport
+from postlens.streaming.job import PostTally
+from postlens.streaming.windowed import WindowJob
 
 
-class TrendsJob(StreamJob):
+class TrendsJob(WindowJob):
     """From deliveries: each window's top words by hashtag and retweet status, as JSON lines.
 
     With a ``limit``, the job stops after the batch that takes the number of posts above it.
     """
 
+    pane_schema = trends.PANE_FACTS
+    schema = trends.TREND_ROWS
+    keys = ("window_start", "rank")
+    file_format = "json"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,46 +37,45 @@ class TrendsJob(StreamJob):
         stop_words: WordTable,
         stemmer: Stemmer,
         window: Sliding = trends.TREND_WINDOW,
-        top: int = trends.TOP_TRENDS,
+        top: int | None = trends.TOP_TRENDS,
         topics: TopicIndex | None = None,
         limit: int | None = None,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, window)
         self._stop_words = stop_words
         self._stemmer = stemmer
-        self._window = window
+        self._top = top
         self._topics = topics
         self._tally = PostTally(self, limit)
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), trends.PANE_FACTS, "pane"),
-            lambda panes: trends.top_word_trends(panes, window, top),
-            KeyedTable(
-                spark, self.path("trends"), trends.TREND_ROWS, ["window_start", "rank"], "json"
-            ),
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("received_at", "body", "is_retweet")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._tally.admits(batch_id):
-            return
-        with cached(self._topics.filter(batch) if self._topics else batch) as followed:
-            tokenised = tokens.tokenise_for_trends(followed, self._stop_words, self._stemmer)
-            self._report.update(trends.count_facts(tokenised, self._window.pane()), batch_id)
-            self._tally.add(batch_id, followed.count())
+        if self._tally.admits(batch_id):
+            selection = cached(self._topics.filter(batch)) if self._topics else nullcontext(batch)
+            with selection as followed:
+                super().process(followed, batch_id)
+                self._tally.add(batch_id, followed.count())
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
+    def panes(self, batch: DataFrame) -> DataFrame:
+        tokenised = tokens.tokenise_for_trends(batch, self._stop_words, self._stemmer)
+        return trends.count_facts(tokenised, self.window.pane())
 
+    def report(self, panes: DataFrame) -> DataFrame:
+        return trends.top_word_trends(panes, self.window, self._top)
 
-class PreviewJob(StreamJob):
+
+class PreviewJob(WindowJob):
     """From deliveries: the first posts of each short window, to see what a filter lets through.
 
     ``show`` is given one printable block for every window that a batch has added posts to.
     """
 
+    pane_schema = "pane bigint, id bigint, received_at timestamp, body string"
+    schema = "window_start timestamp, position int, id bigint, text string"
+    keys = ("window_start", "position")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -80,32 +84,24 @@ class PreviewJob(StreamJob):
         topics: TopicIndex | None = None,
         show: Callable[[str], object] | None = print,
     ) -> None:
-        super().__init__(spark, output)
-        self._window = window
+        super().__init__(spark, output, window)
         self._topics = topics
         self._show = show
-        openers = "pane bigint, id bigint, received_at timestamp, body string"
-        shown = "window_start timestamp, position int, id bigint, text string"
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), openers, "pane"),
-            lambda panes: posts.preview(panes, window),
-            KeyedTable(spark, self.path("preview"), shown, ["window_start", "position"]),
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("id", "received_at", "body")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._report.table.has(batch_id):
-            return
-        followed = self._topics.filter(batch) if self._topics else batch
-        self._report.update(posts.opening_posts(followed, self._window), batch_id)
-        if self._show:
-            self._show_windows(self._report.table.changes(batch_id))
+        is_replay = self.table.has(batch_id)
+        super().process(self._topics.filter(batch) if self._topics else batch, batch_id)
+        if self._show and not is_replay:
+            self._show_windows(self.table.changes(batch_id))
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
+    def panes(self, batch: DataFrame) -> DataFrame:
+        return posts.opening_posts(batch, self.window)
+
+    def report(self, panes: DataFrame) -> DataFrame:
+        return posts.preview(panes, self.window)
 
     def _show_windows(self, rows: DataFrame) -> None:
         in_order = rows.orderBy("window_start", "position")
@@ -115,66 +111,55 @@ class PreviewJob(StreamJob):
             self._show("\n".join([heading, *(text for _, text in texts)]))
 
 
-class HashtagCountJob(StreamJob):
-    """From split posts: every hashtag's facts per window, or with ``top`` just the leaders."""
+class HashtagCountJob(WindowJob):
+    """From split posts: every hashtag's facts per window."""
+
+    pane_schema = "pane bigint, hashtag string, facts bigint"
+    schema = "window_start timestamp, hashtag string, facts bigint"
+    keys = ("window_start", "hashtag")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        window: Sliding = trends.HASHTAG_WINDOW,
-        top: int | None = None,
+        self, spark: SparkSession, output: str, window: Sliding = trends.HASHTAG_WINDOW
     ) -> None:
-        super().__init__(spark, output)
-        self._window = window
-        self._top = top
-        rank, key = ("rank int,", "rank") if top else ("", "hashtag")
-        rows = f"window_start timestamp, {rank} hashtag string, facts bigint"
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), "pane bigint, hashtag string, facts bigint", "pane"),
-            self._count,
-            KeyedTable(spark, self.path("hashtags"), rows, ["window_start", key]),
-        )
+        super().__init__(spark, output, window)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tokens.adopt_split_posts(stream).select("received_at", "words", "hashtags")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.update(trends.hashtag_fact_panes(batch, self._window), batch_id)
+    def panes(self, batch: DataFrame) -> DataFrame:
+        return trends.hashtag_fact_panes(batch, self.window)
+
+    def report(self, panes: DataFrame) -> DataFrame:
+        return self.window.totals(panes, ["hashtag"], ["facts"])
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
 
-    def _count(self, panes: DataFrame) -> DataFrame:
-        if self._top:
-            return self._window.most_frequent(panes, "hashtag", "facts", self._top)
-        return self._window.totals(panes, ["hashtag"], ["facts"])
+class TopHashtagJob(HashtagCountJob):
+    """From split posts: each window's ten hashtags with the most facts."""
 
+    schema = "window_start timestamp, rank int, hashtag string, facts bigint"
+    keys = ("window_start", "rank")
 
-class VocabularySizeJob(StreamJob):
+    def report(self, panes: DataFrame) -> DataFrame:
+        return self.window.most_frequent(panes, "hashtag", "facts", trends.TOP_TRENDS)
+
+
+class VocabularySizeJob(WindowJob):
     """From split posts: estimates of each window's numbers of distinct words and hashtags."""
 
+    pane_schema = sketches.VOCABULARY_PANES
+    schema = "window_start timestamp, posts bigint, distinct_words bigint, distinct_hashtags bigint"
+    keys = ("window_start",)
+
     def __init__(
         self, spark: SparkSession, output: str, window: Sliding = trends.TREND_WINDOW
     ) -> None:
-        super().__init__(spark, output)
-        self._window = window
-        sizes = """
-            window_start timestamp, posts bigint, distinct_words bigint, distinct_hashtags bigint
-        """
-        self._report = WindowedReport(
-            window,
-            TimedLog(spark, self.path("panes"), sketches.VOCABULARY_PANES, "pane"),
-            lambda panes: sketches.window_vocabulary(panes, window),
-            KeyedTable(spark, self.path("sizes"), sizes, ["window_start"]),
-        )
+        super().__init__(spark, output, window)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tokens.adopt_split_posts(stream).select("received_at", "words", "hashtags")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._report.update(sketches.vocabulary_panes(batch, self._window), batch_id)
+    def panes(self, batch: DataFrame) -> DataFrame:
+        return sketches.vocabulary_panes(batch, self.window)
 
-    def result(self) -> DataFrame:
-        return self._report.table.read()
+    def report(self, panes: DataFrame) -> DataFrame:
+        return sketches.window_vocabulary(panes, self.window)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postlens.primitives.joins import skew_safe_join
 from postlens.primitives.windows import Sliding
+from postlens.streaming.job import StreamJob
 from postlens.streaming.tables import KeyedTable, TimedLog
 
 
@@ -36,17 +38,17 @@ class WindowedReport:
         self._panes = panes
         self._report = report
         self._looks_back = looks_back
-        self.table = table
+        self._table = table
 
     def update(self, panes: DataFrame, batch_id: int) -> None:
         self._panes.append(panes, batch_id)
-        if not self.table.has(batch_id):
-            self.table.upsert(self._revise(batch_id), batch_id)
+        if not self._table.has(batch_id):
+            self._table.upsert(self._revise(batch_id), batch_id)
 
     def _revise(self, batch_id: int) -> DataFrame:
         span = self._panes.span(batch_id)
         if span is None:
-            return self.table.read(before=0)
+            return self._table.read(before=0)
         fresh = self._panes.read([batch_id])
         reach = self._window.length + self._window.slide
         nearby = self._panes.overlapping(span[0] - reach, span[1] + reach)
@@ -64,3 +66,34 @@ class WindowedReport:
             touched = touched.selectExpr(f"explode(array(pane, pane + {self._window.slide})) pane")
         windows = self._window.spread(touched).distinct()
         return skew_safe_join(self._report(needed), windows, ["window_start"], "semi")
+
+
+class WindowJob(StreamJob):
+    """A job that keeps one :class:`WindowedReport`, in the folders ``panes`` and ``table``."""
+
+    pane_schema: str
+    schema: str
+    keys: tuple[str, ...]
+    file_format = "parquet"
+    looks_back = False
+
+    def __init__(self, spark: SparkSession, output: str, window: Sliding) -> None:
+        super().__init__(spark, output)
+        self.window = window
+        self.table = KeyedTable(spark, self.path("table"), self.schema, self.keys, self.file_format)
+        panes = TimedLog(spark, self.path("panes"), self.pane_schema, "pane")
+        self._windows = WindowedReport(window, panes, self.report, self.table, self.looks_back)
+
+    @abstractmethod
+    def panes(self, batch: DataFrame) -> DataFrame:
+        """Aggregate one batch per pane."""
+
+    @abstractmethod
+    def report(self, panes: DataFrame) -> DataFrame:
+        """The rows of every window, from the panes of any number of batches."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._windows.update(self.panes(batch), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
