@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.places import WORLD, Box
-from postlens.operators import word_lists
+from postlens.operators import feed, word_lists
 from postlens.operators.english import EnglishStemmer
 from postlens.operators.stemming import RuleStemmer, Stemmer, StoredRoots
 from postlens.operators.topics import TopicIndex, parse_topics
@@ -20,6 +20,7 @@ from postlens.primitives.word_table import WordTable
 from postlens.schemas import TABLES
 from postlens.sources.bus import POSTS_TOPIC, Kafka
 from postlens.sources.files import FORMATS, read_files, stream_files
+from postlens.sources.raw_feed import TEXT_SCHEMA, as_feed_lines
 from postlens.sources.tables import Tables
 
 TOPICS_VARIABLE = "POSTLENS_TOPICS"
@@ -54,7 +55,7 @@ def bound(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
-FORMAT = Option("--format", "format of the input files", choices=FORMATS, default="parquet")
+FORMAT = Option("--format", "input format; text is raw feed", choices=FORMATS, default="parquet")
 INPUT = (Option("--input", "file or folder to read", required=True), FORMAT)
 OUTPUT = Option("--output", "folder for everything the command writes", required=True)
 BROKERS = Option("--brokers", "Kafka bootstrap servers", type=Kafka, dest="kafka")
@@ -86,12 +87,25 @@ def every_seconds(args: Namespace) -> int | None:
     return None if args.once else args.interval
 
 
+def _input(args: Namespace, table: str, load: Callable[[str], DataFrame]) -> DataFrame:
+    """The input in the shape of ``table``; ``load`` opens its files with a given schema."""
+    if args.format != "text":
+        return load(TABLES[table])
+    if table not in ("feed_lines", "posts"):
+        raise SystemExit(f"{table} cannot be read from raw feed text")
+    lines = as_feed_lines(load(TEXT_SCHEMA))
+    return lines if table == "feed_lines" else feed.deliveries(feed.parse_lines(lines))
+
+
 def read(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return read_files(spark, args.input, TABLES[table], args.format)
+    return _input(args, table, lambda schema: read_files(spark, args.input, schema, args.format))
 
 
 def stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return stream_files(spark, args.input, TABLES[table], args.format, args.files_per_batch)
+    def load(schema: str) -> DataFrame:
+        return stream_files(spark, args.input, schema, args.format, args.files_per_batch)
+
+    return _input(args, table, load)
 
 
 def reads_kafka(args: Namespace) -> bool:

@@ -89,6 +89,8 @@ def label_remaining_posts(posts: DataFrame, folder: str) -> DataFrame:
     ``posts`` holds each ``id`` once, with its ``body`` and a ``sentiment`` that may be null.
     """
     posts = materialise(posts.withColumn("held_out", F.isnotnull("sentiment")))
+    if posts.isEmpty():
+        return posts.selectExpr("id", "held_out", "sentiment AS predicted", "0d AS confidence")
     is_training = F.col("held_out") & ~is_reserved()
     path = posixpath.join(folder, "model")
     SentimentClassifier.fit(posts.where(is_training)).save(path)

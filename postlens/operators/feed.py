@@ -38,6 +38,22 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("kind = 'malformed'").select("line_id", "received_at", "payload")
 
 
+def deliveries(parsed: DataFrame) -> DataFrame:
+    """The feed's posts in the shape of the ``posts`` table."""
+    return parsed.where("text != ''").selectExpr(
+        "id",
+        "received_at",
+        "timestamp_ms",
+        "`user`.id AS user_id",
+        "lang",
+        "text",
+        "IF(retweeted_status IS NULL, NULL, struct(retweeted_status.text)) AS retweeted_status",
+        "retweeted_status.id AS retweeted_id",
+        "retweeted_status.user.id AS retweeted_user_id",
+        "coordinates",
+    )
+
+
 def typed_posts(parsed: DataFrame) -> DataFrame:
     """The feed's posts as flat, typed rows."""
     return with_point(with_creation_time(resolve(parsed))).select(

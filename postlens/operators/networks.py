@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from postlens.functions.text import with_successors
 from postlens.operators.hashtags import cooccurrence, hashtag_sets, hashtag_totals, joint_uses
 from postlens.operators.tokens import per_hashtag
-from postlens.primitives.graphs import (
-    both_ways,
-    connected_components,
-    solve_flow,
-    solve_undirected_flow,
-)
+from postlens.primitives.flows import solve_flow, solve_undirected_flow
+from postlens.primitives.graphs import both_ways, connected_components
 from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.reuse import materialise
 

@@ -110,7 +110,8 @@ def heavy_pairs(tokenised: DataFrame, share: float = 0.0005, error: float = 0.00
     partial = pairs.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = partial.agg(
+    # Grouping by a constant keeps tasks without any sketch from offering an untyped empty one.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
     )
     return (

@@ -13,7 +13,7 @@ def floored(time: str, seconds: int) -> str:
 
 def windowed(name: str, source: str, length: int, slide: int, time: str = "received_at") -> str:
     """A part called ``name`` that repeats each row of ``source`` per ``window_start``."""
-    return f"""{name} AS (
+    return f"""{name} AS NOT MATERIALIZED (
         SELECT {source}.*,
             to_timestamp(floor(epoch({time}) / {slide}) * {slide} - back) AS window_start
         FROM {source}, range(0, {length}, {slide}) AS steps(back))"""

@@ -1,21 +1,18 @@
-"""Iterative graph computations as joins, with lineage cut in the shared folder."""
+"""Connected components as repeated joins, with lineage cut in the shared folder."""
 
 from __future__ import annotations
 
-import math
 import posixpath
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.primitives.joins import measure, skew_safe_join
-from postlens.primitives.reuse import cached, materialise
-from postlens.session import ROWS_PER_SLICE, overridden, shuffle_partitions
+from postlens.primitives.joins import skew_safe_join
+from postlens.primitives.reuse import materialise
 from postlens.sources.files import store
 from postlens.sources.folders import new_run_folder
 
 _MAX_PASSES = 100
-_PLAIN_STEPS_PER_PASS = 8
 
 
 class NotConverged(RuntimeError):
@@ -68,94 +65,3 @@ def _only_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, is_upper)")
     nodes = ends.groupBy("node").agg(F.expr("bool_or(is_upper) AND count(*) > 1 AS unsettled"))
     return nodes.where("unsettled").isEmpty()
-
-
-def solve_flow(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """Solve ``score[dst] = base[dst] + sum(share * score[src])`` for all nodes at once.
-
-    ``nodes`` is ``(node, base)`` with positive bases, and ``links`` is ``(src, dst, share)`` with
-    shares that are not negative and let the flow fade. Every score ends within the fraction
-    ``tolerance`` of the solution. That is certain once no node's residual exceeds that fraction
-    of its base, or once no node gains more in a pass than that fraction of its first pass's gain.
-    """
-    error = "least(max(residual / scale), max((score - previous) / ifnull(opening, score)))"
-    scaled = nodes.selectExpr("*", "base AS scale")
-    return _iterate(scaled, links, [1.0] * _PLAIN_STEPS_PER_PASS, f"{error} > {tolerance}")
-
-
-def solve_undirected_flow(
-    nodes: DataFrame, links: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    """:func:`solve_flow` for shares that come from symmetric weights, in a third of the steps.
-
-    ``nodes`` also has a ``scale``: positive values that one step of the flow merely multiplies by
-    ``damping``. The flow's eigenvalues are then real and within ``damping`` of zero, which is
-    what Chebyshev's step sizes need, and the scale bounds the error even at very large hubs.
-    """
-    rate = (1 - math.sqrt(1 - damping**2)) / damping
-    count = max(1, round(math.log(tolerance * (1 - damping) / 10, rate)))
-    angles = (math.pi * (index + 0.5) / count for index in range(count))
-    steps = [1 / (1 - damping * math.cos(angle)) for angle in angles]
-    error = f"max(abs(residual) / scale) * {damping / (1 - damping)}"
-    unsettled = f"{error} > {tolerance / (1 + tolerance)} * min((score + residual) / scale)"
-    return _iterate(nodes, links, steps, unsettled)
-
-
-def _iterate(nodes: DataFrame, links: DataFrame, steps: list[float], unsettled: str) -> DataFrame:
-    """Take ``steps`` as one query between two checkpoints, for as long as ``unsettled`` holds."""
-    start = ("0d AS score", "base AS residual", "double(NULL) AS opening")
-    state = materialise(nodes.selectExpr("node", "scale", *start))
-    loops = state.selectExpr("node", "node AS dst", "double(NULL) AS share")
-    routes = materialise(links.selectExpr("src AS node", "dst", "share").union(loops))
-    degrees = routes.groupBy("node").count()
-    total, greatest = degrees.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first()
-    spark = nodes.sparkSession
-    per_slice, width = ROWS_PER_SLICE.of(spark), shuffle_partitions(spark)
-    if greatest > per_slice:
-        state, routes = _split_hubs(state, routes, degrees)
-        keys = ["node", "slice"]
-    else:
-        state, keys = state.withColumn("slices", F.lit(1)), ["node"]
-
-    # Each step would get compiled code of its own, which short tasks never earn back.
-    tuning = {"spark.sql.codegen.wholeStage": False} if total < width * per_slice else {}
-    with overridden(spark, tuning), cached(routes.repartition(width, *keys)) as placed:
-        for _ in range(_MAX_PASSES):
-            opening = F.expr("coalesce(opening, nullif(score, 0d))")
-            state = state.withColumns({"opening": opening, "previous": F.col("score")})
-            for size in steps:
-                state = _flow_step(state, placed, keys, size)
-            state = materialise(state)
-            if not state.selectExpr(unsettled).first()[0]:
-                return state.selectExpr("node", "score + residual AS score")
-    raise NotConverged(f"scores were still moving after {_MAX_PASSES} passes")
-
-
-def _split_hubs(
-    state: DataFrame, routes: DataFrame, degrees: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give each node its number of ``slices``, and deal its routes into them."""
-    per_slice = ROWS_PER_SLICE.of(state.sparkSession)
-    sliced = degrees.selectExpr("node", f"ceil(count / {per_slice}) AS slices")
-    hubs = measure(sliced.where("slices > 1"))
-    state, routes = (
-        skew_safe_join(rows, hubs, ["node"], "left").fillna({"slices": 1})
-        for rows in (state, routes)
-    )
-    return state, routes.selectExpr("* EXCEPT (slices)", "pmod(xxhash64(dst), slices) AS slice")
-
-
-def _flow_step(state: DataFrame, routes: DataFrame, keys: list[str], size: float) -> DataFrame:
-    """Move ``size`` times each residual into its score, and pass the change along the links.
-
-    A node's own values travel over its loop, the route without a share, so that the step reads
-    the state once and costs one shuffle. The routes stay where they are.
-    """
-    if "slice" in keys:
-        state = state.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
-    own = {name: name for name in ("scale", "slices", "opening", "previous")}
-    own["score"] = f"score + {size}d * residual"
-    carried = (F.expr(f"max(IF(share IS NULL, {sql}, NULL)) {name}") for name, sql in own.items())
-    residual = F.expr(f"sum(residual * coalesce({size}d * share, 1 - {size}d)) AS residual")
-    sent = routes.join(state.hint("shuffle_hash"), keys)
-    return sent.groupBy(F.expr("dst AS node")).agg(*carried, residual)

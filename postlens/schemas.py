@@ -39,15 +39,18 @@ TABLES = {
     "common_words": "word_rank bigint, word string",
 }
 
-FEED_PAYLOAD = (
+_STATUS = (
     StructType()
     .add("id", LongType())
     .add("text", StringType())
+    .add("user", StructType().add("id", LongType()))
+)
+FEED_PAYLOAD = (
+    StructType(list(_STATUS))
     .add("lang", StringType())
     .add("timestamp_ms", StringType())
-    .add("user", StructType().add("id", LongType()))
     .add("coordinates", StructType().add("coordinates", ArrayType(DoubleType())))
-    .add("retweeted_status", StructType().add("text", StringType()))
+    .add("retweeted_status", _STATUS)
     .add("limit", StructType().add("track", LongType()))
     .add("delete", StructType().add("status", StructType().add("id", LongType())))
 )

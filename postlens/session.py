@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -41,7 +43,9 @@ def build_session(
 ) -> SparkSession:
     """Start a session with UTC times and streaming state kept off the heap."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return spark
 
 
 @contextmanager
@@ -60,6 +64,12 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured shuffle width, for steps whose small input fans out into much work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that Spark does not adapt; unless set, a single machine's cores."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

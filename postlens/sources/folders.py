@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import posixpath
-import re
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from postlens.session import is_single_machine
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
     return context.getCheckpointDir()
@@ -70,7 +71,7 @@ class Folder:
 
     def draft(self) -> str:
         """An unused path inside the folder that Spark's readers skip until it is published."""
-        return self.child(f"_draft-{uuid.uuid4().hex}")
+        return self.child(f"_drafts/{uuid.uuid4().hex}")
 
     def publish(self, draft: str, name: str) -> None:
         """Make a finished draft visible, all at once, under a name that is still free."""

@@ -47,6 +47,9 @@ class RunningCountJob(StreamJob):
         self._counts = BatchLog(spark, self.path("counts"), _BATCH_COUNTS)
         self._tally = PostTally(self)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"seconds": self._seconds}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("received_at")
 
@@ -80,6 +83,9 @@ class CollectJob(StreamJob):
         self._counts = BatchLog(spark, self.path("counts"), _BATCH_COUNTS)
         self.collected = BatchLog(spark, self.path("posts"), POSTS, "json")
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"limit": self._limit, "seconds": self._seconds}
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self._ledger.before(batch_id)
         if not state["closed"]:

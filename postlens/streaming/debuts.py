@@ -34,6 +34,9 @@ class NewWordJob(StreamJob):
         self._debuts = KeyedTable(spark, self.path("words"), debuts, ["word"])
         self._sightings = TimedLog(spark, self.path("sightings"), sightings, "received_at")
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"horizon": self._horizon}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("id", "received_at", "body")
 
@@ -96,6 +99,9 @@ class EarlyRetweetJob(UpsertJob):
         counts = "id bigint, received_at timestamp, retweets bigint, first_retweet_at timestamp"
         self._counts = KeyedTable(spark, self.path("originals"), counts, ["id"])
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"horizon": self._horizon}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         earliest = F.min_by(
             F.struct("received_at", posts.retweet_flag(), "retweeted_id"), "received_at"

@@ -77,6 +77,9 @@ class EpisodeJob(StreamJob):
         """
         self._table = KeyedTable(spark, self.path("episodes"), episodes, self._keys)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"gap": self._gap}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("received_at", "body", "is_retweet")
 
@@ -116,6 +119,9 @@ class DecayedScoreJob(StreamJob):
         scores = "hashtag string, posts bigint, last_at timestamp, score double"
         self._table = KeyedTable(spark, self.path("scores"), scores, ["hashtag"])
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"half_life": self._half_life}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("received_at", "body")
 

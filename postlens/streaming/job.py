@@ -12,11 +12,14 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from postlens.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+_CHECKPOINT = "checkpoint"
+_SETTINGS = "settings.json"
 
 
 class StreamJob(ABC):
@@ -45,20 +48,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer so far, read from its tables."""
 
+    def fixed_settings(self) -> dict[str, object]:
+        """The settings that shape the stored state, which a restart must therefore keep."""
+        return {}
+
     def path(self, name: str) -> str:
         return posixpath.join(self.output, name)
 
     def start(self, stream: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
         """Take a batch ``every_seconds``, or without it work off what has arrived and end."""
+        self._claim_output()
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.path("checkpoint"))
+            .option("checkpointLocation", self.path(_CHECKPOINT))
             .foreachBatch(self.process)
         )
         if every_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{every_seconds} seconds").start()
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+        with overridden(self.spark, {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}):
+            return writer.start()
 
     def run(self, stream: DataFrame, every_seconds: float | None = None) -> Self:
         """Start, and wait until the query ends or the job has asked to stop."""
@@ -75,6 +86,18 @@ class StreamJob(ABC):
         progress = None if self._last_batch is None else query.lastProgress
         return progress is not None and progress["batchId"] >= self._last_batch
 
+    def _claim_output(self) -> None:
+        """Refuse a folder whose stored state this job would silently misread."""
+        folder = Folder(self.spark, self.output)
+        own = {"job": type(self).__name__, **self.fixed_settings()}
+        if not folder.has(_SETTINGS):
+            Folder(self.spark, self.path(_CHECKPOINT)).create()
+            folder.write_record(_SETTINGS, own)
+        elif (stored := folder.read_record(_SETTINGS)) != own:
+            raise ValueError(f"{self.output} was written with {stored}, not with {own}")
+        elif not folder.has(_CHECKPOINT):
+            raise ValueError(f"{self.output} has lost its checkpoint; start in a new folder")
+
 
 def run_side_by_side(
     jobs: Iterable[tuple[StreamJob, DataFrame]], every_seconds: float | None = None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,9 @@ class SentimentJob(StreamJob):
             self.words,
         )
 
+    def fixed_settings(self) -> dict[str, object]:
+        return asdict(self._window)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return messages.decode(messages.of_topic(stream, self._topic))
 

@@ -6,6 +6,7 @@ so a batch costs what it holds and not what the table holds, and hot keys are co
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,9 @@ class MessageCountJob(UpsertJob):
         self._topic = topic
         self._max_delay = max_delay_seconds
 
+    def fixed_settings(self) -> dict[str, object]:
+        return asdict(self._window)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         own = messages.of_topic(stream, self._topic)
         if self._max_delay is not None:

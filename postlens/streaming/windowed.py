@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,8 +38,9 @@ class WindowedReport:
         self._window = window
         self._panes = panes
         self._report = report
-        self._looks_back = looks_back
         self._table = table
+        self._knock_on = window.slide if looks_back else 0
+        self._reach = window.length + self._knock_on
 
     def update(self, panes: DataFrame, batch_id: int) -> None:
         self._panes.append(panes, batch_id)
@@ -46,25 +48,30 @@ class WindowedReport:
             self._table.upsert(self._revise(batch_id), batch_id)
 
     def _revise(self, batch_id: int) -> DataFrame:
+        """The new rows of the windows that a batch's panes fall in."""
         span = self._panes.span(batch_id)
         if span is None:
             return self._table.read(before=0)
-        fresh = self._panes.read([batch_id])
-        reach = self._window.length + self._window.slide
-        nearby = self._panes.overlapping(span[0] - reach, span[1] + reach)
+        first, last = span
+        nearby = self._panes.overlapping(first - self._reach, last + self._reach)
         if nearby == [batch_id]:
-            return self._report(fresh)
-
-        # One very late row must not drag in all the time between it and the rest of its batch.
-        block = f"floor(pane / {reach})"
+            return self._report(self._panes.read(nearby))
+        panes = self._panes.read(nearby).where(
+            f"pane BETWEEN {first - self._reach} AND {last + self._reach}"
+        )
+        if last - first >= self._window.length:
+            return self._revise_scattered(self._panes.read([batch_id]), panes)
+        starts = f"{first - self._window.length + 1} AND {last + self._knock_on}"
+        return self._report(panes).where(f"unix_seconds(window_start) BETWEEN {starts}")
+
+    def _revise_scattered(self, fresh: DataFrame, panes: DataFrame) -> DataFrame:
+        """Revise around each fresh pane, so that a late row does not drag in all the time since."""
+        block = f"floor(pane / {self._reach})"
         blocks = fresh.selectExpr(f"explode(sequence({block} - 1, {block} + 1)) AS _near")
-        stored = self._panes.read(nearby).selectExpr("*", f"{block} AS _near")
-        needed = skew_safe_join(stored, blocks.distinct(), ["_near"], "semi").drop("_near")
-
-        touched = fresh.select("pane").distinct()
-        if self._looks_back:
-            touched = touched.selectExpr(f"explode(array(pane, pane + {self._window.slide})) pane")
-        windows = self._window.spread(touched).distinct()
+        placed = panes.selectExpr("*", f"{block} AS _near")
+        needed = skew_safe_join(placed, blocks.distinct(), ["_near"], "semi").drop("_near")
+        touched = fresh.selectExpr(f"explode(array(pane, pane + {self._knock_on})) AS pane")
+        windows = self._window.spread(touched.distinct()).distinct()
         return skew_safe_join(self._report(needed), windows, ["window_start"], "semi")
 
 
@@ -84,6 +91,9 @@ class WindowJob(StreamJob):
         panes = TimedLog(spark, self.path("panes"), self.pane_schema, "pane")
         self._windows = WindowedReport(window, panes, self.report, self.table, self.looks_back)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return asdict(self.window)
+
     @abstractmethod
     def panes(self, batch: DataFrame) -> DataFrame:
         """Aggregate one batch per pane."""

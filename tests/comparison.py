@@ -13,7 +13,7 @@ from postlens.schemas import TABLES
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "6GB"}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(os.path.join(folder, f"{name}.parquet")).create_view(name)

@@ -1,5 +1,7 @@
 """Each command, from its arguments to what it leaves on disk or prints."""
 
+import json
+import os
 import shlex
 
 import pytest
@@ -99,6 +101,22 @@ def test_archive_and_collect(postlens, stored, command, kept):
     assert stored("posts", "id", file_format="json") == [(id,) for id in range(kept)]
 
 
+def test_raw_feed_text_serves_as_posts_and_as_feed_lines(spark, stored, tmp_path):
+    original = {"id": 1, "text": "whole", "user": {"id": 7}}
+    raw = tmp_path / "feed.txt"
+    raw.write_text(json.dumps({"id": 2, "text": "RT", "retweeted_status": original}) + "\n\n{\n")
+    os.utime(raw, (0, at(0).timestamp()))
+    files = f"--format text --input {raw} --output {tmp_path}/out"
+
+    main(shlex.split(f"archive --once {files}/archive"))
+    columns = ("id", "received_at", "retweeted_status.text", "retweeted_id", "retweeted_user_id")
+    archived = stored("archive/posts", *columns, file_format="json")
+    assert archived == [(2, "2024-03-09T23:00:00.000000Z", "whole", 1, 7)]
+
+    main(shlex.split(f"land {files}/landed"))
+    assert stored("landed/quarantine", "received_at", "payload") == [(at(0), "{")]
+
+
 def test_follow(postlens, stored):
     postlens("follow new-words --once", "posts", [post(1, 0, "the comet")])
     assert stored("words", "word", "first_id") == [("comet", 1)]

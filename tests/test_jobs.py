@@ -95,6 +95,17 @@ def test_the_total_survives_restarts_and_empty_batches_go_unreported(spark, inbo
     assert totals() == [3, 5]
 
 
+def test_a_restart_refuses_state_that_it_would_misread(spark, inbox, output, tmp_path):
+    stream = inbox("bus_messages").stream()
+    MessageCountJob(spark, output, MINUTES).run(stream)
+    for other in (MessageCountJob(spark, output), DecodeJob(spark, output)):
+        with pytest.raises(ValueError, match="was written with"):
+            other.run(stream)
+    (tmp_path / "job" / "checkpoint").rename(tmp_path / "elsewhere")
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        MessageCountJob(spark, output, MINUTES).run(stream)
+
+
 def test_collecting_takes_the_crossing_batch_whole_and_then_nothing(spark, inbox, output, totals):
     deliveries = inbox("posts")
     for times in ([0, 1, 2], [10, 11, 15], [19, 20], [30]):

@@ -61,6 +61,15 @@ def test_keyword_rank(spark, odd_tables):
     assert {word: score for word, _, score in ranked} == pytest.approx(exact, rel=1e-3)
 
 
+def test_keyword_rank_of_a_chain_that_fades_slowly(spark):
+    words = [f"word{number}" for number in range(40)]
+    links = [*itertools.pairwise(words), *itertools.pairwise(reversed(words))]
+    degrees = Counter(word for word, _ in links)
+    exact = solve(dict.fromkeys(words, 0.03), {link: 0.97 / degrees[link[0]] for link in links})
+    ranked = networks.keyword_rank(frame(spark, [(words,)], "words array<string>"), damping=0.97)
+    assert dict(tuples(ranked, "word", "score")) == pytest.approx(exact, rel=1e-3)
+
+
 def test_author_influence(spark, odd_tables):
     statement = """
         SELECT user_id, retweeted_user_id, count(DISTINCT id) FROM posts

@@ -16,7 +16,7 @@ USING_SIZE_LIMITS = [
     "collocation_scorer",
     "early_retweets",
 ]
-READING_WHAT_THEY_WRITE = [
+SENSITIVE_TO_EMPTY_INPUT = [
     "trends_job",
     "trends_backfill",
     "land_feed_posts",
@@ -26,6 +26,10 @@ READING_WHAT_THEY_WRITE = [
     "sentiment_timeline",
     "hashtag_communities",
     "word_hashtag_rollup",
+    "approx_heavy_pairs",
+    "keyword_rank",
+    "sentiment_classifier",
+    "topic_clusters",
 ]
 
 
@@ -52,6 +56,6 @@ def test_strategies_for_huge_data_give_the_same_rows(spark, odd_tables, as_if_hu
     check(spark, name, odd_tables)
 
 
-@pytest.mark.parametrize("name", READING_WHAT_THEY_WRITE)
+@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert reports()[name](spark, empty_tables).isEmpty()
