@@ -51,7 +51,7 @@ def located_in(deliveries: DataFrame, box: Box = WORLD) -> DataFrame:
 
 
 def earliest_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``id``, with ``columns`` of its earliest delivery. Works on streams too."""
+    """One row per ``id``, with ``columns`` of its earliest delivery."""
     earliest = F.min_by(F.struct(*columns), "received_at").alias("earliest")
     return deliveries.groupBy("id").agg(earliest).select("id", "earliest.*")
 

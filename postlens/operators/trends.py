@@ -65,7 +65,7 @@ def top_word_trends(
 
     pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
     winners = measure(window.most_frequent(pane_words, "word", "total_count", k))
-    theirs = breakdowns(window.near(pane_facts, winners.rows, "word"))
+    theirs = breakdowns(window.near(pane_facts, winners, "word"))
     ranked = skew_safe_join(theirs, winners, ["window_start", "word"])
     return ranked.select(*winners.rows.columns, "hashtags")
 

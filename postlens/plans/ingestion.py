@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import posixpath
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.functions.times import DAY
 from postlens.operators import feed, messages, posts, topics
 from postlens.operators.landing import LandingZone
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
 from postlens.schemas import BUS_MESSAGES
 from postlens.sources.bus import OffsetRange
-from postlens.sources.files import stream_files
+from postlens.sources.files import stream_files, write_files
 from postlens.streaming.collection import ArchiveJob, CollectJob, RunningCountJob
 from postlens.streaming.ingest import DecodeJob, IngestJob
 from postlens.streaming.upserts import (
@@ -160,16 +161,22 @@ FROM message WHERE partition_no = 0 AND msg_offset >= 0 AND msg_offset < 100
 def bus_resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a consumer restart on the bus log, and return every partition's progress.
 
-    The log reaches the consumer in two instalments. It stops after the first, and a new consumer
-    takes the second with nothing to go on but the stored progress.
+    A consumer reads half of the log's files and is stopped. A new one reads the rest, with nothing
+    to go on but the stored progress. A log in a single file is first cut in two.
     """
     corpus = Corpus(spark, folder)
+    log, path = corpus.read("bus_messages"), corpus.path("bus_messages")
+    files = len(log.inputFiles())
+    if files < 2:
+        files, path = 2, corpus.output("bus-segments")
+        write_files(log.repartition(files), path)
+    stream = stream_files(spark, path, BUS_MESSAGES, files_per_batch=math.ceil(files / 2))
+
     output = corpus.output("bus-progress")
-    inbox = posixpath.join(output, "inbox")
-    for instalment in corpus.read("bus_messages").randomSplit([1.0, 1.0], seed=0):
-        instalment.write.mode("append").parquet(inbox)
-        consumer = BusProgressJob(spark, output).run(stream_files(spark, inbox, BUS_MESSAGES))
-    return consumer.result()
+    interrupted = BusProgressJob(spark, output)
+    interrupted.stop_after(0)
+    interrupted.run(stream, every_seconds=DAY)
+    return BusProgressJob(spark, output).run(stream).result()
 
 
 BUS_RESUME_OFFSETS_SQL = """

@@ -7,8 +7,9 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.primitives.joins import skew_safe_join
+from postlens.primitives.joins import Measured, skew_safe_join
 from postlens.primitives.reuse import materialise
+from postlens.session import BROADCAST_BYTES
 from postlens.sources.files import store
 from postlens.sources.folders import new_run_folder
 
@@ -35,28 +36,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialise(
         links.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     )
+    small = _always_small(links)
     for number in range(_MAX_PASSES):
         if _only_stars(links):
             members = links.selectExpr("explode(array(src, dst)) AS node", "dst AS component")
             return members.distinct()
+        flatter = _small_star(_large_star(links, small), small)
         # A written table, unlike a checkpoint, also resets the size estimates that joins inflate.
-        links = store(_small_star(_large_star(links)), posixpath.join(folder, str(number)))
+        links = store(flatter, posixpath.join(folder, str(number)))
     raise NotConverged(f"components were still merging after {_MAX_PASSES} passes")
 
 
-def _least_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.col("src").alias(node)).agg(F.min(links["dst"]).alias("least"))
+def _always_small(links: DataFrame) -> bool:
+    """Whether this many links could be broadcast even if all joined the longest node name."""
+    longest = "max(greatest(octet_length(string(src)), octet_length(string(dst))))"
+    size = links.selectExpr(f"count(*) * 2 * (16 + ifnull({longest}, 0))").first()[0]
+    return size <= BROADCAST_BYTES.of(links.sparkSession)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _with_least_neighbour(links: DataFrame, end: str, small: bool) -> DataFrame:
+    """Add the ``least`` node that one end of each link leads down to, if any."""
+    least = links.groupBy("src").agg(F.min("dst")).toDF(end, "least")
+    return skew_safe_join(links, Measured(least, small), [end], "left")
+
+
+def _large_star(links: DataFrame, small: bool) -> DataFrame:
     """Move the lower end of each link on to that node's least neighbour."""
-    moved = skew_safe_join(links, _least_neighbours(links, "dst"), ["dst"], "left")
+    moved = _with_least_neighbour(links, "dst", small)
     return moved.selectExpr("src", "coalesce(least, dst) AS dst")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, small: bool) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
-    known = skew_safe_join(links, _least_neighbours(links, "src"), ["src"])
+    known = _with_least_neighbour(links, "src", small)
     return known.selectExpr("IF(dst = least, src, dst) AS src", "least AS dst").distinct()
 
 

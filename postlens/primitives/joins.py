@@ -18,7 +18,7 @@ _ROW_OVERHEAD_BYTES = 16
 
 @dataclass(frozen=True)
 class Measured:
-    """Materialised rows, and whether their measured size allows a broadcast."""
+    """Rows, and whether a measurement has shown them small enough to broadcast."""
 
     rows: DataFrame
     small: bool

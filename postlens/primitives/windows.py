@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.primitives.joins import skew_safe_join
+from postlens.primitives.joins import Measured, skew_safe_join
 from postlens.primitives.ranking import Order, top_k
 from postlens.session import shuffle_partitions
 
@@ -142,10 +142,11 @@ class Sliding:
             f"transform(filter(_runs, run -> {covers}), run -> {entry}) AS breakdown",
         )
 
-    def near(self, rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    def near(self, rows: DataFrame, winners: Measured, key: str) -> DataFrame:
         """The rows whose ``pane`` lies in, or close to, a window that their key has won."""
-        blocks = self._blocks_of(winners).select(key, "_block").distinct()
-        return skew_safe_join(self._in_block(rows), blocks, [key, "_block"], "semi").drop("_block")
+        keys = [key, "_block"]
+        blocks = Measured(self._blocks_of(winners.rows).select(keys), winners.small)
+        return skew_safe_join(self._in_block(rows), blocks, keys, "semi").drop("_block")
 
     def drill_down(self, rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
         """Pair rows that have a ``pane`` with the ``winners`` of their key in windows over it.
@@ -172,6 +173,7 @@ class Sliding:
         return rows.selectExpr("*", f"{_floor('pane', self._block)} AS _block")
 
     def _blocks_of(self, windows: DataFrame) -> DataFrame:
+        """Each row once for each of the one or two blocks that its window overlaps."""
         start, block = "unix_seconds(window_start)", self._block
         blocks = f"sequence({_floor(start, block)}, {start} + {self.length - 1}, {block})"
         return windows.selectExpr("*", f"explode({blocks}) AS _block")

@@ -95,7 +95,7 @@ def _constant_lookup(entries: DataFrame) -> Lookup | None:
     if len(document) > BROADCAST_BYTES.of(spark):
         return None
     value_type = entries.schema["value"].dataType.simpleString()
-    table = F.from_json(F.lit(document), f"array<map<string, {value_type}>>")
+    table = F.from_json(F.lit(document), f"array<map<string, {value_type}>>", {"mode": "FAILFAST"})
 
     def lookup(token: Column) -> Column:
         bucket = F.pmod(F.crc32(token), len(buckets)).cast("int")

@@ -15,10 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Enough for a job's batches to reuse each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -41,7 +39,7 @@ ROWS_PER_SLICE = Limit("spark.postlens.rowsPerSlice", 500_000)
 def build_session(
     name: str = "postlens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with UTC times and streaming state kept off the heap."""
+    """Start a session with UTC times, in which checkpoints are removed once nothing uses them."""
     merged = {**SESSION_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
     spark.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))

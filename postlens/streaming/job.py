@@ -21,6 +21,14 @@ _POLL_SECONDS = 0.2
 _CHECKPOINT = "checkpoint"
 _SETTINGS = "settings.json"
 
+# State can hold a row per post, so it stays off the heap unless the session says otherwise.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """One streaming query whose checkpoint and tables all lie under ``output``.
@@ -68,7 +76,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        with overridden(self.spark, {SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}):
+        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_STORE.items()}
+        with overridden(self.spark, {**state, SHUFFLE_PARTITIONS: shuffle_partitions(self.spark)}):
             return writer.start()
 
     def run(self, stream: DataFrame, every_seconds: float | None = None) -> Self:

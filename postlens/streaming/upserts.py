@@ -10,6 +10,7 @@ from dataclasses import asdict
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import feed, messages, posts, tokens, totals
 from postlens.operators.sentiment import SENTIMENT_WINDOW
@@ -82,14 +83,21 @@ class PostStateJob(UpsertJob):
 
 
 class FirstDeliveryJob(UpsertJob):
-    """From deliveries: each post once, as it first arrived, whatever the reading order."""
+    """From deliveries: each post once, as it first arrived, whatever the reading order.
+
+    A repeat writes nothing. Only a delivery that turns out to be earlier replaces a post's row.
+    """
 
     schema = "id bigint, received_at timestamp, user_id bigint, text string, is_retweet boolean"
     keys = ("id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        flagged = stream.select("*", posts.retweet_flag())
-        return posts.earliest_deliveries(flagged, "received_at", "user_id", "text", "is_retweet")
+        # On a stream, the current timestamp is that of the batch and is the same in a replay.
+        batch_time = F.current_timestamp()
+        stamped = stream.select("*", posts.retweet_flag(), batch_time.alias("read_at"))
+        kept = F.struct("received_at", "read_at", "user_id", "text", "is_retweet")
+        earliest = stamped.groupBy("id").agg(F.min(kept).alias("earliest"))
+        return earliest.select("id", "earliest.*").where(F.col("read_at") == batch_time)
 
 
 class WordTotalsJob(UpsertJob):

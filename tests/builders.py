@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -103,9 +104,11 @@ class Inbox:
         self.folder.mkdir()
 
     def deliver(self, rows: list) -> DataFrame:
-        name = f"{len(list(self.folder.iterdir())):03}.parquet"
-        pq.write_table(_arrow(rows, self._table), self.folder / f"_{name}")
-        (self.folder / f"_{name}").rename(self.folder / name)
+        """Add a file, a second younger than the last, since Spark reads files by age."""
+        number = len(list(self.folder.iterdir()))
+        file = self.folder / f"{number:03}.parquet"
+        pq.write_table(_arrow(rows, self._table), file)
+        os.utime(file, (0, at(number).timestamp()))
         return self.stream()
 
     def stream(self) -> DataFrame:

@@ -18,7 +18,12 @@ from postlens.streaming.hashtags import CreationTimeJob, EpisodeJob
 from postlens.streaming.ingest import DecodeJob, IngestJob
 from postlens.streaming.sentiment import MoodJob, NegativeTurnJob, SentimentJob, run_end_to_end
 from postlens.streaming.trends import PreviewJob, TrendsJob
-from postlens.streaming.upserts import MessageCountJob, PostStateJob
+from postlens.streaming.upserts import (
+    BusProgressJob,
+    FirstDeliveryJob,
+    MessageCountJob,
+    PostStateJob,
+)
 from tests.builders import Inbox, at, frame, line, message, millis, post, retweet, tuples
 
 MINUTES = Sliding(60, 60)
@@ -168,6 +173,26 @@ def test_ingest_logs_payloads_when_publishing_is_off(spark, inbox, output, tea,
     assert FEED[0]["payload"] in caplog.text
 
 
+def test_a_repeated_delivery_is_not_passed_on_again(spark, inbox, output):
+    deliveries = inbox("posts")
+    FirstDeliveryJob(spark, output).run(deliveries.deliver([post(id, 10) for id in (1, 2, 3)]))
+    again = [post(1, 10), post(2, 90_000), post(3, 5, "earlier"), post(4, 10)]
+    job = FirstDeliveryJob(spark, output).run(deliveries.deliver(again))
+    assert sorted(tuples(job.table.changes(1), "id", "text")) == [(3, "earlier"), (4, "words")]
+    assert job.result().count() == 4
+
+
+def test_a_stopped_consumer_leaves_the_rest_to_its_successor(spark, inbox, output):
+    log = inbox("bus_messages")
+    log.deliver([message(5, 0, None), message(6, 0, None)])
+    stream = log.deliver([message(9, 0, None)])
+    stopped = BusProgressJob(spark, output)
+    stopped.stop_after(0)
+    progress = ("messages", "next_offset", "missing_offsets")
+    assert tuples(stopped.run(stream, every_seconds=10**8).result(), *progress) == [(2, 7, 0)]
+    assert tuples(BusProgressJob(spark, output).run(stream).result(), *progress) == [(3, 10, 2)]
+
+
 def test_a_deleted_post_stays_deleted_and_broken_lines_are_kept(spark, inbox, output):
     lines = inbox("feed_lines")
     lines.deliver([line(9, 5, {"delete": {"status": {"id": 2}}})])
