@@ -78,7 +78,7 @@ class HashtagSuggester:
         folder.write_record("favourites.json", self.favourites)
 
     def suggest(self, posts: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
-        """The ``k`` best hashtags for each ``id``, judged by its ``words`` alone."""
+        """The ``k`` best hashtags for each ``id``, going by its ``words`` alone."""
         by_word = skew_safe_join(per_word(posts, "id"), self.evidence, ["word"])
         favourites = F.map_from_arrays(
             F.lit(list(self.favourites)).cast("array<string>"),
@@ -106,7 +106,7 @@ def suggest_for_remaining_posts(posts: DataFrame, folder: str) -> DataFrame:
     HashtagSuggester.fit(posts.where(is_training)).save(path)
     others = posts.where(~is_training)
     suggested = HashtagSuggester.load(posts.sparkSession, path).suggest(others)
-    judged = materialise(
+    marked = materialise(
         suggested.join(others.select("id", "hashtags"), "id").selectExpr(
             "id",
             "rank",
@@ -115,6 +115,6 @@ def suggest_for_remaining_posts(posts: DataFrame, folder: str) -> DataFrame:
             "array_contains(hashtags, hashtag) AS is_hit",
         )
     )
-    outcomes = judged.where("held_out").groupBy("id").agg(F.expr("bool_or(is_hit) AS success"))
+    outcomes = marked.where("held_out").groupBy("id").agg(F.expr("bool_or(is_hit) AS success"))
     report_success_rate(outcomes, "hit_rate", folder)
-    return judged.drop("is_hit")
+    return marked.drop("is_hit")

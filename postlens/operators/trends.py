@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.times import HOUR, QUARTER_HOUR, floor_time
 from postlens.operators.tokens import facts, per_word
-from postlens.primitives.joins import measure, skew_safe_join
+from postlens.primitives.joins import measure
 from postlens.primitives.ranking import number_rows
 from postlens.primitives.reuse import materialise
 from postlens.primitives.windows import Sliding
@@ -53,21 +53,16 @@ def top_word_trends(
     Words are ranked first, and only the winners' facts are then spread over windows. With ``k``
     None, every word is kept.
     """
-
-    def breakdowns(panes: DataFrame) -> DataFrame:
-        nested = window.breakdowns(panes, "word", ["hashtag", "is_retweet"], "count")
-        return nested.withColumnRenamed("breakdown", "hashtags")
-
+    parts = ["hashtag", "is_retweet"]
     if k is None:
-        total = "aggregate(hashtags, 0L, (total, part) -> total + part.count) AS total_count"
-        every_word = breakdowns(pane_facts).selectExpr("window_start", "word", total, "hashtags")
-        return rank_all_words(every_word)
-
-    pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
-    winners = measure(window.most_frequent(pane_words, "word", "total_count", k))
-    theirs = breakdowns(window.near(pane_facts, winners, "word"))
-    ranked = skew_safe_join(theirs, winners, ["window_start", "word"])
-    return ranked.select(*winners.rows.columns, "hashtags")
+        total = "aggregate(breakdown, 0L, (total, part) -> total + part.count) AS total_count"
+        every_word = window.breakdowns(pane_facts, "word", parts, "count")
+        ranked = rank_all_words(every_word.selectExpr("*", total))
+    else:
+        pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
+        winners = measure(window.most_frequent(pane_words, "word", "total_count", k))
+        ranked = window.breakdowns(pane_facts, "word", parts, "count", winners)
+    return ranked.selectExpr("window_start", "rank", "word", "total_count", "breakdown AS hashtags")
 
 
 def word_trends(

@@ -3,6 +3,9 @@
 A *pane* is the stretch of time that every window is made of. Rows are aggregated once per pane
 and key, and only those aggregates are spread over windows, so the cost of overlap depends on the
 number of keys and not on the number of rows. A ``pane`` column holds epoch seconds.
+
+To keep every group small however long the history is, time is also cut into *blocks* of one
+window's length and *pieces* of a few slides.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from postlens.primitives.ranking import Order, top_k
 from postlens.session import shuffle_partitions
 
 _WINDOWS_PER_PIECE = 10
+_BLOCKS_PER_MERGE = 16
+_START = "unix_seconds(window_start)"
 
 
 def _floor(seconds: str, step: int) -> str:
@@ -56,7 +61,7 @@ class Sliding:
         A pane is shuffled to the one or two long blocks of windows it belongs to, and repeated
         for each window only after the shuffle.
         """
-        block = 16 * self._block
+        block = _BLOCKS_PER_MERGE * self._block
         first, last = self._first_start, self._last_start
         blocks = f"sequence({_floor(first, block)}, {last}, {block})"
         placed = self._place(panes.selectExpr("*", f"explode({blocks}) AS _block"), keys)
@@ -117,50 +122,59 @@ class Sliding:
         top = self.top(self.runs(panes, [key], [count]), [F.desc(count), key], k)
         return top.select("window_start", "rank", key, count)
 
-    def breakdowns(self, panes: DataFrame, key: str, parts: Sequence[str], count: str) -> DataFrame:
+    def breakdowns(
+        self,
+        panes: DataFrame,
+        key: str,
+        parts: Sequence[str],
+        count: str,
+        winners: Measured | None = None,
+    ) -> DataFrame:
         """Per window and ``key``, a sorted ``breakdown`` array of its ``parts`` with their counts.
 
         Neighbouring windows have nearly the same breakdown, so a key's runs are gathered and
-        sorted once for a few windows, and each of those then picks the runs that cover it.
+        sorted once per piece, and each of its windows then picks the runs that cover it. Given
+        ``winners``, only their windows and keys are worked out, and their columns are added.
         """
+        if winners:
+            panes = self._won(self._in_block(panes), winners, key, "_block", self._blocks_of_window)
+        pieces = self._pieces(self.runs(panes, [key, *parts], [count]))
+        if winners:
+            pieces = self._won(pieces, winners, key, "_piece", _floor(_START, self._piece))
+
         fields = [*parts, count]
-        gathered = f"sort_array(collect_list(struct({', '.join(fields)}, run_start, run_end)))"
-        pieces = (
-            self._pieces(self.runs(panes, [key, *parts], [count]))
-            .repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
+        in_order = f"sort_array(collect_list(struct({', '.join(fields)}, run_start, run_end)))"
+        gathered = (
+            pieces.repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
             .groupBy(key, "_piece")
-            .agg(F.expr(f"{gathered} AS _runs"))
-        )
-        windows = self._per_window(
-            pieces, "array_min(_runs.run_start)", "array_max(_runs.run_end) - 1"
+            .agg(F.expr(f"{in_order} AS _runs"))
         )
-        covers = "unix_seconds(window_start) BETWEEN run.run_start AND run.run_end - 1"
+        covers = f"run -> {_START} >= run.run_start AND {_START} < run.run_end"
+        windows = self._per_window(gathered, "_piece", f"_piece + {self._piece - 1}")
         entry = f"struct({', '.join(f'run.{field} AS {field}' for field in fields)})"
-        return windows.where(f"exists(_runs, run -> {covers})").selectExpr(
-            "window_start",
-            key,
-            f"transform(filter(_runs, run -> {covers}), run -> {entry}) AS breakdown",
+        nested = windows.where(f"exists(_runs, {covers})").selectExpr(
+            "window_start", key, f"transform(filter(_runs, {covers}), run -> {entry}) AS breakdown"
         )
-
-    def near(self, rows: DataFrame, winners: Measured, key: str) -> DataFrame:
-        """The rows whose ``pane`` lies in, or close to, a window that their key has won."""
-        keys = [key, "_block"]
-        blocks = Measured(self._blocks_of(winners.rows).select(keys), winners.small)
-        return skew_safe_join(self._in_block(rows), blocks, keys, "semi").drop("_block")
+        return skew_safe_join(nested, winners, ["window_start", key]) if winners else nested
 
     def drill_down(self, rows: DataFrame, winners: DataFrame, key: str) -> DataFrame:
         """Pair rows that have a ``pane`` with the ``winners`` of their key in windows over it.
 
         Rows are matched by key and block of time, so rows of other keys are never repeated.
         """
-        matched = skew_safe_join(self._in_block(rows), self._blocks_of(winners), [key, "_block"])
-        inside = f"pane - unix_seconds(window_start) BETWEEN 0 AND {self.length - 1}"
+        placed = winners.selectExpr("*", f"{self._blocks_of_window} AS _block")
+        matched = skew_safe_join(self._in_block(rows), placed, [key, "_block"])
+        inside = f"pane - {_START} BETWEEN 0 AND {self.length - 1}"
         return matched.where(inside).drop("_block", "pane")
 
     @property
     def _block(self) -> int:
         return self.overlap * self.slide
 
+    @property
+    def _piece(self) -> int:
+        return _WINDOWS_PER_PIECE * self.slide
+
     @property
     def _first_start(self) -> str:
         return f"({_floor(f'(pane - {self.length})', self.slide)} + {self.slide})"
@@ -169,23 +183,28 @@ class Sliding:
     def _last_start(self) -> str:
         return _floor("pane", self.slide)
 
+    @property
+    def _blocks_of_window(self) -> str:
+        """SQL that gives a row for each of the one or two blocks that a window overlaps."""
+        first, last = _floor(_START, self._block), f"{_START} + {self.length - 1}"
+        return f"explode(sequence({first}, {last}, {self._block}))"
+
     def _in_block(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", f"{_floor('pane', self._block)} AS _block")
 
-    def _blocks_of(self, windows: DataFrame) -> DataFrame:
-        """Each row once for each of the one or two blocks that its window overlaps."""
-        start, block = "unix_seconds(window_start)", self._block
-        blocks = f"sequence({_floor(start, block)}, {start} + {self.length - 1}, {block})"
-        return windows.selectExpr("*", f"explode({blocks}) AS _block")
+    @staticmethod
+    def _won(rows: DataFrame, winners: Measured, key: str, stretch: str, sql: str) -> DataFrame:
+        """The rows whose key has won a window in their ``stretch``, which ``sql`` derives."""
+        stretches = Measured(winners.rows.selectExpr(key, f"{sql} AS {stretch}"), winners.small)
+        return skew_safe_join(rows, stretches, [key, stretch], "semi")
 
     def _pieces(self, runs: DataFrame) -> DataFrame:
-        """Cut runs wherever a ``_piece`` of a few windows begins."""
-        piece = self.slide * _WINDOWS_PER_PIECE
-        cuts = f"sequence({_floor('run_start', piece)}, run_end - 1, {piece})"
+        """Cut runs wherever a ``_piece`` begins."""
+        cuts = f"sequence({_floor('run_start', self._piece)}, run_end - 1, {self._piece})"
         return runs.selectExpr("*", f"explode({cuts}) AS _piece").selectExpr(
             "* EXCEPT (run_start, run_end)",
             "greatest(run_start, _piece) AS run_start",
-            f"least(run_end, _piece + {piece}) AS run_end",
+            f"least(run_end, _piece + {self._piece}) AS run_end",
         )
 
     def _per_window(self, rows: DataFrame, first: str, last: str) -> DataFrame:

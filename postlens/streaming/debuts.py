@@ -12,7 +12,7 @@ from postlens.primitives.reuse import cached
 from postlens.primitives.word_table import WordTable
 from postlens.streaming.job import StreamJob
 from postlens.streaming.tables import KeyedTable, TimedLog, time_span
-from postlens.streaming.upserts import UpsertJob
+from postlens.streaming.upserts import UpsertJob, new_earliest_deliveries
 
 
 class NewWordJob(StreamJob):
@@ -103,38 +103,37 @@ class EarlyRetweetJob(UpsertJob):
         return {"horizon": self._horizon}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        earliest = F.min_by(
-            F.struct("received_at", posts.retweet_flag(), "retweeted_id"), "received_at"
-        )
-        return (
-            stream.groupBy("id")
-            .agg(earliest.alias("earliest"), F.expr("max(received_at) AS last_received_at"))
-            .select("id", "earliest.*", "last_received_at")
-        )
+        latest = F.expr("max(received_at) AS last_received_at")
+        return new_earliest_deliveries(stream, posts.retweet_flag(), "retweeted_id", also=[latest])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         changed = self.table.changes(batch_id)
+        # Every time that a changed post has or once had lies in this span.
         first, last = time_span(changed, "received_at", "last_received_at") or (0, 0)
-        start, end = first - self._horizon, last + 1
         near = f"""
-            last_received_at >= timestamp_seconds({start})
-            AND received_at < timestamp_seconds({end + self._horizon})
+            last_received_at >= timestamp_seconds({first - self._horizon})
+            AND received_at < timestamp_seconds({last + self._horizon + 1})
         """
         known = self.table.read(where=near)
-        originals = known.where(
-            f"NOT is_retweet AND unix_seconds(received_at) BETWEEN {start} AND {last}"
-        )
         replaced = self.table.read(before=batch_id, where=near).join(changed, "id", "semi")
+
+        in_reach = f"unix_seconds(received_at) BETWEEN {first - self._horizon} AND {last}"
+        originals = known.where(f"NOT is_retweet AND {in_reach}")
         if batch_id > 0:
-            named = changed.union(replaced).selectExpr("explode(array(id, retweeted_id)) AS id")
-            originals = originals.join(named.distinct(), "id", "semi")
+            originals = originals.join(_posts_named_by(changed.union(replaced)), "id", "semi")
         counts = retweets.early_retweets(originals, known.where("is_retweet"), self._horizon)
 
-        # An earlier delivery can show that what looked like an original is a retweet.
+        # An earlier delivery can show that what looked like an original is a retweet. Its row is
+        # then replaced by one that holds nothing but the id.
         withdrawn = replaced.where("NOT is_retweet").join(changed.where("is_retweet"), "id", "semi")
         revised = counts.unionByName(withdrawn.select("id"), allowMissingColumns=True)
         self._counts.upsert(revised, batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read().where("received_at IS NOT NULL")
+
+
+def _posts_named_by(deliveries: DataFrame) -> DataFrame:
+    """The ids of the posts themselves and of those they retweet."""
+    return deliveries.selectExpr("explode(array(id, retweeted_id)) AS id").distinct()

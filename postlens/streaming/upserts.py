@@ -6,10 +6,11 @@ so a batch costs what it holds and not what the table holds, and hot keys are co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators import feed, messages, posts, tokens, totals
@@ -20,6 +21,20 @@ from postlens.streaming.job import StreamJob, run_side_by_side
 from postlens.streaming.tables import BatchLog, KeyedTable
 
 
+def new_earliest_deliveries(
+    stream: DataFrame, *columns: Column | str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per ``id``, its earliest delivery's ``columns`` and the aggregates ``also``.
+
+    In update mode, a row comes out only in the batch that brought that delivery. That batch is
+    known by the current timestamp, which on a stream is fixed per batch and kept for a replay.
+    """
+    stamped = stream.withColumn("read_at", F.current_timestamp())
+    earliest = F.min(F.struct("received_at", "read_at", *columns)).alias("earliest")
+    merged = stamped.groupBy("id").agg(earliest, *also).select("*", "earliest.*")
+    return merged.where("read_at = current_timestamp()").drop("earliest", "read_at")
+
+
 class UpsertJob(StreamJob):
     """Merges the changed rows of the aggregation in :meth:`prepare` into the folder ``table``."""
 
@@ -92,12 +107,7 @@ class FirstDeliveryJob(UpsertJob):
     keys = ("id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # On a stream, the current timestamp is that of the batch and is the same in a replay.
-        batch_time = F.current_timestamp()
-        stamped = stream.select("*", posts.retweet_flag(), batch_time.alias("read_at"))
-        kept = F.struct("received_at", "read_at", "user_id", "text", "is_retweet")
-        earliest = stamped.groupBy("id").agg(F.min(kept).alias("earliest"))
-        return earliest.select("id", "earliest.*").where(F.col("read_at") == batch_time)
+        return new_earliest_deliveries(stream, "user_id", "text", posts.retweet_flag())
 
 
 class WordTotalsJob(UpsertJob):
