@@ -175,6 +175,7 @@ def bus_resume_offsets(spark: SparkSession, folder: str) -> DataFrame:
     output = corpus.output("bus-progress")
     interrupted = BusProgressJob(spark, output)
     interrupted.stop_after(0)
+    # The first batch starts at once, and the stop comes long before a second is due.
     interrupted.run(stream, every_seconds=DAY)
     return BusProgressJob(spark, output).run(stream).result()
 

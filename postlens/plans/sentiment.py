@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from postlens.plans.corpus import Corpus
 from postlens.streaming.ingest import IngestJob
 from postlens.streaming.sentiment import MoodJob, NegativeTurnJob, SentimentJob, run_end_to_end
 
+log = logging.getLogger(__name__)
+
 _SCORED_POSTS_SQL = f"{sql.POSTS}, {sql.TOKENS}, {sql.POLARITY}"
 _SCORED_FACTS_SQL = f"""
 {sql.BUS_POSTS}, {sql.TOKENS}, {sql.POLARITY}, {sql.WORDS}, {sql.TAGS_OR_NONE}, {sql.FACTS}
@@ -20,10 +25,20 @@ _MOOD_COUNTS_SQL = """count(*) FILTER (shown > 0) AS positive,
     count(*) FILTER (shown = 0) AS neutral, count(*) FILTER (shown < 0) AS negative"""
 
 
+def _log_window(start: datetime, messages: int, words: DataFrame) -> None:
+    log.info("window from %s: %d messages", start, messages)
+
+
 def sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bus and keep each 5-minute window's messages and per-word facts and polarity."""
+    """Stream the bus and keep each 5-minute window's messages and per-word facts and polarity.
+
+    At INFO level, each window is also handed to a handler that logs it.
+    """
     corpus = Corpus(spark, folder)
-    job = SentimentJob(spark, corpus.output("sentiment"), corpus.stop_words(), corpus.lexicon())
+    handler = _log_window if log.isEnabledFor(logging.INFO) else None
+    job = SentimentJob(
+        spark, corpus.output("sentiment"), corpus.stop_words(), corpus.lexicon(), handler=handler
+    )
     return job.run(corpus.replay("bus_messages")).result()
 
 

@@ -140,9 +140,13 @@ class ArchiveJob(StreamJob):
         super().__init__(spark, output)
         self._seconds = seconds
         self._files_per_interval = files_per_interval
+        self._limit = limit
         self._tally = PostTally(self, limit)
         self.archive = BatchLog(spark, self.path("posts"), POSTS, "json")
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"limit": self._limit}
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self._tally.admits(batch_id):
             return

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from contextlib import ExitStack
@@ -18,6 +19,8 @@ from postlens.sources.folders import Folder
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.2
+# How long a finished job waits for a pause between batches before it interrupts one.
+_PATIENCE_SECONDS = 20
 _CHECKPOINT = "checkpoint"
 _SETTINGS = "settings.json"
 
@@ -44,6 +47,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self._last_batch: int | None = None
+        self._stop_by = 0.0
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that belongs to the streaming plan."""
@@ -90,11 +94,14 @@ class StreamJob(ABC):
         """Ask :meth:`run` to stop the query once this batch is committed."""
         if self._last_batch is None:
             self._last_batch = batch_id
+            self._stop_by = time.monotonic() + _PATIENCE_SECONDS
 
     def is_done(self, query: StreamingQuery) -> bool:
-        """Whether the query has committed the batch after which the job asked to stop."""
+        """Whether the job's last batch is committed and now is the time to stop its query."""
         progress = None if self._last_batch is None else query.lastProgress
-        return progress is not None and progress["batchId"] >= self._last_batch
+        if progress is None or progress["batchId"] < self._last_batch:
+            return False
+        return not query.status["isTriggerActive"] or time.monotonic() > self._stop_by
 
     def _claim_output(self) -> None:
         """Refuse a folder whose stored state this job would silently misread."""
@@ -143,7 +150,11 @@ class Ledger:
 
 
 class PostTally:
-    """The running total of posts, kept across restarts, and an optional limit on it."""
+    """The running total of posts, kept across restarts, and an optional limit on it.
+
+    Batches after the limit are read and discarded, so a job must count the limit among its fixed
+    settings: carrying on under a higher one would leave a gap.
+    """
 
     def __init__(self, job: StreamJob, limit: int | None = None) -> None:
         self._job = job

@@ -97,13 +97,13 @@ class SentimentJob(StreamJob):
         return skew_safe_join(self.words.read(), self.counts.read(), ["window_start"])
 
     def _hand_over(self, batch_id: int) -> None:
+        words = self.words.read()
         changed = self.counts.changes(batch_id).orderBy("window_start")
         windows = changed.selectExpr("unix_seconds(window_start)", "window_messages")
         for start, count in windows.toLocalIterator():
-            this_window = f"window_start = timestamp_seconds({start})"
-            words = self.words.read(where=this_window).drop("window_start")
+            own = words.where(f"window_start = timestamp_seconds({start})").drop("window_start")
             self._handler(
-                datetime.fromtimestamp(start, UTC), count, words.orderBy(F.desc("facts"), "word")
+                datetime.fromtimestamp(start, UTC), count, own.orderBy(F.desc("facts"), "word")
             )
 
 

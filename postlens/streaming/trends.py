@@ -46,8 +46,12 @@ class TrendsJob(WindowJob):
         self._stemmer = stemmer
         self._top = top
         self._topics = topics
+        self._limit = limit
         self._tally = PostTally(self, limit)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {**super().fixed_settings(), "top": self._top, "limit": self._limit}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("received_at", "body", "is_retweet")
 

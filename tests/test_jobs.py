@@ -137,6 +137,15 @@ def test_the_archive_has_the_asked_files_and_replays(spark, inbox, output, tmp_p
     assert tuples(recount.result()) == [(at(0), 30, 30)]
 
 
+def test_a_job_that_has_passed_its_limit_is_finished(spark, inbox, output):
+    deliveries = inbox("posts")
+    for id in range(2):
+        job = ArchiveJob(spark, output, limit=0).run(deliveries.deliver([post(id, id)]))
+        assert tuples(job.result(), "id") == [(0,)]
+    with pytest.raises(ValueError, match="was written with"):
+        ArchiveJob(spark, output, limit=None).run(deliveries.stream())
+
+
 def test_the_preview_prints_each_window_under_its_time(spark, inbox, output, tea):
     deliveries = [post(2, 6, "more tea"), retweet(1, 1, 0, "Tea!"), post(3, 1, "coffee")]
     shown = []
