@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,7 +75,8 @@ def _salted_join(rows: DataFrame, details: DataFrame, keys: list[str], how: str)
         flagged = side.join(F.broadcast(hot_keys), keys, "left").fillna({"_slices": 1})
         return flagged.withColumn("_slice", F.expr(slice_of_row)).drop("_slices")
 
-    # The partition number parts even identical rows, and a retried task draws the same one.
-    left = sliced(rows, "spark_partition_id() % _slices")
+    # The hash parts the rows of one partition, and the partition number parts identical rows.
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    left = sliced(rows, f"pmod(hash(spark_partition_id(), {', '.join(hashable)}), _slices)")
     right = sliced(details, "explode(sequence(0, _slices - 1))")
     return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")

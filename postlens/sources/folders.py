@@ -47,6 +47,10 @@ class Folder:
     def child(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def uri(self) -> str:
+        """The folder's address with its file system spelled out, for readers other than Spark."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
@@ -79,16 +83,20 @@ class Folder:
         if self.has(name) or not self._files.rename(self._as_path(draft), self._as_path(target)):
             raise OSError(f"could not publish {target}; is another job writing there?")
 
-    def write_record(self, name: str, record: dict[str, Any]) -> None:
-        """Publish a small JSON document."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Publish a small file."""
         draft = self.draft()
         stream = self._files.create(self._as_path(draft), False)
         try:
-            stream.write(bytearray(json.dumps(record), "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft, name)
 
+    def write_record(self, name: str, record: dict[str, Any]) -> None:
+        """Publish a small JSON document."""
+        self.write_bytes(name, json.dumps(record).encode())
+
     def read_record(self, name: str) -> dict[str, Any]:
         stream = self._files.open(self._as_path(self.child(name)))
         try:

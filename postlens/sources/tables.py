@@ -15,6 +15,15 @@ _BYTES_PER_TASK = 256 * 2**10
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
+def widen(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a single small file over idle cores. Larger tables are never shuffled."""
+    spark = rows.sparkSession
+    size = Folder(spark, path).file_bytes()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
+
+
 class Tables:
     """Reads the tables of :data:`postlens.schemas.TABLES` by name."""
 
@@ -31,15 +40,8 @@ class Tables:
 
     def read_wide(self, name: str) -> DataFrame:
         """The table, in enough partitions for work that is heavy per row."""
-        return self._widen(self.read(name), name)
+        return widen(self.read(name), self.path(name))
 
     def replay(self, name: str) -> DataFrame:
         """The table as a stream."""
-        return self._widen(stream_files(self.spark, self.path(name), TABLES[name]), name)
-
-    def _widen(self, rows: DataFrame, name: str) -> DataFrame:
-        """Spread a single small file over idle cores. Larger tables are never shuffled."""
-        size = Folder(self.spark, self.path(name)).file_bytes()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+        return widen(stream_files(self.spark, self.path(name), TABLES[name]), self.path(name))
