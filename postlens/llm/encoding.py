@@ -99,9 +99,7 @@ class Encoder:
         for batch in text_batches(batches, BATCH_BYTES):
             entries, words = cache.look_up(batch["text"])
             for span in spans(words.lengths, _WORDS_PER_OUTPUT):
-                ids = entries.expand(words.part(span))
-                ended = np.insert(ids.values, ids.offsets[1:], end_id)
-                yield batch["doc_id"][span], Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
+                yield batch["doc_id"][span], entries.expand(words.part(span)).ended_by(end_id)
 
 
 @functools.lru_cache(maxsize=1)

@@ -84,6 +84,11 @@ class Ragged:
         offsets = self.offsets[span.start : span.stop + 1]
         return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def ended_by(self, end: int) -> Ragged:
+        """The same lists with one more value each."""
+        values = np.insert(self.values, self.offsets[1:], end)
+        return Ragged(values, self.offsets + np.arange(len(self.offsets)))
+
     def owners(self) -> np.ndarray:
         """For each value, the number of its list."""
         return np.repeat(np.arange(len(self)), self.lengths)

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from postlens.llm.encoding import tokenizer_file
 from postlens.llm.exact_dedup import exact_duplicates
+from postlens.llm.jaccard_join import JaccardJoin
 from postlens.llm.language_id import language_of, learn_languages
 from postlens.llm.packing import pack_documents
+from postlens.llm.piece_sampling import sample_segmentations
+from postlens.llm.pitman_yor import score_documents
 from postlens.llm.tables import read_table
 from postlens.llm.token_counts import count_tokens
 from postlens.llm.token_files import read_token_files, write_token_files
@@ -22,6 +25,7 @@ from postlens.sources.folders import new_run_folder
 SEQUENCE_LENGTH = 2048
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_END_ID = 1
 FILE_END_ID = 2
 
@@ -34,12 +38,45 @@ URL_RULES = [
     ("net", "/fr/", BLOCK),
 ]
 
+_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS_SQL = rf"""
+    SELECT doc_id,
+        regexp_extract_all({_LOWER_SQL.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+"""
+
 
 def _held_out(folds: int) -> Column:
     """Whether a document is in the fold that models must not learn from; never without an id."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> 2")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that chains of 75% similar five-word shingle sets connect."""
+    classes = JaccardJoin(read_table(spark, folder, "documents")).classes()
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+NEAR_COPIES_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+        FROM (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM ({_WORDS_SQL}))
+        WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id AS src, b.doc_id AS dst
+        FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+    reached(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT doc_id, dst FROM reached JOIN links ON other = src)
+    SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
+        min(other) AS component_id
+    FROM reached r GROUP BY doc_id
+"""
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -50,8 +87,7 @@ URL_VERDICTS_SQL = f"""
     WITH rules(domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
     urls AS (
         SELECT page_id,
-            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+            {_LOWER_SQL.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
             regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages)
     SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
@@ -122,6 +158,30 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn a language model from six sevenths of the documents and score all of them."""
+    scores = score_documents(read_table(spark, folder, "documents"), train_on=~_held_out(7))
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scores.selectExpr("doc_id", "NOT trained_on AS held_out", *measures)
+
+
+# All of that report but the sampled model's score. DuckDB lacks crc32, so a table lists the fold.
+WORD_FREQUENCY_SCORES_SQL = f"""
+    WITH tokens AS (
+        SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out_documents) AS held_out,
+            unnest(list_append(words, ' ')) AS token
+        FROM ({_WORDS_SQL})),
+    counted AS (
+        SELECT *, count(*) FILTER (NOT held_out) OVER (PARTITION BY token) AS uses,
+            (SELECT count(*) FROM tokens WHERE NOT held_out) AS train_tokens,
+            (SELECT count(DISTINCT token) FROM tokens WHERE NOT held_out) AS types
+        FROM tokens)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(*) FILTER (uses > 0) AS n_known,
+        train_tokens, fsum(log10((uses + 1) / (train_tokens + types + 1))) AS base_score
+    FROM counted GROUP BY ALL
+"""
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as bit-packed token files, and describe each document as read back."""
     path = new_run_folder(spark, "token-files")
@@ -129,3 +189,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(documents, path, tokenizer_file(BYTE_TOKENIZER), FILE_END_ID)
     digest = F.crc32("ids").alias("ids_crc32")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", digest)
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document in three different ways, and check that each decodes to its text."""
+    return sample_segmentations(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))

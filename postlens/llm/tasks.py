@@ -94,6 +94,15 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: map(build, work(batches)), schema)
 
 
+def map_rows(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Hand rows that each hold a whole block of data to ``work``, one at a time."""
+
+    def each(batches: Batches) -> Iterator[Columns]:
+        return (work(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+    return map_partitions(rows, each, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """The corpus reports agree with their SQL statements."""
 
 import os
+import zlib
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from postlens.llm import reports
@@ -14,6 +16,8 @@ from tests.comparison import assert_same_rows
 @pytest.mark.parametrize(
     ("report", "statement"),
     [
+        (reports.near_copies, reports.NEAR_COPIES_SQL),
+        (reports.language_model_scores, reports.WORD_FREQUENCY_SCORES_SQL),
         (reports.url_verdicts, reports.URL_VERDICTS_SQL),
         (reports.exact_copies, reports.EXACT_COPIES_SQL),
         (reports.nearest_vectors, reports.NEAREST_VECTORS_SQL),
@@ -25,6 +29,9 @@ def test_report_matches_its_sql(spark, medium_tables, report, statement):
         for name in SCHEMAS:
             path = os.path.join(medium_tables, f"{name}.parquet")
             connection.read_parquet(path).create_view(name)
+        ids = [doc_id for (doc_id,) in connection.sql("SELECT doc_id FROM documents").fetchall()]
+        held_out = [doc_id for doc_id in ids if zlib.crc32(str(doc_id).encode()) % 7 == 2]
+        connection.register("held_out_documents", pa.table({"doc_id": held_out}))
         expected = connection.sql(statement).to_arrow_table()
     with overridden(spark, {"spark.sql.codegen.wholeStage": "true"}):
         assert_same_rows(report(spark, medium_tables).select(expected.column_names), expected)
