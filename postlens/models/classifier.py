@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
+from statistics import NormalDist
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import adjacent_phrases, each_distinct, prose_terms
+from postlens.functions.text import adjacent_phrases, prose_terms
 from postlens.models.holdout import is_reserved, report_success_rate
 from postlens.primitives.reuse import materialise
 
 _MAX_CLASSES = 100
-_MIN_FEATURES = 50
-_MAX_FEATURES = 20_000
-# With three classes, chance alone gives a feature this chi-square less than once in a hundred.
-_INFORMATIVE_CHI_SQUARE = 10.0
 
 
 def _with_grams(posts: DataFrame) -> DataFrame:
@@ -27,47 +25,57 @@ def _with_grams(posts: DataFrame) -> DataFrame:
     return words.withColumn("grams", F.concat("grams", adjacent_phrases("grams")))
 
 
-def _informative_grams(examples: DataFrame, class_sizes: list[int]) -> list[str]:
-    """The words and pairs whose posts divide over the classes least like all posts do."""
+def _critical_chi_square(classes: int, significance: float) -> float:
+    """The statistic that chance exceeds this rarely, by Wilson and Hilferty's approximation."""
+    freedom = max(classes - 1, 1)
+    spread = 2 / (9 * freedom)
+    return freedom * (1 - spread - NormalDist().inv_cdf(significance) * math.sqrt(spread)) ** 3
+
+
+def _informative_slots(hashed: DataFrame, class_sizes: list[int], significance: float) -> list[int]:
+    """All hash slots whose posts divide over the classes significantly unlike all posts do."""
     shares = [size / sum(class_sizes) for size in class_sizes]
     departure = " + ".join(
         f"pow(count_if(label = {label}) - {share}d * count(*), 2) / ({share}d * count(*))"
         for label, share in enumerate(shares)
     )
-    ranked = (
-        examples.select("label", each_distinct("grams").alias("gram"))
-        .groupBy("gram")
+    slots = (
+        hashed.select("label", F.explode(F.unwrap_udt("slots")["indices"]).alias("slot"))
+        .groupBy("slot")
         .agg(F.expr(f"{departure} AS chi_square"))
-        .orderBy(F.desc("chi_square"), "gram")
-        .take(_MAX_FEATURES)
+        .where(F.col("chi_square") >= _critical_chi_square(len(shares), significance))
     )
-    informative = sum(row.chi_square >= _INFORMATIVE_CHI_SQUARE for row in ranked)
-    return [row.gram for row in ranked[: max(informative, _MIN_FEATURES)]]
+    return sorted(slots.select("slot").toArrow()["slot"].to_pylist())
 
 
 class SentimentClassifier:
-    """Bernoulli naive Bayes over the most informative grams, which keeps the model bounded."""
+    """Bernoulli naive Bayes over hashed grams, which bounds the model without a vocabulary."""
 
     def __init__(self, stages: PipelineModel) -> None:
         self._stages = stages
 
     @classmethod
-    def fit(cls, rated: DataFrame) -> SentimentClassifier:
-        """Learn from posts with a ``body`` and a ``sentiment``."""
+    def fit(
+        cls, rated: DataFrame, slots: int = 2**20, significance: float = 0.01
+    ) -> SentimentClassifier:
+        """Learn from posts with a ``body`` and a ``sentiment``.
+
+        Every word and pair is hashed to one of ``slots``. A slot is used if a chi-square test ties
+        it to the sentiment at the given ``significance``, however many slots that holds for.
+        """
         classes = rated.groupBy("sentiment").count().orderBy("sentiment").take(_MAX_CLASSES + 1)
         if not 0 < len(classes) <= _MAX_CLASSES:
             raise ValueError(f"training needs rated posts of 1 to {_MAX_CLASSES} sentiments")
         names = [name for name, _ in classes]
         label = (F.array_position(F.lit(names), F.col("sentiment")) - 1).alias("label")
-        examples = _with_grams(rated).select("grams", label)
-        grams = _informative_grams(examples, [size for _, size in classes])
-        # The vectoriser insists on a vocabulary; the empty string is one that nothing matches.
-        vectoriser = CountVectorizerModel.from_vocabulary(
-            grams or [""], "grams", "features", binary=True
-        )
-        bayes = NaiveBayes(modelType="bernoulli").fit(vectoriser.transform(examples))
+        hashing = HashingTF(numFeatures=slots, binary=True, inputCol="grams", outputCol="slots")
+        hashed = hashing.transform(_with_grams(rated).select("grams", label))
+        used = _informative_slots(hashed, [size for _, size in classes], significance)
+        # The slicer insists on one slot at least.
+        slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=used or [0])
+        bayes = NaiveBayes(modelType="bernoulli").fit(slicer.transform(hashed))
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-        return cls(PipelineModel([vectoriser, bayes, naming]))
+        return cls(PipelineModel([hashing, slicer, bayes, naming]))
 
     @classmethod
     def load(cls, path: str) -> SentimentClassifier:

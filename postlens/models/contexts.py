@@ -25,13 +25,18 @@ _MIN_INFORMATION = 1.0
 _MIN_LIKELIHOOD_RATIO = 10.83
 
 
-def associations(tokenised: DataFrame, reach: int = CONTEXT_WORDS) -> DataFrame:
+def associations(
+    tokenised: DataFrame, reach: int = CONTEXT_WORDS, needed: DataFrame | None = None
+) -> DataFrame:
     """Each ``word`` with each ``context`` it is associated with, materialised.
 
     Contexts are the ``reach`` distinct words on either side. ``meetings`` counts the pair,
     ``share`` is its part of all the word's meetings, and ``strength`` grows with both its mutual
     information and its count. Copies of a text count once, or one viral post would make all its
     words look related.
+
+    A ``word`` of ``needed`` that has no firm association falls back on weaker evidence: every word
+    that it meets more often than chance at all.
     """
     texts = tokenised.selectExpr("array_distinct(words) AS words").distinct()
     near = texts.selectExpr("words", "posexplode_outer(words) AS (place, word)").selectExpr(
@@ -44,25 +49,32 @@ def associations(tokenised: DataFrame, reach: int = CONTEXT_WORDS) -> DataFrame:
 
     margins = measure(pairs.groupBy("word").agg(F.expr("double(sum(meetings)) AS of_word")))
     total = margins.rows.selectExpr("sum(of_word)").scalar()
-    pairs = skew_safe_join(pairs.where(f"meetings >= {_MIN_MEETINGS}"), margins, ["word"])
-    pairs = skew_safe_join(pairs, margins.named("context", "of_context"), ["context"])
-    return materialise(
-        pairs.withColumn("expected", F.expr("of_word * of_context") / total)
-        .selectExpr("*", "ln(meetings / expected) AS information")
+
+    def weighed(chosen: DataFrame) -> DataFrame:
+        chosen = skew_safe_join(chosen, margins, ["word"])
+        chosen = skew_safe_join(chosen, margins.named("context", "of_context"), ["context"])
+        expected = chosen.withColumn("expected", F.expr("of_word * of_context") / total)
+        return expected.selectExpr("*", "ln(meetings / expected) AS information")
+
+    strength = "information * sqrt(meetings) AS strength"
+    forward = ("word", "context", "meetings", "meetings / of_word AS share", strength)
+    firm = materialise(
+        weighed(pairs.where(f"meetings >= {_MIN_MEETINGS}"))
         .where(f"information >= {_MIN_INFORMATION}")
         .where(f"2 * (meetings * information - meetings + expected) >= {_MIN_LIKELIHOOD_RATIO}")
-        .selectExpr(
-            "word",
-            "context",
-            "meetings",
-            "meetings / of_word AS share",
-            "information * sqrt(meetings) AS strength",
-        )
+        .selectExpr(*forward)
     )
+    if needed is None:
+        return firm
+    lacking = needed.select("word").subtract(firm.select("word").distinct())
+    weak = weighed(skew_safe_join(pairs, lacking, ["word"], "semi")).where("information > 0")
+    backward = ("context", "word", "meetings", "meetings / of_context", strength)
+    both = weak.selectExpr(*forward).union(weak.selectExpr(*backward))
+    return firm.union(materialise(both.distinct()))
 
 
 def word_vectors(associated: DataFrame) -> DataFrame:
-    """Unit vectors as rows ``(word, context, weight)``.
+    """Unit vectors as rows ``(word, context, weight)``, with the ``meetings`` behind each.
 
     A word is its own strongest context, so words that occur together are similar as well.
     """
@@ -73,31 +85,36 @@ def word_vectors(associated: DataFrame) -> DataFrame:
         )
     )
     others = skew_safe_join(associated, norms, ["word"])
-    return others.selectExpr("word", "context", "strength / norm AS weight").union(
-        norms.rows.selectExpr("word", "word", "own / norm")
+    return others.selectExpr("word", "context", "strength / norm AS weight", "meetings").union(
+        norms.rows.selectExpr("word", "word", "own / norm", "0")
     )
 
 
 def related_terms(vectors: DataFrame, topics: DataFrame, k: int = 10) -> DataFrame:
     """For each topic, the ``k`` words not yet followed whose contexts are most like its terms'.
 
-    ``similarity`` is the mean cosine with the topic's terms. Only words that share a context with
-    a topic are ever compared with it, and a topic whose terms have no known context gets no row.
+    ``similarity`` is the mean cosine with the topic's terms, and ``support`` counts the meetings
+    of those terms in the shared contexts, so that proposals on thin evidence can be told. Only
+    words that share a context with a topic are ever compared with it.
     """
     followed = topics.where("terms IS NOT NULL").select("topic", "terms").distinct()
     seeds = measure(followed.selectExpr("topic", "size(terms) AS size", "explode(terms) AS word"))
     profiles = (
         skew_safe_join(vectors, seeds, ["word"])
         .groupBy("topic", "context")
-        .agg(F.expr("sum(weight / size) AS wanted"))
+        .agg(F.expr("sum(weight / size) AS wanted"), F.expr("sum(meetings) AS seen"))
     )
     similar = (
         skew_safe_join(vectors, profiles, ["context"])
         .where("NOT array_contains(split(topic, ' '), word)")
         .groupBy("topic", "word")
-        .agg(F.expr("sum(weight * wanted) AS similarity"), F.expr("count(*) AS shared_contexts"))
+        .agg(
+            F.expr("sum(weight * wanted) AS similarity"),
+            F.expr("count(*) AS shared_contexts"),
+            F.expr("sum(seen) AS support"),
+        )
     )
     alone = Measured(seeds.rows.where("size = 1").select("word"), seeds.small)
     new = skew_safe_join(similar, alone, ["word"], "anti")
     best = top_k(new, ["topic"], [best_first("similarity"), "word"], k)
-    return best.select("topic", "rank", "word", "similarity", "shared_contexts")
+    return best.select("topic", "rank", "word", "similarity", "shared_contexts", "support")

@@ -21,9 +21,6 @@ SUGGESTIONS = 3
 
 # Imagined untagged posts added to every word's count, so that rare words speak softly.
 _SMOOTHING_POSTS = 10
-# A word is evidence for a hashtag if it leads to it at least this often. A word's shares sum to
-# under 1, so it can be evidence for at most 20 hashtags.
-_MIN_SHARE = 0.05
 
 
 def words_and_hashtags() -> list[Column]:
@@ -46,8 +43,15 @@ class HashtagSuggester:
     favourites: dict[str, float]
 
     @classmethod
-    def fit(cls, tagged: DataFrame, k: int = SUGGESTIONS) -> HashtagSuggester:
-        """Learn from posts with ``words`` and at least one of ``hashtags``."""
+    def fit(
+        cls, tagged: DataFrame, k: int = SUGGESTIONS, min_share: float = 0.05
+    ) -> HashtagSuggester:
+        """Learn from posts with ``words`` and at least one of ``hashtags``.
+
+        A word is evidence for a hashtag if it leads to it in at least ``min_share`` of its posts.
+        Its shares sum to under 1, so it fans out to at most ``1 / min_share`` hashtags when posts
+        are scored. With 0, all evidence is kept.
+        """
         together = (
             facts(tagged, F.expr("1 / size(hashtags) AS credit"))
             .groupBy("word", "hashtag")
@@ -57,7 +61,7 @@ class HashtagSuggester:
         evidence = (
             skew_safe_join(together, holders, ["word"])
             .selectExpr("*", f"round(credit / (holders + {_SMOOTHING_POSTS}), 9) AS share")
-            .where(f"share >= {_MIN_SHARE}d")
+            .where(F.col("share") >= min_share)
             .selectExpr("word", "hashtag", "share * share AS weight")
         )
         uses = tagged.selectExpr("explode(hashtags) AS hashtag").groupBy("hashtag").count()

@@ -1,8 +1,8 @@
 """The themes of a feed, found without labels.
 
-Posts are too short to cluster directly: two posts on one subject rarely share a word. So the
-best attested words are clustered by their contexts, every other word joins the cluster it meets
-most, and each post joins the theme its words vote for.
+Posts are too short to cluster directly: two posts on one subject rarely share a word. So all
+words that have an association are clustered by their contexts, each word then joins the cluster
+it meets most, and each post joins the theme its words vote for.
 """
 
 from __future__ import annotations
@@ -23,30 +23,23 @@ THEMES = 40
 # The theme of posts that hold no word of any theme.
 CHATTER = 0
 
-_ANCHORS_PER_THEME = 25
-_MIN_ANCHOR_CONTEXTS = 3
 _DIMENSIONS = 256
 _NAME_LENGTH = 5
 
 
 def word_themes(associated: DataFrame, themes: int = THEMES, seed: int = 1) -> DataFrame:
     """Each word's ``theme``, from 1, and its ``loyalty``: the share of its meetings spent there."""
-    anchors = (
-        associated.groupBy("word")
-        .agg(F.expr("count(*) AS contexts"), F.expr("double(sum(meetings)) AS support"))
-        .where(f"contexts >= {_MIN_ANCHOR_CONTEXTS}")
-        .orderBy(F.desc("support"), "word")
-        .limit(themes * _ANCHORS_PER_THEME)
-    )
-    points = materialise(_hashed(skew_safe_join(word_vectors(associated), anchors, ["word"])))
+    # The root lets well attested words lead without letting a large theme take every centre.
+    support = associated.groupBy("word").agg(F.expr("sqrt(sum(meetings)) AS support"))
+    points = materialise(_hashed(skew_safe_join(word_vectors(associated), support, ["word"])))
     if points.isEmpty():
         return points.selectExpr("word", "1 AS theme", "1d AS loyalty")
     # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
     k_means = KMeans(k=themes, seed=seed, maxIter=10, weightCol="support", solver="row")
     clustering = k_means.fit(points)
-    anchored = clustering.transform(points).selectExpr("word AS context", "prediction + 1 AS theme")
+    placed = clustering.transform(points).selectExpr("word AS context", "prediction + 1 AS theme")
     loyalties = (
-        skew_safe_join(associated, anchored, ["context"])
+        skew_safe_join(associated, placed, ["context"])
         .groupBy("word", "theme")
         .agg(F.expr("sum(share) AS loyalty"))
     )

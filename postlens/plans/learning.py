@@ -9,6 +9,7 @@ from postlens.models import classifier, contexts, lexicon, suggestions, themes
 from postlens.operators import posts, tokens
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
+from postlens.primitives.word_table import WordTable
 from postlens.sources.files import store
 
 
@@ -63,5 +64,11 @@ def related_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     corpus = Corpus(spark, folder)
     bodies = corpus.posts().select("body").distinct()
     termed = bodies.withColumn("tokens", text.subject_terms("body"))
-    associated = contexts.associations(tokens.with_words(termed, corpus.stop_words()))
-    return contexts.related_terms(contexts.word_vectors(associated), corpus.topics())
+    topics = corpus.topics()
+    terms = topics.selectExpr("explode(terms) AS word")
+    # A followed term counts as a word even if it is short or a stop word.
+    worded = tokens.with_words(termed, corpus.stop_words())
+    marked = WordTable.of_words(terms).keep(worded, "tokens", "terms")
+    tokenised = marked.selectExpr("array_intersect(tokens, concat(words, terms)) AS words")
+    associated = contexts.associations(tokenised, needed=terms)
+    return contexts.related_terms(contexts.word_vectors(associated), topics)

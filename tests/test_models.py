@@ -135,9 +135,39 @@ def test_related_terms_come_from_the_same_subject_and_are_new(spark):
 
 def test_related_terms_are_ranked_by_similarity(spark, odd_tables):
     by_topic = defaultdict(list)
-    for topic, rank, _, similarity, _ in tuples(learning.related_topic_terms(spark, odd_tables)):
-        assert 0 < similarity <= 1 + 1e-9
+    proposals = learning.related_topic_terms(spark, odd_tables)
+    for topic, rank, _, similarity, _, support in tuples(proposals):
+        assert 0 < similarity <= 1 + 1e-9 and support > 0
         by_topic[topic].append((-round(similarity, 6), rank))
     assert by_topic
     for found in by_topic.values():
         assert [rank for _, rank in sorted(found)] == list(range(1, len(found) + 1))
+
+
+def test_a_rare_theme_is_found_among_thousands_of_commoner_words(spark):
+    def family(name, words, meetings):
+        pairs = [(f"{name}{n}", f"{name}-hub{hub}") for n in range(words) for hub in range(3)]
+        return [(*ends, meetings, 0.3, 1.0) for pair in pairs for ends in (pair, pair[::-1])]
+
+    rows = family("sea", 700, 9) + family("farm", 700, 9) + family("space", 100, 3)
+    schema = "word string, context string, meetings bigint, share double, strength double"
+    found = dict(tuples(themes.word_themes(frame(spark, rows, schema), 20), "word", "theme"))
+    assert found.keys() == {word for word, *_ in rows}
+    rare = {theme for word, theme in found.items() if word.startswith("space")}
+    assert all(word.startswith("space") for word, theme in found.items() if theme in rare)
+
+
+def test_a_topic_seen_once_gets_proposals_that_show_their_thin_support(spark):
+    posts = subject_posts(spark).select("words").union(spark.sql("SELECT array('rare', 'sea0')"))
+    topics = parse_topics(frame(spark, [(1, "rare")], "topic_lists"))
+    associated = contexts.associations(posts, needed=topics.selectExpr("topic AS word"))
+    proposals = contexts.related_terms(contexts.word_vectors(associated), topics)
+    assert set(tuples(proposals, "word", "support")) == {(f"sea{n}", 1) for n in range(8)}
+
+
+def test_the_classifier_uses_every_informative_word(spark):
+    rated = spark.range(21_000 * 8).selectExpr(
+        "concat('word', id DIV 8) AS body", "IF(id DIV 8 % 2 = 0, 'even', 'odd') AS sentiment"
+    )
+    predicted = classifier.SentimentClassifier.fit(rated).predict(rated.distinct().sample(0.1, 1))
+    assert predicted.selectExpr("avg(int(confidence > 0.8))").first()[0] > 0.975
