@@ -21,7 +21,9 @@ SENTIMENT_UNTAGGED = "NONE"
 _ALPHANUMERIC = string.ascii_lowercase + string.digits
 
 # What each reading deletes, in this order: retweet prefix, mentions, (hashtags,) links, symbols.
-# (?U) makes any Unicode white space end a run.
+# (?U) makes any Unicode white space end a run. The trend passes give the same text as one pattern
+# of all alternatives, since mentions and links both run to white space and symbols go last. They
+# are kept apart because the JVM runs three simple patterns over twice as fast.
 _HASHTAG = r"(?U)#\S*"
 _TREND_NOISE = (r"^rt |^@\S*| @\S*", r"http\S*", f"[^{_ALPHANUMERIC} #]")
 _SENTIMENT_NOISE = (r"^rt ", r"(?U)@\S*", _HASHTAG, r"(?U)http\S*", f"[^{_ALPHANUMERIC} ]")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.scores import PairScore, best_first, chi_square
-from postlens.functions.text import adjacent_phrases, with_successors
+from postlens.functions.text import with_successors
 from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.ranking import top_k
 from postlens.primitives.reuse import materialise
@@ -58,20 +58,37 @@ def best_pairs(
     return best.selectExpr("_group.*", "* EXCEPT (_group)")
 
 
+def _scored_phrases(score: PairScore) -> Column:
+    """The distinct pairs of a post's own ``words`` that have a score, written ``"w1 w2"``."""
+
+    def uses(values: Column | str, value: Column) -> Column:
+        return (F.size(values) - F.size(F.array_remove(values, value))).cast("double")
+
+    def phrase(step: Column) -> Column:
+        first, second = step["w1"], step["w2"]
+        counts = uses("_steps", step), uses("words", first), uses("words", second)
+        has_score = score(*counts, F.size("words").cast("double")).isNotNull()
+        return F.when(second.isNotNull() & has_score, F.concat(first, F.lit(" "), second))
+
+    return F.array_compact(F.transform(F.array_distinct("_steps"), phrase))
+
+
 def feature_bags(
     tokenised: DataFrame, score: PairScore = chi_square, k: int = BEST_PAIRS
 ) -> DataFrame:
     """Per ``post_id``, the sorted ``features``: its distinct words and its own ``k`` best pairs.
 
-    A post that only repeats one word has no pairs. One with at most ``k`` pairs keeps them all,
-    so only the rare longer posts are scored and shuffled.
+    Pairs without a score are left out. A post with at most ``k`` pairs needs no ranking and is
+    scored within its row, so only the rare longer posts are shuffled.
     """
     posts = materialise(tokenised.select("post_id", "words"))
-    varied = F.expr("size(array_distinct(words)) > 1")
-    needs_ranking = F.expr(f"size(words) > {k + 1}") & varied
-
-    phrases = F.when(varied, adjacent_phrases("words")).otherwise(F.array())
-    short = posts.where(~needs_ranking).where("size(words) > 0").withColumn("phrases", phrases)
+    needs_ranking = F.expr(f"size(words) > {k + 1}")
+    short = (
+        posts.where(~needs_ranking)
+        .where("size(words) > 0")
+        .withColumn("_steps", with_successors("words"))
+        .select("post_id", "words", _scored_phrases(score).alias("phrases"))
+    )
 
     def count_within_post(count: str, *columns: str) -> Column:
         return F.expr(f"sum({count})").over(Window.partitionBy("post_id", *columns))

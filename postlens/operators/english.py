@@ -1,4 +1,4 @@
-"""A full English stemmer and singulariser, as column expressions over the vocabulary.
+"""A full English stemmer and singulariser, as column expressions over arrays of words.
 
 The stemmer follows Martin Porter's published description of the Porter2 algorithm.
 """
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.operators.stemming import MIN_STEM_LENGTH, VocabularyStemmer
+from postlens.operators.stemming import ArrayStemmer
 from postlens.primitives.reuse import with_costly_column
 
 # Letter classes. A y that acts as a consonant is written Y while a word is being stemmed.
@@ -27,33 +27,48 @@ _FIXED_STEMS = {
     "singly": "singl", "sky": "sky", "news": "news", "howe": "howe", "atlas": "atlas",
     "cosmos": "cosmos", "bias": "bias", "andes": "andes",
 }
-_FINAL_FORMS = "inning|outing|canning|herring|earring|proceed|exceed|succeed"
+_FINAL_FORMS = ("inning", "outing", "canning", "herring", "earring", "proceed", "exceed", "succeed")
 
 
 @dataclass(frozen=True)
 class _Step:
     """Replaces the longest of ``endings`` that a word has, if ``condition`` holds for it.
 
-    The condition is SQL over the ``ending``, the ``base`` before it, and ``r1`` and ``r2``, the
-    numbers of letters before the word's first and second region.
+    The condition is SQL over the ``ending``, the ``base`` before it, and ``w.r1`` and ``w.r2``,
+    the numbers of letters before the word's first and second region. ``outcome`` may mend the
+    ``form`` that the replacement leaves.
     """
 
     endings: dict[str, str]
     condition: str
+    outcome: str = "form"
 
 
 def _dropped(endings: str) -> dict[str, str]:
     return dict.fromkeys(endings.split(), "")
 
 
+# After a participle ending is gone: hop(p)ing -> hop, hoping -> hope, conflated -> conflate.
+_MEND_PARTICIPLE = f"""
+    CASE
+        WHEN form != base THEN form
+        WHEN form RLIKE '(at|bl|iz)$' THEN concat(form, 'e')
+        WHEN form RLIKE '(bb|dd|ff|gg|mm|nn|pp|rr|tt)$' THEN left(form, length(form) - 1)
+        WHEN length(form) <= w.r1 AND form RLIKE '{_ENDS_SHORT}' THEN concat(form, 'e')
+        ELSE form
+    END
+"""
+
 # The suffixes of Porter2's steps, each with its replacement.
 _PLURALS = _Step(
     {"sses": "ss", "ied": "i", "ies": "i", "us": "us", "ss": "ss", "s": ""},
     f"ending != 's' OR base RLIKE '{_VOWEL}.'",
+    "IF(ending LIKE 'ie_' AND length(base) < 2, concat(form, 'e'), form)",
 )
 _PARTICIPLES = _Step(
     {"eed": "ee", "eedly": "ee", **_dropped("ed edly ing ingly")},
-    f"IF(ending LIKE 'eed%', length(base) >= r1, base RLIKE '{_VOWEL}')",
+    f"IF(ending LIKE 'eed%', length(base) >= w.r1, base RLIKE '{_VOWEL}')",
+    _MEND_PARTICIPLE,
 )
 _LATER_STEPS = (
     _Step({"y": "i", "Y": "i"}, f"base RLIKE '.{_CONSONANT}$'"),
@@ -65,7 +80,7 @@ _LATER_STEPS = (
             "ousness": "ous", "iveness": "ive", "iviti": "ive", "biliti": "ble", "bli": "ble",
             "ogi": "og", "fulli": "ful", "lessli": "less", "li": "",
         },
-        """length(base) >= r1
+        """length(base) >= w.r1
         AND (ending != 'ogi' OR base LIKE '%l')
         AND (ending != 'li' OR base RLIKE '[cdeghkmnrt]$')""",
     ),
@@ -74,33 +89,22 @@ _LATER_STEPS = (
             "tional": "tion", "ational": "ate", "alize": "al", "icate": "ic", "iciti": "ic",
             "ical": "ic", **_dropped("ful ness ative"),
         },
-        "length(base) >= IF(ending = 'ative', r2, r1)",
+        "length(base) >= IF(ending = 'ative', w.r2, w.r1)",
     ),
     _Step(
         _dropped("al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion"),
-        "length(base) >= r2 AND (ending != 'ion' OR base RLIKE '[st]$')",
+        "length(base) >= w.r2 AND (ending != 'ion' OR base RLIKE '[st]$')",
     ),
     _Step(
         _dropped("e l"),
         f"""IF(
             ending = 'l',
-            length(base) >= r2 AND base LIKE '%l',
-            length(base) >= IF(base RLIKE '{_ENDS_SHORT}', r2, r1)
+            length(base) >= w.r2 AND base LIKE '%l',
+            length(base) >= IF(base RLIKE '{_ENDS_SHORT}', w.r2, w.r1)
         )""",
     ),
 )
 
-# After a participle ending is gone: hop(p)ing -> hop, hoping -> hope, conflated -> conflate.
-_MEND_PARTICIPLE = f"""
-    CASE
-        WHEN ending = '' OR form != base THEN form
-        WHEN form RLIKE '(at|bl|iz)$' THEN concat(form, 'e')
-        WHEN form RLIKE '(bb|dd|ff|gg|mm|nn|pp|rr|tt)$' THEN left(form, length(form) - 1)
-        WHEN length(form) <= r1 AND form RLIKE '{_ENDS_SHORT}' THEN concat(form, 'e')
-        ELSE form
-    END
-"""
-
 # English plurals: whole words that follow no rule, and endings with their singular.
 _IRREGULAR_PLURALS = {
     "alumni": "alumnus", "bacteria": "bacterium", "cacti": "cactus", "criteria": "criterion",
@@ -132,50 +136,73 @@ def _mapped(key: str, values: dict[str, str]) -> str:
     return f"try_element_at(map({pairs}), {key})"
 
 
-def _set(rows: DataFrame, name: str, sql: str) -> DataFrame:
-    return rows.withColumn(name, F.expr(sql))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that works out ``value`` once and calls it ``name`` within ``body``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
 
+def _after(step: _Step, word: str) -> str:
+    """SQL for a word after one step."""
+    sizes = sorted({len(ending) for ending in step.endings}, reverse=True)
+    longest = " ".join(
+        f"WHEN right({word}, {size}) IN ({', '.join(map(repr, step.endings))}) "
+        f"THEN right({word}, {size})"
+        for size in sizes
+    )
+    replaced = _let("form", f"concat(base, {_mapped('ending', step.endings)})", step.outcome)
+    base = f"left({word}, length({word}) - length(ending))"
+    decided = _let("base", base, f"IF({step.condition}, {replaced}, {word})")
+    return _let("ending", f"CASE {longest} END", f"IF(ending IS NULL, {word}, {decided})")
 
-def _apply(rows: DataFrame, step: _Step) -> DataFrame:
-    """Apply a step to column ``form``, leaving its ``ending`` and ``base`` beside it."""
-    ending = F.regexp_extract("form", f"({'|'.join(step.endings)})$", 1)
-    rows = with_costly_column(rows, "ending", ending)
-    rows = _set(rows, "base", "left(form, length(form) - length(ending))")
-    replaced = f"concat(base, {_mapped('ending', step.endings)})"
-    return _set(rows, "form", f"IF(ending != '' AND ({step.condition}), {replaced}, form)")
+
+def _rewrite(rows: DataFrame, words: str, element: str) -> DataFrame:
+    """Replace each element ``w`` of an array column."""
+    return rows.withColumn(words, F.expr(f"transform({words}, w -> {element})"))
 
 
 def _letters_before(region: str) -> str:
     return f"length(ifnull(regexp_substr(form, '^{region}'), form))"
 
 
+class EnglishStemmer(ArrayStemmer):
+    """Reduces lower-case English tokens to roots without any rule table."""
+
+    def stem(self, rows: DataFrame, words: str) -> DataFrame:
+        # On the way, a word is its form so far, its regions, and its stem if that is fixed.
+        def state(form: str, fixed: str = "w.fixed") -> str:
+            return f"struct({form} AS form, w.r1 AS r1, w.r2 AS r2, {fixed} AS fixed)"
+
+        bare = """regexp_replace(w, "^'|'s'?$|'$", '')"""
+        start = f"""struct(
+            form AS form,
+            {_letters_before(_FIRST_REGION)} AS r1,
+            {_letters_before(_FIRST_REGION + _SYLLABLE)} AS r2,
+            IF(length(w) < 3, w, {_mapped("w", _FIXED_STEMS)}) AS fixed
+        )"""
+        final = f"ifnull(w.fixed, IF(w.form IN {_FINAL_FORMS}, w.form, NULL))"
+        for element in (
+            _let("form", f"regexp_replace({bare}, '(^|{_VOWEL})y', '$1Y')", start),
+            state(_after(_PLURALS, "w.form")),
+            state(_after(_PARTICIPLES, "w.form"), final),
+            *(state(_after(step, "w.form")) for step in _LATER_STEPS),
+            "ifnull(w.fixed, replace(w.form, 'Y', 'y'))",
+        ):
+            rows = _rewrite(rows, words, element)
+        return with_costly_column(rows, words, F.col(words))
+
+    def singularise(self, rows: DataFrame, words: str) -> DataFrame:
+        unchanged = f"regexp_substr(w, '^({_ALREADY_SINGULAR})$')"
+        irregular, regular = _mapped("w", _IRREGULAR_PLURALS), _after(_PLURAL_ENDINGS, "w")
+        return _rewrite(rows, words, f"coalesce({irregular}, {unchanged}, {regular})")
+
+
 def with_stem(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the Porter2 stem of a lower-case word."""
-    bare = F.regexp_replace(column, "^'|'s'?$|'$", "")
-    work = rows.withColumn("form", F.regexp_replace(bare, f"(^|{_VOWEL})y", "$1Y"))
-    work = _set(work, "r1", _letters_before(_FIRST_REGION))
-    work = _set(work, "r2", _letters_before(_FIRST_REGION + _SYLLABLE))
-    work = _apply(work, _PLURALS)
-    work = _set(work, "form", "IF(ending LIKE 'ie_' AND length(base) < 2, concat(form, 'e'), form)")
-    work = _set(work, "final", f"regexp_substr(form, '^({_FINAL_FORMS})$')")
-    work = _set(_apply(work, _PARTICIPLES), "form", _MEND_PARTICIPLE)
-    for step in _LATER_STEPS:
-        work = _apply(work, step)
-    stem = f"coalesce({_mapped(column, _FIXED_STEMS)}, final, replace(form, 'Y', 'y'))"
-    return work.selectExpr(*rows.columns, f"IF(length({column}) < 3, {column}, {stem}) AS {name}")
+    stemmed = EnglishStemmer().stem(rows.withColumn(name, F.array(column)), name)
+    return stemmed.withColumn(name, F.get(name, 0))
 
 
 def with_singular(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the singular of a lower-case noun."""
-    work = _apply(_set(rows, "form", column), _PLURAL_ENDINGS)
-    unchanged = f"regexp_substr({column}, '^({_ALREADY_SINGULAR})$')"
-    singular = f"coalesce({_mapped(column, _IRREGULAR_PLURALS)}, {unchanged}, form) AS {name}"
-    return work.selectExpr(*rows.columns, singular)
-
-
-class EnglishStemmer(VocabularyStemmer):
-    """Reduces English tokens to roots without any rule table."""
-
-    def roots(self, vocabulary: DataFrame) -> DataFrame:
-        singular = with_singular(with_stem(vocabulary, "token", "stem"), "stem", "word")
-        return _set(singular, "word", f"IF(length(stem) < {MIN_STEM_LENGTH}, NULL, word)")
+    singular = EnglishStemmer().singularise(rows.withColumn(name, F.array(column)), name)
+    return singular.withColumn(name, F.get(name, 0))

@@ -5,23 +5,21 @@ A token is stemmed, dropped if its stem is too short, and then made singular.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from postlens.functions.text import each_distinct
-from postlens.primitives.joins import skew_safe_join
-from postlens.primitives.reuse import materialise
-from postlens.primitives.word_table import WordTable
+from postlens.primitives.word_table import Lookup, WordTable
 from postlens.session import INLINE_WORDS
 
 MIN_STEM_LENGTH = 3
 STEM_STAGES = (1, 2, 3)
 SINGULAR_STAGE = 4
 
-# Beyond this many rules, trying them in turn for every token costs more than a join.
-_MAX_INLINE_RULES = 200
+# Beyond this many rules, trying them in turn costs more than looking up each ending of a token.
+_MAX_RULES_IN_TURN = 200
 
 
 class Stemmer(Protocol):
@@ -45,96 +43,96 @@ class StoredRoots:
         return self._roots.translate(rows, tokens, name)
 
 
-class VocabularyStemmer:
-    """Base of stemmers that work out each distinct token's root once."""
+class ArrayStemmer(ABC):
+    """Base of stemmers that rewrite a post's token array where it lies, in batch or on a stream."""
 
-    def roots(self, vocabulary: DataFrame) -> DataFrame:
-        """Add each distinct ``token``'s ``stem`` and root ``word``, null if the stem is short."""
-        raise NotImplementedError
+    @abstractmethod
+    def stem(self, rows: DataFrame, words: str) -> DataFrame:
+        """Replace each element of the array column ``words`` by its stem."""
+
+    @abstractmethod
+    def singularise(self, rows: DataFrame, words: str) -> DataFrame:
+        """Replace each element of the array column ``words`` by its singular."""
 
     def reduce(self, rows: DataFrame, tokens: str, name: str) -> DataFrame:
-        rows = materialise(rows)
-        vocabulary = rows.select(each_distinct(tokens).alias("token")).distinct()
-        return StoredRoots(materialise(self.roots(vocabulary))).reduce(rows, tokens, name)
+        return self._finish(self.stem(rows.withColumn(name, F.col(tokens)), name), name)
 
+    def roots(self, vocabulary: DataFrame) -> DataFrame:
+        """Add each ``token``'s ``stem`` and root ``word``, which is null if the stem is short."""
+        stemmed = self.stem(vocabulary.withColumn("stem", F.array("token")), "stem")
+        rooted = self._finish(stemmed.withColumn("word", F.col("stem")), "word")
+        return rooted.withColumns({name: F.get(name, 0) for name in ("stem", "word")})
 
-class RuleStemmer(VocabularyStemmer):
-    """Applies a ``suffix_rules`` and an ``irregular_forms`` table.
+    def _finish(self, rows: DataFrame, stems: str) -> DataFrame:
+        kept = F.expr(f"filter({stems}, w -> length(w) >= {MIN_STEM_LENGTH})")
+        return self.singularise(rows.withColumn(stems, kept), stems)
 
-    Each stage replaces the longest suffix that leaves at least ``min_stem_len`` characters. A
-    short rule table becomes an expression, so posts are stemmed where they lie. A long one is
-    joined to the vocabulary.
+
+class RuleStemmer(ArrayStemmer):
+    """Applies a ``suffix_rules`` and an ``irregular_forms`` table, of any size.
+
+    Each stage replaces the longest suffix that leaves at least ``min_stem_len`` characters.
     """
 
     def __init__(self, suffix_rules: DataFrame, irregular_forms: DataFrame) -> None:
-        limit = min(_MAX_INLINE_RULES, INLINE_WORDS.of(suffix_rules.sparkSession))
+        limit = min(_MAX_RULES_IN_TURN, INLINE_WORDS.of(suffix_rules.sparkSession))
         rules = suffix_rules.take(limit + 1)
-        self._inline_rules = rules if len(rules) <= limit else None
-        self._rules = suffix_rules
+        self._rules = _RulesInTurn(rules) if len(rules) <= limit else _RulesByEnding(suffix_rules)
         self._irregular = WordTable(irregular_forms.selectExpr("form AS word", "root AS value"))
 
-    def reduce(self, rows: DataFrame, tokens: str, name: str) -> DataFrame:
-        if self._inline_rules is None:
-            return super().reduce(rows, tokens, name)
-        return self._singularise(rows.withColumn(name, F.expr(self._stems(tokens))), name)
-
-    def roots(self, vocabulary: DataFrame) -> DataFrame:
-        if self._inline_rules is None:
-            return self._roots_by_join(vocabulary)
-        stemmed = vocabulary.selectExpr("*", f"{self._stems('array(token)')}[0] AS stem")
-        singular = self._singularise(stemmed.selectExpr("*", "array(stem) AS word"), "word")
-        return singular.withColumn("word", F.get("word", 0))
-
-    def _stage(self, words: str, stage: int) -> str:
-        """SQL that applies one stage to each element of an array."""
-        rules = [rule for rule in self._inline_rules if rule.stage == stage]
-        if not rules:
-            return words
-        cases = " ".join(map(_rule_case, sorted(rules, key=lambda rule: -len(rule.suffix))))
-        return f"transform({words}, w -> CASE {cases} ELSE w END)"
-
-    def _stems(self, tokens: str) -> str:
+    def stem(self, rows: DataFrame, words: str) -> DataFrame:
         for stage in STEM_STAGES:
-            tokens = self._stage(tokens, stage)
-        return tokens
+            rows = self._rules.apply(rows, words, stage, words)
+        return rows
 
-    def _singularise(self, rows: DataFrame, stems: str) -> DataFrame:
-        kept = F.expr(f"filter({stems}, w -> length(w) >= {MIN_STEM_LENGTH})")
-        regular = F.expr(self._stage(stems, SINGULAR_STAGE))
-        return self._irregular.derive(
-            rows.withColumn(stems, kept),
-            stems,
-            stems,
-            lambda all_, root_of: F.zip_with(all_, regular, lambda s, r: F.coalesce(root_of(s), r)),
-        )
-
-    def _roots_by_join(self, vocabulary: DataFrame) -> DataFrame:
-        longest = self._rules.selectExpr("ifnull(max(length(suffix)), 0)").first()[0]
-        rows = vocabulary.selectExpr("*", "token AS stem")
-        for stage in STEM_STAGES:
-            rows = self._join_stage(rows, "stem", stage, longest)
-        rows = rows.selectExpr("*", "stem AS word", "array(stem) AS _stem")
-        rows = self._irregular.translate(
-            self._join_stage(rows, "word", SINGULAR_STAGE, longest), "_stem", "_root"
-        )
-        word = f"IF(length(stem) < {MIN_STEM_LENGTH}, NULL, coalesce(get(_root, 0), word)) AS word"
-        return rows.select(*vocabulary.columns, "stem", F.expr(word))
-
-    def _join_stage(self, rows: DataFrame, column: str, stage: int, longest: int) -> DataFrame:
-        """Apply one stage to ``column`` by matching each of its endings against the rules."""
-        endings = rows.selectExpr(
-            "*", f"explode(sequence(0, least({longest}, length({column})))) AS _length"
-        ).selectExpr("*", f"right({column}, _length) AS suffix")
-        matched = skew_safe_join(endings, self._rules.where(f"stage = {stage}"), ["suffix"], "left")
-        kept = f"length({column}) - _length"
-        replaced = F.expr(
-            f"""max_by(
-                concat(left({column}, {kept}), replacement),
-                IF({kept} >= min_stem_len, _length, NULL)
-            ) AS _replaced"""
-        )
-        best = matched.groupBy(rows.columns).agg(replaced)
-        return best.withColumn(column, F.coalesce("_replaced", column)).drop("_replaced")
+    def singularise(self, rows: DataFrame, words: str) -> DataFrame:
+        def singulars(stems: Column, irregular: Lookup) -> Column:
+            return F.zip_with(stems, "_regular", lambda s, ruled: F.coalesce(irregular(s), ruled))
+
+        rows = self._rules.apply(rows, words, SINGULAR_STAGE, "_regular")
+        return self._irregular.derive(rows, words, words, singulars).drop("_regular")
+
+
+class _RulesInTurn:
+    """A few rules, as one CASE expression per stage."""
+
+    def __init__(self, rules: list[Row]) -> None:
+        self._rules = sorted(rules, key=lambda rule: -len(rule.suffix))
+
+    def apply(self, rows: DataFrame, words: str, stage: int, name: str) -> DataFrame:
+        cases = " ".join(_rule_case(rule) for rule in self._rules if rule.stage == stage)
+        rewritten = f"transform({words}, w -> CASE {cases} ELSE w END)" if cases else words
+        return rows.withColumn(name, F.expr(rewritten))
+
+
+class _RulesByEnding:
+    """Many rules, in a word table that is asked about each ending of a word, longest first."""
+
+    def __init__(self, rules: DataFrame) -> None:
+        self._longest = rules.selectExpr("ifnull(max(length(suffix)), 1)").first()[0]
+        entry = "struct(length(suffix) AS size, replacement, min_stem_len) AS value"
+        self._table = WordTable(rules.selectExpr("concat(stage, ':', suffix) AS word", entry))
+
+    def apply(self, rows: DataFrame, words: str, stage: int, name: str) -> DataFrame:
+        sizes = F.expr(f"sequence({self._longest}, 1)")
+
+        def endings(word: Column) -> Column:
+            return F.transform(sizes, lambda n: F.concat(F.lit(f"{stage}:"), F.right(word, n)))
+
+        def replaced(word: Column, rule: Column) -> Column:
+            kept = F.length(word) - rule["size"]
+            fits = kept >= rule["min_stem_len"]
+            return F.when(fits, F.concat(F.left(word, kept), rule["replacement"]))
+
+        def rewritten(_: Column, rule_of: Lookup) -> Column:
+            def by_longest_rule(word: Column) -> Column:
+                outcomes = F.transform(endings(word), lambda key: replaced(word, rule_of(key)))
+                return F.coalesce(F.get(F.array_compact(outcomes), 0), word)
+
+            return F.transform(words, by_longest_rule)
+
+        asking = rows.withColumn("_endings", F.flatten(F.transform(words, endings)))
+        return self._table.derive(asking, "_endings", name, rewritten).drop("_endings")
 
 
 def _quoted(value: str) -> str:

@@ -5,14 +5,20 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import each_distinct
 from postlens.primitives.joins import measure, skew_safe_join
-from postlens.primitives.reuse import materialise
+from postlens.primitives.reuse import materialise, with_costly_column
 from postlens.session import BROADCAST_BYTES, INLINE_WORDS
+from postlens.sources.files import write_files
+from postlens.sources.folders import Folder, new_run_folder
 
 Lookup = Callable[[Column], Column]
 
@@ -22,8 +28,9 @@ _WORDS_PER_BUCKET = 2
 class WordTable:
     """Values keyed by word, looked up inside token arrays without taking posts apart.
 
-    A table of up to ``spark.postlens.inlineWords`` entries becomes a constant of the query, so
-    using it needs no shuffle and works on streams. A larger one is joined to the distinct texts.
+    A table of up to ``spark.postlens.inlineWords`` entries becomes a constant of the query. A
+    larger one is joined to the distinct texts; a stream, which cannot regroup after a join, instead
+    fetches the entries that each batch of rows needs from a sorted copy in the shared folder.
     """
 
     def __init__(self, entries: DataFrame) -> None:
@@ -46,17 +53,9 @@ class WordTable:
         """
         if self._lookup:
             return rows.withColumn(name, build(F.col(tokens), self._lookup))
-        keyed = materialise(rows.withColumn("_text", F.unhex(F.sha2(F.to_json(tokens), 256))))
-        texts = keyed.select("_text", tokens).dropDuplicates(["_text"])
-        words = texts.select("_text", each_distinct(tokens).alias("word"))
-        listed = (
-            skew_safe_join(words, self._entries, ["word"])
-            .groupBy("_text")
-            .agg(F.expr("map_from_entries(collect_list(struct(word, value))) AS _listed"))
-        )
+        listing = self._fetched if rows.isStreaming else self._joined
         value = build(F.col(tokens), lambda token: F.try_element_at("_listed", token))
-        joined = skew_safe_join(keyed, listed, ["_text"], "left")
-        return joined.withColumn(name, value).drop("_text", "_listed")
+        return listing(rows, tokens).withColumn(name, value).drop("_listed")
 
     def keep(self, rows: DataFrame, tokens: str, name: str) -> DataFrame:
         """Set ``name`` to the listed tokens, in order and with repeats."""
@@ -76,6 +75,42 @@ class WordTable:
             rows, tokens, name, lambda all_, find: F.array_compact(F.transform(all_, find))
         )
 
+    def _joined(self, rows: DataFrame, tokens: str) -> DataFrame:
+        """Add ``_listed``, a map of each row's own entries, by a join."""
+        keyed = materialise(rows.withColumn("_text", F.unhex(F.sha2(F.to_json(tokens), 256))))
+        texts = keyed.select("_text", tokens).dropDuplicates(["_text"])
+        words = texts.select("_text", each_distinct(tokens).alias("word"))
+        listed = (
+            skew_safe_join(words, self._entries, ["word"])
+            .groupBy("_text")
+            .agg(F.expr("map_from_entries(collect_list(struct(word, value))) AS _listed"))
+        )
+        return skew_safe_join(keyed, listed, ["_text"], "left").drop("_text")
+
+    def _fetched(self, rows: DataFrame, tokens: str) -> DataFrame:
+        """Add ``_listed`` without a shuffle or any state."""
+        uri = self._sorted_copy
+
+        @F.arrow_udf("array<string>")
+        def fetch(lists: pa.Array) -> pa.Array:
+            wanted = pc.field("word").isin(lists.values.unique())
+            found = pq.read_table(uri, filters=wanted, use_threads=False)
+            words, entries = (column.combine_chunks() for column in found.columns)
+            own = entries.take(pc.index_in(lists.values, words))
+            return pa.ListArray.from_arrays(lists.offsets, own)
+
+        schema = self._entries.rows.schema
+        entries = F.array_compact(fetch(F.array_distinct(tokens)))
+        listed = F.map_from_entries(F.transform(entries, lambda entry: F.from_json(entry, schema)))
+        return with_costly_column(rows, "_listed", listed)
+
+    @cached_property
+    def _sorted_copy(self) -> str:
+        entries = self._entries.rows.selectExpr("word", "to_json(struct(word, value)) AS entry")
+        path = new_run_folder(entries.sparkSession, "word-table")
+        write_files(entries.orderBy("word"), path)
+        return Folder(entries.sparkSession, path).uri()
+
 
 def _constant_lookup(entries: DataFrame) -> Lookup | None:
     """Compile a small table into an expression; None if it has too many entries or bytes.

@@ -101,3 +101,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, as_if_huge):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("IF(id < 1500, 0, id) AS key", "id")
+    details = spark.range(3000).selectExpr("id AS key", "-id AS detail")
+    with overridden(spark, FIXED_PARTITIONS):
+        assert largest_share(skew_safe_join(rows, details, ["key"])) < 0.2
