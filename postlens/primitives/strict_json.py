@@ -20,6 +20,8 @@ _ACCEPTED = {
     "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
 }
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 def _is_object(value: str, path: str) -> str:
     return f"try_variant_get({value}, '{path}', 'struct<_: int>') IS NOT NULL"
@@ -44,9 +46,11 @@ def _typed(value: str, path: str, declared: DataType) -> str:
 def parse_objects(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add ``is_object`` and one column per field of ``schema``, parsing each text once.
 
-    ``is_object`` tells whether the text is exactly one well-formed JSON object without repeated
-    keys. A field is null if it is absent or of another type; unknown fields are ignored.
+    ``is_object`` tells whether the text is exactly one well-formed JSON object. A field is null
+    if it is absent or of another type; unknown fields are ignored. Of a repeated key the last value
+    counts, which Spark offers only as a session setting, so that setting is turned on here.
     """
+    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
     # The text goes into an array, followed by its own hash. The hash comes out as the second
     # element only if the text was one complete value with nothing after it.
     seal = F.xxhash64(text)

@@ -15,7 +15,11 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
-_READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST", "timeZone": "UTC"}, "text": {}}
+_READ_OPTIONS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "text": {"wholetext": "true"},
+}
 FORMATS = tuple(_READ_OPTIONS)
 
 

@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame
 TEXT_SCHEMA = "value string"
 
 
-def as_feed_lines(text: DataFrame) -> DataFrame:
-    """Give lines read with Spark's text source the columns of ``feed_lines``.
+def as_feed_lines(files: DataFrame) -> DataFrame:
+    """Split files, read whole with Spark's text source, into rows of ``feed_lines``.
 
-    A line arrives when its file was written, and belongs to the connection of its folder. Its id
-    is a hash of its file and content, so it is the same in every run; equal lines of one file
-    share it.
+    A line arrives when its file was written, so a client should land short files. It belongs to
+    the connection of its folder, and its id is a hash of the file's path plus its position there:
+    the same in every run, and different even for equal lines.
     """
-    return text.selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path, value), 1) AS line_id",
-        "abs(bigint(hash(regexp_replace(_metadata.file_path, '[^/]*$', '')))) AS connection_id",
+    lines = r"split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')"
+    placed = files.where("value != ''").selectExpr(
+        "_metadata.file_path AS path",
         "_metadata.file_modification_time AS received_at",
-        "value AS payload",
+        f"posexplode({lines}) AS (position, payload)",
+    )
+    return placed.selectExpr(
+        "shiftrightunsigned(xxhash64(path), 2) + position AS line_id",
+        "abs(bigint(hash(regexp_replace(path, '[^/]*$', '')))) AS connection_id",
+        "received_at",
+        "payload",
     )
