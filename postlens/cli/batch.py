@@ -10,11 +10,13 @@ from postlens.cli import options
 from postlens.cli.options import Command, Option
 from postlens.models import classifier
 from postlens.operators import messages, posts, tokens, topics, trends
+from postlens.operators.archive import FILE_BYTES, Archive
 from postlens.operators.landing import LandingZone
 from postlens.plans.catalogue import reports
 from postlens.schemas import TABLES
 from postlens.sources.bus import OffsetRange
 from postlens.sources.files import read_files, write_files
+from postlens.streaming.trends import read_current_trends
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -29,6 +31,16 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
     _deliver(reports()[args.name](spark, args.tables), args)
 
 
+def run_current(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest window that the trends command has stored, without starting a stream."""
+    _deliver(read_current_trends(spark, args.trends).orderBy("rank"), args)
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Compact an archive's small JSON files into few files per hour."""
+    Archive(spark, args.archive).compact(args.file_bytes)
+
+
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Read a range of offsets of one bus partition."""
     offsets = OffsetRange(args.bus_topic, args.partition, args.first_offset, args.end_offset)
@@ -88,8 +100,15 @@ _HOURS = (
 )
 _LISTS = Option("--topic-lists", "Parquet table of each collector's topics", required=True)
 _LABELS = Option("--labels", "Parquet table of human ratings", required=True)
+_TRENDS = Option("trends", "output folder of the trends command")
+_COMPACT = (
+    Option("archive", "output folder of the archive command"),
+    Option("--file-bytes", "bytes of JSON per compacted file", type=int, default=FILE_BYTES),
+)
 
 COMMANDS = (
+    Command("current", run_current, (_TRENDS, *_RESULT)),
+    Command("compact", run_compact, _COMPACT),
     Command("report", run_report, (*_REPORT, *_RESULT)),
     Command("replay", run_replay, (*options.BUS_INPUT, options.BUS_TOPIC, *_RANGE, *_RESULT)),
     Command("backfill", run_backfill, (*_FILES, *_HOURS, options.ROOTS, *options.WORD_LISTS)),

@@ -70,9 +70,10 @@ WORD_LISTS = (
 )
 
 
-def pacing(seconds: int) -> tuple[Option, ...]:
+def pacing(seconds: int | None) -> tuple[Option, ...]:
+    purpose = "seconds between batches" + ("" if seconds else ", else one batch per slide")
     return (
-        Option("--interval", "seconds between batches", type=int, default=seconds),
+        Option("--interval", purpose, type=int, default=seconds),
         Option("--once", "work off what has arrived, then end", action="store_true"),
         Option("--files-per-batch", "most input files to take per batch", type=int),
     )
@@ -83,8 +84,10 @@ def limit(default: int) -> Option:
     return Option("--limit", purpose, type=bound, default=default)
 
 
-def every_seconds(args: Namespace) -> int | None:
-    return None if args.once else args.interval
+def every_seconds(args: Namespace, slide: int | None = None) -> int | None:
+    if args.once:
+        return None
+    return slide if args.interval is None else args.interval
 
 
 def _input(args: Namespace, table: str, load: Callable[[str], DataFrame]) -> DataFrame:

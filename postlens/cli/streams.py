@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from postlens.cli import options
 from postlens.cli.options import Command, Option
@@ -18,12 +17,10 @@ from postlens.primitives.windows import Sliding
 from postlens.streaming import collection, debuts, hashtags, ingest, sentiment, trends, upserts
 from postlens.streaming.job import StreamJob
 
-_WORDS_SHOWN = 10
-
 
 def run_trends(spark: SparkSession, args: Namespace) -> None:
-    """Keep each sliding window's top words, by hashtag and retweet status, as JSON."""
-    trends.TrendsJob(
+    """Keep each sliding window's top words as JSON, and all words of the newest as Parquet."""
+    trends.CurrentTrendsJob(
         spark,
         args.output,
         options.stop_words(spark, args),
@@ -32,7 +29,8 @@ def run_trends(spark: SparkSession, args: Namespace) -> None:
         args.top,
         options.topics(spark, args),
         args.limit,
-    ).run(options.stream(spark, args, "posts"), options.every_seconds(args))
+        print if args.show else None,
+    ).run(options.stream(spark, args, "posts"), options.every_seconds(args, args.slide))
 
 
 def run_preview(spark: SparkSession, args: Namespace) -> None:
@@ -56,11 +54,6 @@ def _sentiment_window(args: Namespace) -> Sliding:
     return Sliding(args.window_minutes * MINUTE, args.slide_seconds)
 
 
-def _print_window(start: datetime, messages: int, words: DataFrame) -> None:
-    print(f"--- {start:%Y-%m-%d %H:%M:%S} UTC: {messages} messages ---")
-    words.show(_WORDS_SHOWN)
-
-
 def run_sentiment(spark: SparkSession, args: Namespace) -> None:
     """Keep each sliding window's message count and its words' facts, polarity and retweets."""
     sentiment.SentimentJob(
@@ -70,8 +63,8 @@ def run_sentiment(spark: SparkSession, args: Namespace) -> None:
         options.lexicon(spark, args),
         _sentiment_window(args),
         args.bus_topic,
-        _print_window if args.show else None,
-    ).run(options.bus_stream(spark, args), options.every_seconds(args))
+        sentiment.print_window if args.show else None,
+    ).run(options.bus_stream(spark, args), options.every_seconds(args, args.slide_seconds))
 
 
 def run_feed_to_sentiment(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +78,8 @@ def run_feed_to_sentiment(spark: SparkSession, args: Namespace) -> None:
         args.bus_topic,
     )
     lines = options.stream(spark, args, "feed_lines")
-    sentiment.run_end_to_end(lines, producer, consumer, options.every_seconds(args))
+    pace = options.every_seconds(args, args.slide_seconds)
+    sentiment.run_end_to_end(lines, producer, consumer, pace)
 
 
 def run_archive(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +140,7 @@ _SENTIMENT = (
     Option("--window-minutes", "window length", type=int, default=_WINDOW_MINUTES),
     Option("--slide-seconds", "time between windows", type=int, default=SENTIMENT_WINDOW.slide),
     *options.WORD_LISTS,
-    *options.pacing(1),
+    *options.pacing(None),
 )
 _TRENDS = (
     Option("--window", "window length in seconds", type=int, default=TREND_WINDOW.length),
@@ -155,6 +149,7 @@ _TRENDS = (
     options.limit(collection.COLLECT_LIMIT),
     options.ROOTS,
     *options.WORD_LISTS,
+    *options.pacing(None),
 )
 _ARCHIVE = (
     options.limit(collection.ARCHIVE_LIMIT),
@@ -170,7 +165,7 @@ _JOB = Option("job", "what to keep current", choices=list(_FOLLOWERS))
 _BUS = (*options.BUS_INPUT, options.OUTPUT)
 
 COMMANDS = (
-    Command("trends", run_trends, (*_FILES, options.TOPICS, *_TRENDS, *_PACING)),
+    Command("trends", run_trends, (*_FILES, options.TOPICS, _SHOW, *_TRENDS)),
     Command("preview", run_preview, (*_FILES, options.TOPICS, *_PACING)),
     Command("ingest", run_ingest, (*_PRODUCER, _LOG_ONLY, *options.pacing(1))),
     Command("sentiment", run_sentiment, (*_BUS, options.BUS_TOPIC, _SHOW, *_SENTIMENT)),

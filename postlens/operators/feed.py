@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.times import HOUR, MINUTE, QUARTER_HOUR, floor_time
@@ -96,28 +96,23 @@ def withheld_posts(parsed: DataFrame, interval: int = QUARTER_HOUR) -> DataFrame
     )
 
 
-def post_states(parsed: DataFrame) -> DataFrame:
+def post_states(parsed: DataFrame, *also: Column) -> DataFrame:
     """One row per post id, folding its deliveries and delete notices in any order.
 
-    A deleted post loses its text for good. Works on streams, in update mode.
+    A delete notice displaces the text, even in the state of a stream, where this works in update
+    mode. The aggregates ``also`` follow the other columns.
     """
     events = parsed.selectExpr(
-        "line_id",
-        "received_at",
+        "* EXCEPT (id, text)",
         """stack(2,
             IF(text != '', id, NULL), text,
             `delete`.status.id, NULL
         ) AS (id, text)""",
     ).where("id IS NOT NULL")
-    folded = events.groupBy("id").agg(
+    return events.groupBy("id").agg(
         F.expr("count(text) AS deliveries"),
+        F.expr("min(IF(text IS NULL, NULL, received_at)) AS first_received_at"),
         F.expr("bool_or(text IS NULL) AS deleted"),
-        F.expr("min(IF(text IS NULL, NULL, struct(received_at, line_id, text))) AS earliest"),
-    )
-    return folded.selectExpr(
-        "id",
-        "deliveries",
-        "earliest.received_at AS first_received_at",
-        "deleted",
-        "IF(deleted, NULL, earliest.text) AS text",
+        F.expr("min(struct(text IS NOT NULL, received_at, line_id, text)).text AS text"),
+        *also,
     )

@@ -195,14 +195,10 @@ def partial_decayed_scores(posts: DataFrame, half_life: int = HALF_LIFE) -> Data
         posts, "received_at", floor_time("received_at", 16 * half_life).alias("start")
     )
     weight = F.pow(2.0, seconds_between("start", "received_at") / half_life)
-    return (
-        tagged.groupBy("hashtag", "start")
-        .agg(
-            F.expr("count(*) AS posts"),
-            F.expr("max(received_at) AS last_at"),
-            (F.sum(weight) / F.max(weight)).alias("score"),
-        )
-        .drop("start")
+    return tagged.groupBy("hashtag", "start").agg(
+        F.expr("count(*) AS posts"),
+        F.expr("max(received_at) AS last_at"),
+        (F.sum(weight) / F.max(weight)).alias("score"),
     )
 
 

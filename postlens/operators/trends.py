@@ -78,6 +78,13 @@ def rank_all_words(totals: DataFrame) -> DataFrame:
     return ranked.selectExpr("window_start", "int(rank) AS rank", "* EXCEPT (window_start, rank)")
 
 
+def window_trends(pane_facts: DataFrame) -> DataFrame:
+    """Every word's rank, total and breakdown over the panes of a single window."""
+    counts = pane_facts.groupBy("word", "hashtag", "is_retweet").agg(F.expr("sum(count) AS count"))
+    ranked = number_rows(nest_breakdown(counts), [], [F.desc("total_count"), "word"], "rank")
+    return ranked.selectExpr("int(rank) AS rank", "word", "total_count", "hashtags")
+
+
 def word_totals(tokenised: DataFrame, window: Sliding) -> DataFrame:
     """Every word's ``total_count`` of facts in each window."""
     hashtags = F.expr("size(array_distinct(hashtags)) AS facts")

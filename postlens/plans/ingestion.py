@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.times import DAY
 from postlens.operators import feed, messages, posts, topics
+from postlens.operators.archive import hourly_account
 from postlens.operators.landing import LandingZone
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
@@ -217,6 +218,23 @@ FROM posts
 """
 
 
+def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every delivery, compact the small files by hour, and account for each hour."""
+    corpus = Corpus(spark, folder)
+    archive = ArchiveJob(spark, corpus.output("archive")).run(corpus.replay("posts")).archive
+    archive.compact()
+    return hourly_account(archive.read())
+
+
+ARCHIVE_COMPACTION_SQL = f"""
+SELECT {sql.floored("received_at", 3600)} AS hour_start, count(*) AS deliveries,
+    count(DISTINCT id) AS posts, count(DISTINCT {sql.floored("received_at", 10)}) AS intervals,
+    count(retweeted_status) AS retweets, coalesce(sum(strlen(text)), 0)::BIGINT AS text_bytes,
+    min(received_at) AS first_at, max(received_at) AS last_at
+FROM posts GROUP BY ALL
+"""
+
+
 def running_post_count(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the deliveries and give the running total after each 5-second batch."""
     corpus = Corpus(spark, folder)

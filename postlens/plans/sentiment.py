@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +10,13 @@ from postlens.operators import sentiment, sketches, tokens
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
 from postlens.streaming.ingest import IngestJob
-from postlens.streaming.sentiment import MoodJob, NegativeTurnJob, SentimentJob, run_end_to_end
-
-log = logging.getLogger(__name__)
+from postlens.streaming.sentiment import (
+    MoodJob,
+    NegativeTurnJob,
+    SentimentJob,
+    print_window,
+    run_end_to_end,
+)
 
 _SCORED_POSTS_SQL = f"{sql.POSTS}, {sql.TOKENS}, {sql.POLARITY}"
 _SCORED_FACTS_SQL = f"""
@@ -25,20 +26,11 @@ _MOOD_COUNTS_SQL = """count(*) FILTER (shown > 0) AS positive,
     count(*) FILTER (shown = 0) AS neutral, count(*) FILTER (shown < 0) AS negative"""
 
 
-def _log_window(start: datetime, messages: int, words: DataFrame) -> None:
-    log.info("window from %s: %d messages", start, messages)
-
-
 def sentiment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the bus and keep each 5-minute window's messages and per-word facts and polarity.
-
-    At INFO level, each window is also handed to a handler that logs it.
-    """
+    """Stream the bus, and print and keep each 5-minute window's messages, words and polarity."""
     corpus = Corpus(spark, folder)
-    handler = _log_window if log.isEnabledFor(logging.INFO) else None
-    job = SentimentJob(
-        spark, corpus.output("sentiment"), corpus.stop_words(), corpus.lexicon(), handler=handler
-    )
+    word_lists = corpus.stop_words(), corpus.lexicon()
+    job = SentimentJob(spark, corpus.output("sentiment"), *word_lists, handler=print_window)
     return job.run(corpus.replay("bus_messages")).result()
 
 
@@ -86,7 +78,7 @@ def negative_sentiment_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the bus and raise an alert each time a hashtag's mood turns negative."""
     corpus = Corpus(spark, folder)
     job = NegativeTurnJob(spark, corpus.output("alerts"), corpus.lexicon())
-    return job.run(corpus.replay("bus_messages")).result()
+    return job.run(corpus.replay("bus_messages")).close().result()
 
 
 NEGATIVE_SENTIMENT_ALERTS_SQL = f"""

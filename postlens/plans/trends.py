@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.text import each_distinct
@@ -16,6 +14,7 @@ from postlens.primitives.windows import Sliding
 from postlens.sources.files import store
 from postlens.streaming.debuts import NewWordJob
 from postlens.streaming.trends import (
+    CurrentTrendsJob,
     HashtagCountJob,
     PreviewJob,
     TopHashtagJob,
@@ -24,8 +23,6 @@ from postlens.streaming.trends import (
 )
 from postlens.streaming.upserts import WordTotalsJob
 
-log = logging.getLogger(__name__)
-
 
 def word_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each sliding 15-minute window's ten top words by hashtag and retweet status, in batch."""
@@ -55,6 +52,26 @@ def trends_job(spark: SparkSession, folder: str) -> DataFrame:
 TRENDS_JOB_SQL = WORD_TRENDS_SQL
 
 
+def current_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the posts, print each window's top words, and return all words of the newest."""
+    corpus = Corpus(spark, folder)
+    word_lists = corpus.stop_words(), corpus.stemmer()
+    job = CurrentTrendsJob(spark, corpus.output("current-trends"), *word_lists, show=print)
+    return job.run(corpus.replay("posts")).result()
+
+
+CURRENT_TRENDS_SQL = f"""
+WITH {sql.TREND_FACTS},
+newest AS (
+    SELECT {sql.floored("max(received_at)", 15)} + INTERVAL 15 SECONDS AS window_end FROM posts)
+SELECT window_end, (row_number() OVER (ORDER BY sum(facts) DESC, word))::INT AS rank,
+    word, sum(facts)::BIGINT AS total_count, {sql.BREAKDOWN} AS hashtags
+FROM (SELECT window_end, word, hashtag, is_retweet, count(*) AS facts
+      FROM fact JOIN newest ON received_at >= window_end - INTERVAL 900 SECONDS GROUP BY ALL)
+GROUP BY window_end, word
+"""
+
+
 def trends_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the trend history: every word's rank and breakdown per quarter hour, by hour."""
     corpus = Corpus(spark, folder)
@@ -74,13 +91,13 @@ GROUP BY window_start, word
 
 
 def ranked_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word's facts and rank, without a limit, in 15-minute windows five minutes apart."""
-    window = Sliding(QUARTER_HOUR, 5 * MINUTE)
-    return trends.rank_all_words(trends.word_totals(Corpus(spark, folder).trend_posts(), window))
+    """Every word's facts and rank, without a limit, in each sliding 15-minute window."""
+    tokenised = Corpus(spark, folder).trend_posts()
+    return trends.rank_all_words(trends.word_totals(tokenised, trends.TREND_WINDOW))
 
 
 RANKED_WORDS_SQL = f"""
-WITH {sql.TREND_FACTS}, {sql.windowed("spread", "fact", 900, 300)}
+WITH {sql.TREND_FACTS}, {sql.windowed("spread", "fact", 900, 15)}
 SELECT window_start,
     (row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, word))::INT AS rank,
     word, count(*) AS total_count
@@ -89,11 +106,9 @@ FROM spread GROUP BY window_start, word
 
 
 def preview_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the posts and keep the first ten of each 10-second window, logged at INFO level."""
+    """Stream the posts, and print and keep the first ten of each 10-second window."""
     corpus = Corpus(spark, folder)
-    show = log.info if log.isEnabledFor(logging.INFO) else None
-    job = PreviewJob(spark, corpus.output("preview"), show=show)
-    return job.run(corpus.replay("posts")).result()
+    return PreviewJob(spark, corpus.output("preview")).run(corpus.replay("posts")).result()
 
 
 PREVIEW_JOB_SQL = f"""

@@ -46,6 +46,11 @@ class Sliding:
         """The most windows that one instant lies in."""
         return math.ceil(self.length / self.slide)
 
+    def starting(self, first: int, last: int) -> SomeWindows:
+        """Only the windows that start from one epoch second to another."""
+        aligned = first + -first % self.slide, last - last % self.slide
+        return SomeWindows(self.length, self.slide, *aligned)
+
     def pane(self, time: str = "received_at") -> Column:
         """The ``pane`` that a timestamp column falls in."""
         size = math.gcd(self.length, self.slide)
@@ -220,3 +225,19 @@ class Sliding:
     def _place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shuffle by key and block at full width, since few bytes here become many rows later."""
         return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, "_block")
+
+
+@dataclass(frozen=True)
+class SomeWindows(Sliding):
+    """The windows that start from ``first`` to ``last``. Every pane given must lie in one."""
+
+    first: int
+    last: int
+
+    @property
+    def _first_start(self) -> str:
+        return f"greatest({super()._first_start}, {self.first})"
+
+    @property
+    def _last_start(self) -> str:
+        return f"least({super()._last_start}, {self.last})"

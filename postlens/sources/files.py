@@ -28,11 +28,12 @@ def read_files(
     paths: str | list[str],
     schema: StructType | str,
     file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
     """Read files or folders as one table, which is empty if ``paths`` is an empty list."""
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.load(paths, file_format, schema, **_READ_OPTIONS[file_format])
+    return spark.read.load(paths, file_format, schema, **_READ_OPTIONS[file_format], **options)
 
 
 def stream_files(

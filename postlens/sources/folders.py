@@ -14,6 +14,8 @@ from postlens.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RETIRED = "_retired"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -36,13 +38,17 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 class Folder:
-    """The few file operations that DataFrame readers and writers do not offer."""
+    """The few file operations that DataFrame readers and writers do not offer.
+
+    An instance deletes nothing but what it has written and published itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._as_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def child(self, name: str) -> str:
         return posixpath.join(self.path, name)
@@ -69,6 +75,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark's readers do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def file_bytes(self) -> int:
         """The size of the path if it is a single file, else 0."""
         return self._files.getFileStatus(self._root).getLen() if self.is_file() else 0
@@ -77,11 +87,28 @@ class Folder:
         """An unused path inside the folder that Spark's readers skip until it is published."""
         return self.child(f"_drafts/{uuid.uuid4().hex}")
 
-    def publish(self, draft: str, name: str) -> None:
-        """Make a finished draft visible, all at once, under a name that is still free."""
+    def publish(self, draft: str, name: str, is_own: bool = True) -> None:
+        """Make a finished draft visible, all at once, under a name that is still free.
+
+        ``is_own`` must be false for a draft that an earlier run wrote.
+        """
         target = self.child(name)
         if self.has(name) or not self._files.rename(self._as_path(draft), self._as_path(target)):
             raise OSError(f"could not publish {target}; is another job writing there?")
+        if is_own:
+            self._own.add(name)
+
+    def owns(self, name: str) -> bool:
+        return name in self._own
+
+    def retire(self, name: str) -> None:
+        """Delete an entry if it is our own; one from an earlier run is kept in ``_retired``."""
+        if self.owns(name):
+            self._files.delete(self._as_path(self.child(name)), True)
+            self._own.remove(name)
+        elif self.has(name):
+            self._files.mkdirs(self._as_path(self.child(_RETIRED)))
+            self.publish(self.child(name), f"{_RETIRED}/{uuid.uuid4().hex}", is_own=False)
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Publish a small file."""

@@ -8,7 +8,8 @@ from postlens.sources.files import read_files
 from postlens.sources.folders import Folder
 
 
-def _hour_name(epoch_seconds: int | str) -> str:
+def hour_name(epoch_seconds: int | str) -> str:
+    """SQL for the name of the UTC hour, such as ``2024-03-09_22``."""
     utc = f"timestampadd(SECOND, {epoch_seconds}, TIMESTAMP_NTZ'1970-01-01')"
     return f"date_format({utc}, 'yyyy-MM-dd_HH')"
 
@@ -31,7 +32,7 @@ class HourlyTable:
     def read_hours(self, first: int, last: int) -> DataFrame:
         """The whole hours from one epoch second to another; no other folder is read."""
         stored = read_files(self._spark, self._path, self._schema)
-        return stored.where(f"hour BETWEEN {_hour_name(first)} AND {_hour_name(last)}").drop("hour")
+        return stored.where(f"hour BETWEEN {hour_name(first)} AND {hour_name(last)}").drop("hour")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -41,7 +42,7 @@ class HourlyTable:
         self._write(rows, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        hour = _hour_name(f"unix_seconds({self._time})")
+        hour = hour_name(f"unix_seconds({self._time})")
         # Rebalancing gives a quiet hour one file and splits a busy hour over many tasks.
         balanced = rows.selectExpr("*", f"{hour} AS hour").hint("rebalance", "hour")
         writer = balanced.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.times import floor_time
 from postlens.operators import posts
+from postlens.operators.archive import ARCHIVE_SECONDS, Archive
 from postlens.primitives.joins import skew_safe_join
 from postlens.primitives.ranking import running_total
 from postlens.schemas import POSTS
-from postlens.session import ROWS_PER_SLICE
-from postlens.streaming.job import Ledger, PostTally, StreamJob, report_total
+from postlens.streaming.job import BATCH_SECONDS, PostTally, StreamJob
 from postlens.streaming.tables import BatchLog
 
-BATCH_SECONDS = 5
 COLLECT_LIMIT = 60_000
-ARCHIVE_SECONDS = 10
 ARCHIVE_LIMIT = 10_000
 
 _BATCH_COUNTS = "batch_start timestamp, batch_posts bigint"
@@ -54,9 +50,8 @@ class RunningCountJob(StreamJob):
         return stream.select("received_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.append(_count_batches(batch, self._seconds), batch_id)
-        stored = self._counts.read([batch_id])
-        self._tally.add(batch_id, stored.selectExpr("ifnull(sum(batch_posts), 0)").first()[0])
+        if self._tally.admit(batch, batch_id) is not None:
+            self._counts.append(_count_batches(batch, self._seconds), batch_id)
 
     def result(self) -> DataFrame:
         return _with_totals(self._counts.read())
@@ -77,22 +72,19 @@ class CollectJob(StreamJob):
         seconds: int = BATCH_SECONDS,
     ) -> None:
         super().__init__(spark, output)
-        self._limit = limit
         self._seconds = seconds
-        self._ledger = Ledger(spark, self.path("totals"), total=0, end=None, closed=False)
+        self._tally = PostTally(self, limit, seconds)
         self._counts = BatchLog(spark, self.path("counts"), _BATCH_COUNTS)
         self.collected = BatchLog(spark, self.path("posts"), POSTS, "json")
 
     def fixed_settings(self) -> dict[str, object]:
-        return {"limit": self._limit, "seconds": self._seconds}
+        return self._tally.settings()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self._ledger.before(batch_id)
-        if not state["closed"]:
-            state = self._collect(batch, batch_id, state["total"], state["end"])
-        self._ledger.record(batch_id, **state)
-        if state["closed"]:
-            self.stop_after(batch_id)
+        due = self._tally.admit(batch, batch_id)
+        if due is not None:
+            self._counts.append(_count_batches(due, self._seconds), batch_id)
+            self.collected.append(due, batch_id)
 
     def result(self) -> DataFrame:
         """Each collected post with its batch and the total up to that batch."""
@@ -101,32 +93,13 @@ class CollectJob(StreamJob):
         joined = skew_safe_join(collected, totals, ["batch_start"])
         return joined.select(*collected.columns, "total")
 
-    def _collect(self, batch: DataFrame, batch_id: int, total: int, end: int | None) -> dict:
-        """Store what is due of a batch. ``end`` is the epoch second the crossing batch ends at."""
-        self._counts.append(_count_batches(batch, self._seconds), batch_id)
-        counts = self._counts.read([batch_id])
-        arrived = counts.selectExpr("ifnull(sum(batch_posts), 0)").first()[0]
-        if end is None and total + arrived > self._limit:
-            over = _with_totals(counts).where(f"total > {self._limit - total}")
-            end = over.selectExpr(f"unix_seconds(min(batch_start)) + {self._seconds}").first()[0]
-        due = arrived
-        if end is not None:
-            batch = batch.where(f"received_at < timestamp_seconds({end})")
-            in_time = counts.where(f"batch_start < timestamp_seconds({end})")
-            due = in_time.selectExpr("ifnull(sum(batch_posts), 0)").first()[0]
-        if due:
-            self.collected.append(batch, batch_id)
-            report_total(total + due, self._limit)
-        # Only a later post shows that the crossing batch is complete.
-        return {"total": total + due, "end": end, "closed": due < arrived}
-
 
 class ArchiveJob(StreamJob):
     """From deliveries: whole posts as JSON lines, from which the stream can be replayed.
 
-    Run it with a batch every ``seconds`` to get ``files_per_interval`` files per interval. When it
-    catches up on a backlog, neighbouring intervals share files, and an interval too large for its
-    files gets more. With a ``limit``, it stops after the batch that takes the total above that.
+    Each interval of ``seconds`` of arrival gets ``files_per_interval`` files from every batch that
+    has posts of it, and more only if it is too large for them. With a ``limit``, the job stops
+    after the interval that takes the total above that, however long the backlog.
     """
 
     def __init__(
@@ -140,26 +113,16 @@ class ArchiveJob(StreamJob):
         super().__init__(spark, output)
         self._seconds = seconds
         self._files_per_interval = files_per_interval
-        self._limit = limit
-        self._tally = PostTally(self, limit)
-        self.archive = BatchLog(spark, self.path("posts"), POSTS, "json")
+        self._tally = PostTally(self, limit, seconds)
+        self.archive = Archive(spark, output)
 
     def fixed_settings(self) -> dict[str, object]:
-        return {"limit": self._limit}
+        return self._tally.settings()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._tally.admits(batch_id):
-            return
-        count, seconds = batch.selectExpr(
-            "count(*)", "bigint(max(received_at)) - bigint(min(received_at))"
-        ).first()
-        if count:
-            # The partition number lets a flood of identical posts be divided too.
-            in_time = batch.withColumn("_part", F.spark_partition_id()).repartitionByRange(
-                self._file_count(count, seconds), "received_at", "id", "_part"
-            )
-            self.archive.append(in_time, batch_id)
-        self._tally.add(batch_id, count)
+        due = self._tally.admit(batch, batch_id)
+        if due is not None:
+            self.archive.add(due, batch_id, self._seconds, self._files_per_interval)
 
     def result(self) -> DataFrame:
         """The archive read back, flattened, with each post's interval."""
@@ -170,9 +133,3 @@ class ArchiveJob(StreamJob):
             F.expr("retweeted_status.text AS retweeted_text"),
             *("retweeted_id", "retweeted_user_id", "lon", "lat"),
         )
-
-    def _file_count(self, count: int, seconds: int) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        intervals = min(max(1, seconds // self._seconds), cores)
-        by_size = math.ceil(count / ROWS_PER_SLICE.of(self.spark))
-        return max(intervals * self._files_per_interval, by_size)

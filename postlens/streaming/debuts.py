@@ -5,76 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.times import QUARTER_HOUR, seconds_between
+from postlens.functions.times import HOUR, QUARTER_HOUR, floor_time, seconds_between
 from postlens.operators import posts, retweets, tokens
 from postlens.primitives.joins import Measured, measure, skew_safe_join
-from postlens.primitives.reuse import cached
+from postlens.primitives.reuse import materialise
 from postlens.primitives.word_table import WordTable
 from postlens.streaming.job import StreamJob
-from postlens.streaming.tables import KeyedTable, TimedLog, time_span
+from postlens.streaming.tables import BatchLog, KeyedTable, PaneLog, time_span
 from postlens.streaming.upserts import UpsertJob, new_earliest_deliveries
 
+# A batch that touches more separate hours than this is a backlog, and is read as one stretch.
+_MAX_STRETCHES = 24
+
 
 class NewWordJob(StreamJob):
     """From deliveries: each word's first post, and its posts in the ``horizon`` seconds from then.
 
-    A late post can only move a word's debut earlier. Sightings beyond the horizon can therefore
-    never come to count and are not kept, so the stored state grows with the vocabulary and not
-    with the length of the stream.
+    The state store knows every word's first post, and a word is appended to ``announcements`` by
+    the first batch that carries it. A late post can only move a debut earlier, so sightings beyond
+    the horizon can never come to count and are not kept.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, output: str, stop_words: WordTable, horizon: int = QUARTER_HOUR
     ) -> None:
         super().__init__(spark, output)
         self._stop_words = stop_words
         self._horizon = horizon
-        debuts = "word string, first_at timestamp, first_id bigint, early_posts bigint"
-        sightings = "word string, received_at timestamp, id bigint"
-        self._debuts = KeyedTable(spark, self.path("words"), debuts, ["word"])
-        self._sightings = TimedLog(spark, self.path("sightings"), sightings, "received_at")
+        debut = "word string, first_at timestamp, first_id bigint"
+        sightings = "pane bigint, word string, received_at timestamp"
+        self.announcements = BatchLog(spark, self.path("announcements"), debut)
+        self._debuts = KeyedTable(spark, self.path("words"), f"{debut}, early_posts long", ["word"])
+        self._sightings = PaneLog(spark, self.path("sightings"), sightings)
 
     def fixed_settings(self) -> dict[str, object]:
         return {"horizon": self._horizon}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts.resolve(stream).select("id", "received_at", "body")
+        """Each sighting of a word, and for each word that was sighted its debut so far."""
+        worded = tokens.tokenise_for_sentiment(posts.resolve(stream), self._stop_words)
+        seen = tokens.per_word(worded, "received_at", "id", F.current_timestamp().alias("read_at"))
+        earliest = seen.groupBy("word").agg(
+            F.expr("min(struct(received_at AS first_at, id AS first_id)) AS debut"),
+            F.expr("min(read_at) AS known_since"),
+        )
+        debuts = earliest.selectExpr("word", "debut.*", "known_since = current_timestamp() AS novel")
+        return debuts.unionByName(seen.select("word", "received_at"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        worded = tokens.with_words(tokens.with_sentiment_tokens(batch), self._stop_words)
-        with cached(worded.select("received_at", "id", "words")) as tokenised:
-            seen = tokens.per_word(tokenised, "received_at", "id")
-            debuts = measure(self._debuts_with(seen, batch_id))
-            self._sightings.append(self._early(seen, debuts), batch_id)
-        span = self._sightings.span(batch_id) or (0, 0)
-        nearby = self._sightings.overlapping(span[0] - self._horizon, span[1] + self._horizon)
-        earlier = self._sightings.read(each for each in nearby if each != batch_id)
-        sightings = self._sightings.read([batch_id]).selectExpr("*", "true AS is_new")
+        rows = materialise(batch)
+        self.announcements.append_any(rows.where("novel"), batch_id)
+        debuts = measure(rows.where("novel IS NOT NULL").select("word", "first_at", "first_id"))
+        seen = rows.where("novel IS NULL").selectExpr(
+            "word", "received_at", "unix_seconds(received_at) AS pane"
+        )
+        self._sightings.append(self._early(seen, debuts), batch_id)
+        first, last = self._sightings.span(batch_id) or (0, 0)
+        reach = first - self._horizon, last + self._horizon
         recounted = (
-            self._early(sightings.union(earlier.selectExpr("*", "false")), debuts)
-            .groupBy("word", "first_at")
-            .agg(
-                F.expr("min(IF(received_at = first_at, id, NULL)) AS first_id"),
-                F.expr("count(*) AS early_posts"),
-                F.expr("bool_or(is_new) AS changed"),
-            )
+            self._early(self._sightings.between(*reach, with_revision=True), debuts)
+            .groupBy("word", "first_at", "first_id")
+            .agg(F.expr("count(*) AS early_posts"), F.expr("max(revision) AS changed_by"))
         )
-        self._debuts.upsert(recounted.where("changed"), batch_id)
+        self._debuts.upsert(recounted.where(f"changed_by = {batch_id}"), batch_id)
 
     def result(self) -> DataFrame:
         return self._debuts.read()
 
-    def announced(self, batch_id: int) -> DataFrame:
-        """The words that a batch was the first to carry."""
-        known = self._debuts.read(before=batch_id)
-        return self._debuts.changes(batch_id).join(known, "word", "anti")
-
-    def _debuts_with(self, seen: DataFrame, batch_id: int) -> DataFrame:
-        """When each word in ``seen`` first arrived, by those rows and all stored before."""
-        fresh = seen.groupBy("word").agg(F.expr("min(received_at) AS earliest"))
-        both = fresh.join(self._debuts.read(before=batch_id), "word", "left")
-        return both.selectExpr("word", "least(earliest, first_at) AS first_at")
-
     def _early(self, sightings: DataFrame, debuts: Measured) -> DataFrame:
         dated = skew_safe_join(sightings, debuts, ["word"])
         return dated.where(seconds_between("first_at", "received_at") < self._horizon)
@@ -92,6 +91,7 @@ class EarlyRetweetJob(UpsertJob):
         last_received_at timestamp
     """
     keys = ("id",)
+    merged_order = ("received_at",)
 
     def __init__(self, spark: SparkSession, output: str, horizon: int = QUARTER_HOUR) -> None:
         super().__init__(spark, output)
@@ -109,17 +109,20 @@ class EarlyRetweetJob(UpsertJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         changed = self.table.changes(batch_id)
-        # Every time that a changed post has or once had lies in this span.
-        first, last = time_span(changed, "received_at", "last_received_at") or (0, 0)
-        near = f"""
-            last_received_at >= timestamp_seconds({first - self._horizon})
-            AND received_at < timestamp_seconds({last + self._horizon + 1})
-        """
+        stretches = _stretches(changed)
+        near = " OR ".join(
+            f"""last_received_at >= timestamp_seconds({first - self._horizon})
+            AND received_at < timestamp_seconds({last + self._horizon + 1})"""
+            for first, last in stretches
+        )
         known = self.table.read(where=near)
         replaced = self.table.read(before=batch_id, where=near).join(changed, "id", "semi")
 
-        in_reach = f"unix_seconds(received_at) BETWEEN {first - self._horizon} AND {last}"
-        originals = known.where(f"NOT is_retweet AND {in_reach}")
+        in_reach = " OR ".join(
+            f"unix_seconds(received_at) BETWEEN {first - self._horizon} AND {last}"
+            for first, last in stretches
+        )
+        originals = known.where(f"NOT is_retweet AND ({in_reach})")
         if batch_id > 0:
             originals = originals.join(_posts_named_by(changed.union(replaced)), "id", "semi")
         counts = retweets.early_retweets(originals, known.where("is_retweet"), self._horizon)
@@ -134,6 +137,17 @@ class EarlyRetweetJob(UpsertJob):
         return self._counts.read().where("received_at IS NOT NULL")
 
 
+def _stretches(changed: DataFrame) -> list[tuple[int, int]]:
+    """A few spans of epoch seconds that hold every time that the changed posts have or once had."""
+    spans = changed.groupBy(floor_time("received_at", HOUR).alias("hour")).agg(
+        F.expr("unix_seconds(min(received_at))"), F.expr("unix_seconds(max(last_received_at))")
+    )
+    found = spans.drop("hour").take(_MAX_STRETCHES + 1)
+    if 0 < len(found) <= _MAX_STRETCHES:
+        return found
+    return [time_span(changed, "received_at", "last_received_at") or (0, 0)]
+
+
 def _posts_named_by(deliveries: DataFrame) -> DataFrame:
     """The ids of the posts themselves and of those they retweet."""
     return deliveries.selectExpr("explode(array(id, retweeted_id)) AS id").distinct()

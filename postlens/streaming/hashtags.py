@@ -12,6 +12,7 @@ from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.streaming.job import StreamJob
 from postlens.streaming.tables import BatchLog, KeyedTable, time_span
+from postlens.streaming.upserts import UpsertJob
 from postlens.streaming.windowed import WindowJob
 
 MAX_DELAY = 600
@@ -41,6 +42,9 @@ class CreationTimeJob(WindowJob):
         aside = "id bigint, received_at timestamp, timestamp_ms string, body string, reason string"
         self.set_aside = BatchLog(spark, self.path("set_aside"), aside)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {**super().fixed_settings(), "max_delay": self._max_delay}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("created_at", "received_at")
         reason = F.when(F.isnull("created_at"), "undated").when(delay > self._max_delay, "late")
@@ -56,8 +60,8 @@ class CreationTimeJob(WindowJob):
     def panes(self, batch: DataFrame) -> DataFrame:
         return hashtags.hashtag_panes(batch, self.window, "created_at")
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return self.window.totals(panes, ["hashtag"], ["posts", "retweets"])
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return window.totals(panes, ["hashtag"], ["posts", "retweets"])
 
 
 class EpisodeJob(StreamJob):
@@ -75,7 +79,9 @@ class EpisodeJob(StreamJob):
             hashtag string, first_at timestamp, last_at timestamp, posts bigint, retweets bigint,
             absorbed boolean
         """
-        self._table = KeyedTable(spark, self.path("episodes"), episodes, self._keys)
+        self._table = KeyedTable(
+            spark, self.path("episodes"), episodes, self._keys, merged_order=["last_at"]
+        )
 
     def fixed_settings(self) -> dict[str, object]:
         return {"gap": self._gap}
@@ -108,28 +114,26 @@ def _standing(episodes: DataFrame) -> DataFrame:
     return episodes.where("NOT absorbed").drop("absorbed")
 
 
-class DecayedScoreJob(StreamJob):
-    """From deliveries: a score per hashtag to which each post adds 1 and then fades."""
+class DecayedScoreJob(UpsertJob):
+    """From deliveries: a score per hashtag to which each post adds 1 and then fades.
+
+    The state store sums each hashtag's weights per stretch of time, so a batch reads no table.
+    """
+
+    schema = "hashtag string, start timestamp, posts bigint, last_at timestamp, score double"
+    keys = ("hashtag", "start")
 
     def __init__(
         self, spark: SparkSession, output: str, half_life: int = hashtags.HALF_LIFE
     ) -> None:
         super().__init__(spark, output)
         self._half_life = half_life
-        scores = "hashtag string, posts bigint, last_at timestamp, score double"
-        self._table = KeyedTable(spark, self.path("scores"), scores, ["hashtag"])
 
     def fixed_settings(self) -> dict[str, object]:
         return {"half_life": self._half_life}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return posts.resolve(stream).select("received_at", "body")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(hashtags.partial_decayed_scores(batch, self._half_life)) as fresh:
-            known = self._table.read(before=batch_id).join(fresh, "hashtag", "semi")
-            merged = hashtags.merge_decayed_scores(fresh.unionByName(known), self._half_life)
-            self._table.upsert(merged, batch_id)
+        return hashtags.partial_decayed_scores(posts.resolve(stream), self._half_life)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return hashtags.merge_decayed_scores(self.table.read(), self._half_life)

@@ -59,7 +59,7 @@ class IngestJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
-            self.quarantine.append(feed.malformed_lines(parsed), batch_id)
+            self.quarantine.append_any(feed.malformed_lines(parsed), batch_id)
             self._deliver(self._select(posts.resolve(parsed)), batch_id)
 
     def result(self) -> DataFrame:
@@ -87,8 +87,11 @@ class IngestJob(StreamJob):
 
     def _log_payloads(self, kept: DataFrame, batch_id: int) -> None:
         self.payloads.append(kept, batch_id)
-        for row in self.payloads.read([batch_id]).take(_PAYLOADS_SHOWN):
+        stored = self.payloads.read([batch_id])
+        for row in stored.take(_PAYLOADS_SHOWN):
             log.info("not published: %s", row.payload)
+        if (unshown := stored.count() - _PAYLOADS_SHOWN) > 0:
+            log.info("not published: %d more, all in %s", unshown, self.path("payloads"))
 
 
 class DecodeJob(StreamJob):
@@ -106,7 +109,7 @@ class DecodeJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
-            self.quarantine.append(messages.invalid_messages(decoded), batch_id)
+            self.quarantine.append_any(messages.invalid_messages(decoded), batch_id)
             self.decoded.append(decoded, batch_id)
 
     def result(self) -> DataFrame:

@@ -13,11 +13,15 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.functions.times import floor_time
+from postlens.primitives.ranking import running_total
 from postlens.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from postlens.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+BATCH_SECONDS = 5
+
 _POLL_SECONDS = 0.2
 # How long a finished job waits for a pause between batches before it interrupts one.
 _PATIENCE_SECONDS = 20
@@ -132,7 +136,7 @@ def run_side_by_side(
 
 
 class Ledger:
-    """A few numbers that a job carries from batch to batch, stored once per batch."""
+    """A few numbers that a job carries from batch to batch; the last two records are kept."""
 
     def __init__(self, spark: SparkSession, path: str, **initial: Any) -> None:
         self._folder = Folder(spark, path)
@@ -147,39 +151,66 @@ class Ledger:
     def record(self, batch_id: int, **values: Any) -> None:
         if not self._folder.has(f"{batch_id}.json"):
             self._folder.write_record(f"{batch_id}.json", values)
+            self._folder.retire(f"{batch_id - 2}.json")
+
+    def advance(self, batch_id: int, name: str, value: int | None) -> int | None:
+        """Record and return the greatest value so far; None while there has been none."""
+        known = [each for each in (self.before(batch_id)[name], value) if each is not None]
+        self.record(batch_id, **{name: max(known, default=None)})
+        return max(known, default=None)
 
 
 class PostTally:
     """The running total of posts, kept across restarts, and an optional limit on it.
 
-    Batches after the limit are read and discarded, so a job must count the limit among its fixed
-    settings: carrying on under a higher one would leave a gap.
+    Posts count in intervals of a few ``seconds`` of arrival, and the interval that crosses the
+    limit is taken whole. What gets in thus does not depend on how the stream was cut into batches.
+    Later posts are read and discarded, so a job must count :meth:`settings` among its fixed ones:
+    carrying on under a higher limit would leave a gap.
     """
 
-    def __init__(self, job: StreamJob, limit: int | None = None) -> None:
+    def __init__(
+        self, job: StreamJob, limit: int | None = None, seconds: int = BATCH_SECONDS
+    ) -> None:
         self._job = job
         self._limit = limit
-        self._ledger = Ledger(job.spark, job.path("totals"), total=0)
-
-    def admits(self, batch_id: int) -> bool:
-        """Whether the limit still allows a batch. If not, the job is asked to stop."""
-        if self._is_over(self._ledger.before(batch_id)["total"]):
-            self.add(batch_id, 0)
-            return False
-        return True
-
-    def add(self, batch_id: int, posts: int) -> None:
-        """Count a batch whole, report the total, and stop the job if that exceeds the limit."""
-        total = self._ledger.before(batch_id)["total"] + posts
-        self._ledger.record(batch_id, total=total)
-        if posts:
-            report_total(total, self._limit)
-        if self._is_over(total):
-            self._job.stop_after(batch_id)
+        self._seconds = seconds
+        self._ledger = Ledger(job.spark, job.path("totals"), total=0, end=None, closed=False)
 
-    def _is_over(self, total: int) -> bool:
-        return self._limit is not None and total > self._limit
+    def settings(self) -> dict[str, object]:
+        return {"limit": self._limit, "seconds": self._seconds}
 
+    def admit(self, posts: DataFrame, batch_id: int) -> DataFrame | None:
+        """Count and report the posts of a batch that the limit allows; None if there are none.
 
-def report_total(total: int, limit: int | None) -> None:
-    log.info("%d posts so far%s", total, "" if limit is None else f", stopping above {limit}")
+        Once a post from after the crossing interval shows that to be complete, the job is stopped.
+        """
+        before = self._ledger.before(batch_id)
+        after = before if before["closed"] else self._count(posts, before["total"], before["end"])
+        self._ledger.record(batch_id, **after)
+        if after["closed"]:
+            self._job.stop_after(batch_id)
+        if after["total"] == before["total"]:
+            return None
+        note = "" if self._limit is None else f", stopping above {self._limit}"
+        log.info("%d posts so far%s", after["total"], note)
+        return _received_before(posts, after["end"])
+
+    def in_time(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of an admitted batch that do not come after the crossing interval."""
+        return _received_before(rows, self._ledger.before(batch_id + 1)["end"])
+
+    def _count(self, posts: DataFrame, total: int, end: int | None) -> dict[str, Any]:
+        """The record after a batch. ``end`` is the epoch second the crossing interval ends at."""
+        arrived = posts.count()
+        if end is None and self._limit is not None and total + arrived > self._limit:
+            counts = posts.groupBy(floor_time("received_at", self._seconds).alias("start")).count()
+            totals = running_total(counts, "start", "count", "total")
+            over = totals.where(f"total > {self._limit - total}")
+            end = over.selectExpr(f"unix_seconds(min(start)) + {self._seconds}").first()[0]
+        due = arrived if end is None else _received_before(posts, end).count()
+        return {"total": total + due, "end": end, "closed": due < arrived}
+
+
+def _received_before(posts: DataFrame, end: int | None) -> DataFrame:
+    return posts if end is None else posts.where(f"received_at < timestamp_seconds({end})")

@@ -3,26 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.models.classifier import SentimentClassifier
 from postlens.operators import messages, posts, sentiment, tokens
 from postlens.primitives.joins import skew_safe_join
+from postlens.primitives.ranking import first_of_each, top_k
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.primitives.word_table import WordTable
 from postlens.sources.bus import POSTS_TOPIC
 from postlens.streaming.ingest import IngestJob
-from postlens.streaming.job import StreamJob, run_side_by_side
-from postlens.streaming.tables import BatchLog, KeyedTable, TimedLog, time_span
+from postlens.streaming.job import Ledger, StreamJob, run_side_by_side
+from postlens.streaming.tables import BatchLog, KeyedTable, PaneLog, TimedLog, time_span
 from postlens.streaming.windowed import WindowedReport, WindowJob
 
-# Called with a window's start, its number of messages and its words, most facts first.
-WindowHandler = Callable[[datetime, int, DataFrame], object]
+LEADING_WORDS = 10
+
+
+@dataclass(frozen=True)
+class SentimentWindow:
+    """One window as a handler gets it. Only :meth:`words` costs a query of its own."""
+
+    start: datetime
+    messages: int
+    leading_words: list[Row]
+    _table: KeyedTable
+
+    def words(self) -> DataFrame:
+        """All the window's words, most facts first."""
+        own = self._table.read(where=F.col("window_start") == self.start)
+        return own.drop("window_start").orderBy(F.desc("facts"), "word")
+
+
+WindowHandler = Callable[[SentimentWindow], object]
+
+
+def print_window(window: SentimentWindow) -> None:
+    """A handler that prints a window's message count and leading words under its time."""
+    print(f"--- {window.start:%Y-%m-%d %H:%M:%S} UTC: {window.messages} messages ---")
+    for word, facts, polarity_sum, retweets in window.leading_words:
+        print(f"{word}: {facts} facts, {retweets} in retweets, polarity {polarity_sum:+.3f}")
 
 
 class SentimentJob(StreamJob):
@@ -64,26 +90,26 @@ class SentimentJob(StreamJob):
         )
         self._count_report = WindowedReport(
             window,
-            TimedLog(spark, self.path("count_panes"), "pane bigint, count bigint", "pane"),
-            lambda panes: window.merge(panes, [], F.expr("sum(count) AS window_messages")),
+            PaneLog(spark, self.path("count_panes"), "pane bigint, count bigint"),
+            lambda panes, wanted: wanted.merge(panes, [], F.expr("sum(count) AS window_messages")),
             self.counts,
         )
         self._word_report = WindowedReport(
             window,
-            TimedLog(spark, self.path("word_panes"), f"pane bigint, {sentiment.WORD_SUMS}", "pane"),
-            lambda panes: sentiment.word_sums(panes, window),
+            PaneLog(spark, self.path("word_panes"), f"pane bigint, {sentiment.WORD_SUMS}"),
+            sentiment.word_sums,
             self.words,
         )
 
     def fixed_settings(self) -> dict[str, object]:
-        return asdict(self._window)
+        return {**asdict(self._window), "topic": self._topic}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return messages.decode(messages.of_topic(stream, self._topic))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
-            self.quarantine.append(messages.invalid_messages(decoded), batch_id)
+            self.quarantine.append_any(messages.invalid_messages(decoded), batch_id)
             counts = decoded.groupBy(self._window.pane("msg_time")).count()
             self._count_report.update(counts, batch_id)
             tokenised = tokens.tokenise_for_sentiment(
@@ -97,14 +123,21 @@ class SentimentJob(StreamJob):
         return skew_safe_join(self.words.read(), self.counts.read(), ["window_start"])
 
     def _hand_over(self, batch_id: int) -> None:
-        words = self.words.read()
-        changed = self.counts.changes(batch_id).orderBy("window_start")
-        windows = changed.selectExpr("unix_seconds(window_start)", "window_messages")
-        for start, count in windows.toLocalIterator():
-            own = words.where(f"window_start = timestamp_seconds({start})").drop("window_start")
-            self._handler(
-                datetime.fromtimestamp(start, UTC), count, own.orderBy(F.desc("facts"), "word")
-            )
+        """Call the handler from one pass over the batch's changes, a partition at a time."""
+        best = top_k(
+            self.words.changes(batch_id), ["window_start"], [F.desc("facts"), "word"], LEADING_WORDS
+        )
+        entry = "struct(rank, struct(word, facts, polarity_sum, retweets) AS sums)"
+        leading = best.groupBy("window_start").agg(
+            F.expr(f"sort_array(collect_list({entry})).sums AS words")
+        )
+        changed = self.counts.changes(batch_id).join(leading, "window_start", "left")
+        windows = changed.orderBy("window_start").selectExpr(
+            "unix_seconds(window_start)", "window_messages", "ifnull(words, array())"
+        )
+        for second, count, words in windows.toLocalIterator():
+            start = datetime.fromtimestamp(second, UTC)
+            self._handler(SentimentWindow(start, count, words, self.words))
 
 
 class MoodJob(WindowJob):
@@ -126,6 +159,9 @@ class MoodJob(WindowJob):
         self._lexicon = lexicon
         self._topic = topic
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {**super().fixed_settings(), "topic": self._topic}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = messages.decode(messages.of_topic(stream, self._topic))
         return messages.valid_posts(decoded).drop("post_id")
@@ -133,15 +169,16 @@ class MoodJob(WindowJob):
     def panes(self, batch: DataFrame) -> DataFrame:
         return sentiment.mood_panes(tokens.score(batch, self._lexicon), self.window)
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return sentiment.window_moods(panes, self.window)
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return sentiment.window_moods(panes, window)
 
 
 class NegativeTurnJob(MoodJob):
     """From bus messages: the windows in which a hashtag's mood turns negative.
 
-    Each turn is appended to ``alerts`` once, as soon as it shows. Later posts can still move or
-    undo it, so :meth:`result` gives the turns that hold by everything read so far.
+    A turn is appended to ``alerts`` once, as ``raised``, when a later message shows that its window
+    has closed. If a late post then changes or undoes it, a ``corrected`` or ``withdrawn`` row
+    follows. :meth:`close` raises the turns of the last windows of a stream that has ended.
     """
 
     alert_schema = "window_start timestamp, hashtag string, posts bigint, mean_polarity double"
@@ -163,26 +200,71 @@ class NegativeTurnJob(MoodJob):
         super().__init__(spark, output, lexicon, window, topic)
         self._min_posts = min_posts
         self._threshold = threshold
-        self.alerts = TimedLog(spark, self.path("alerts"), self.alert_schema, "window_start")
+        self._clock = Ledger(spark, self.path("clock"), closed=None)
+        entries = f"{self.alert_schema}, action string, entry bigint"
+        self.alerts = TimedLog(spark, self.path("alerts"), entries, "window_start")
+
+    def fixed_settings(self) -> dict[str, object]:
+        rule = {"min_posts": self._min_posts, "threshold": self._threshold}
+        return {**super().fixed_settings(), **rule}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        turns = self.table.changes(batch_id).where("turned")
-        span = time_span(turns, "window_start")
-        if span:
-            raised = self.alerts.read(self.alerts.overlapping(*span))
-            self.alerts.append(turns.join(raised, list(self.keys), "anti"), batch_id)
+        with cached(batch) as arrived:
+            super().process(arrived, batch_id)
+            times = time_span(arrived, "received_at")
+        was_closed = _started_by(self._clock.before(batch_id)["closed"])
+        latest = self._clock.advance(batch_id, "closed", times and times[1] - self.window.length)
+        just_closed = self.table.read(where=f"{_started_by(latest)} AND NOT {was_closed}")
+        revised = self.table.changes(batch_id).where(was_closed)
+        # Odd entries are left for closing between two batches.
+        self._announce(just_closed.union(revised), 2 * batch_id)
+
+    def close(self) -> Self:
+        """Treat the windows that are still open as complete. A later run may yet correct them."""
+        batches = self.table.batch_count()
+        if batches:
+            closed = _started_by(self._clock.before(batches)["closed"])
+            self._announce(self.table.read(where=f"NOT {closed}"), 2 * batches - 1)
+        return self
 
     def panes(self, batch: DataFrame) -> DataFrame:
         scored = tokens.score(batch, self._lexicon)
         tagged = tokens.per_hashtag(scored, "received_at", "is_retweet", "polarity")
         return sentiment.mood_panes(tagged, self.window, "hashtag")
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return sentiment.mood_turns(panes, self.window, self._min_posts, self._threshold)
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return sentiment.mood_turns(panes, window, self._min_posts, self._threshold)
 
     def result(self) -> DataFrame:
-        return self.table.read().where("turned").drop("turned")
+        """The alerts that stand, with their latest values."""
+        return self._standing(self.alerts.read())
+
+    def _standing(self, entries: DataFrame) -> DataFrame:
+        latest = first_of_each(entries, self.keys, [F.desc("entry")])
+        return latest.where("action != 'withdrawn'").drop("action", "entry")
+
+    def _announce(self, moods: DataFrame, entry: int) -> None:
+        """Write how some closed windows' moods differ from what the alerts say of them."""
+        span = time_span(moods, "window_start")
+        if span is None:
+            return
+        told = self._standing(self.alerts.read(self.alerts.overlapping(*span)))
+        told = told.selectExpr(*self.keys, "struct(posts, mean_polarity) AS told")
+        action = """
+            CASE
+                WHEN told IS NULL THEN IF(turned, 'raised', NULL)
+                WHEN NOT turned THEN 'withdrawn'
+                WHEN told != struct(posts, mean_polarity) THEN 'corrected'
+            END AS action
+        """
+        compared = moods.join(told, list(self.keys), "left")
+        news = compared.selectExpr("*", action, f"{entry}L AS entry").where("action IS NOT NULL")
+        with cached(news):
+            self.alerts.append_any(news, entry)
+
+
+def _started_by(second: int | None) -> str:
+    return "false" if second is None else f"(window_start <= timestamp_seconds({second}))"
 
 
 class LabellingJob(StreamJob):

@@ -9,6 +9,7 @@ the batches that were there when it was first used, and those it has written sin
 from __future__ import annotations
 
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postlens.primitives.ranking import Order, first_of_each
+from postlens.primitives.reuse import materialise
 from postlens.sources.files import read_files, stream_files, write_files
 from postlens.sources.folders import Folder
 
@@ -62,6 +64,14 @@ class BatchLog:
         self._folder.publish(draft, name)
         self._batches[batch_id] = _BATCH_FOLDER.fullmatch(name)
 
+    def append_any(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch that is cheap to look at, but leave no folder for an empty one."""
+        if not rows.isEmpty():
+            self.append(rows, batch_id)
+
+    def retire(self, batch_id: int) -> None:
+        self._folder.retire(self._batches.pop(batch_id)[0])
+
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         wanted = self._batches if batch_ids is None else batch_ids
@@ -80,10 +90,7 @@ class BatchLog:
 
 
 class TimedLog(BatchLog):
-    """An append-only table whose folder names tell which times they hold.
-
-    Reading a stretch of time therefore costs the same however long the job has been running.
-    """
+    """An append-only table whose folder names tell which times they hold."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str) -> None:
         super().__init__(spark, path, schema)
@@ -96,7 +103,7 @@ class TimedLog(BatchLog):
 
     def overlapping(self, first: int, last: int) -> list[int]:
         """The batches that may hold rows from one epoch second to another."""
-        spans = ((batch_id, self.span(batch_id)) for batch_id in self.batch_ids())
+        spans = ((batch_id, self.span(batch_id)) for batch_id in self._batches)
         return [each for each, span in spans if span and span[0] <= last and first <= span[1]]
 
     def _name(self, batch_id: int, draft: str) -> str:
@@ -104,13 +111,91 @@ class TimedLog(BatchLog):
         return "batch=" + "_".join(map(str, (batch_id, *span)))
 
 
-class KeyedTable:
-    """A table with one row per key, to which each batch adds or replaces rows.
+class MergingTable(ABC):
+    """A table to which each batch adds rows, tagged with its id as ``revision``, in few folders.
+
+    Every 16th batch also takes over the rows of the 15 before it, every 256th those of the 255
+    before it, and so on, sorted so that filters skip most of them. The folders taken over are
+    retired one merge later, when no replay or running read needs them. A row is thus rewritten a
+    logarithmic number of times, and the table has a logarithmic number of folders.
+    """
+
+    def __init__(self, log: BatchLog) -> None:
+        self._log = log
+
+    def has(self, batch_id: int) -> bool:
+        return self._log.has(batch_id)
+
+    def batch_count(self) -> int:
+        return max(self._log.batch_ids(), default=-1) + 1
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that a recent batch brought."""
+        return self._log.read([batch_id]).where(f"revision = {batch_id}").drop("revision")
+
+    def superseded(self) -> list[int]:
+        """The batches whose folders no read or replay needs."""
+        stored = self._log.batch_ids()
+        needed = {*self._live(None), *self._live(max(stored, default=0))}
+        return [batch_id for batch_id in stored if batch_id not in needed]
+
+    @abstractmethod
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        """What one folder keeps of the rows of many batches."""
+
+    def _add(self, rows: DataFrame, batch_id: int) -> None:
+        if self.has(batch_id):
+            return
+        rows = rows.selectExpr("*", f"{batch_id}L AS revision")
+        absorbed = [each for each in self._live(batch_id) if each >= _first_covered(batch_id)]
+        if absorbed:
+            for each in self.superseded():
+                self._log.retire(each)
+            earlier = self._log.read(absorbed)
+            rows = self._merged(earlier.union(materialise(rows.select(earlier.columns))))
+        self._log.append(rows, batch_id)
+
+    def _live(self, before: int | None) -> list[int]:
+        live = []
+        for batch_id in reversed(self._log.batch_ids()):
+            if before is None or batch_id < before:
+                live.append(batch_id)
+                before = _first_covered(batch_id)
+        return live
+
+
+class PaneLog(MergingTable):
+    """An append-only table that is read by stretches of its ``pane``, an epoch second."""
+
+    _log: TimedLog
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(TimedLog(spark, path, f"{schema}, revision bigint", "pane"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is stored already."""
+        self._add(rows, batch_id)
+
+    def span(self, batch_id: int) -> tuple[int, int] | None:
+        """The first and last pane of a recent batch; None if it is empty."""
+        if _first_covered(batch_id) == batch_id:
+            return self._log.span(batch_id)
+        return time_span(self.changes(batch_id), "pane")
+
+    def between(self, first: int, last: int, with_revision: bool = False) -> DataFrame:
+        nearby = set(self._live(None)).intersection(self._log.overlapping(first, last))
+        rows = self._log.read(nearby).where(f"pane BETWEEN {first} AND {last}")
+        return rows if with_revision else rows.drop("revision")
+
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        return revisions.orderBy("pane")
+
+
+class KeyedTable(MergingTable):
+    """A table with one row per key: a batch writes the rows it changes, and the latest counts.
 
-    A batch writes only the rows it changes, tagged with its id as ``revision``, and reading takes
-    each key's latest revision. Every 16th batch also takes over the rows of the 15 before it, every
-    256th those of the 255 before it, and so on. A row is thus rewritten a logarithmic number of
-    times, and a read opens a logarithmic number of folders.
+    With ``file_order``, every batch is written in that order. Merged folders are sorted by
+    ``merged_order``, else by the file order or the keys.
     """
 
     def __init__(
@@ -121,27 +206,19 @@ class KeyedTable:
         keys: Sequence[str],
         file_format: str = "parquet",
         file_order: Order = (),
+        merged_order: Order = (),
     ) -> None:
-        self._log = BatchLog(spark, path, f"{schema}, revision bigint", file_format)
+        super().__init__(BatchLog(spark, path, f"{schema}, revision bigint", file_format))
         self._keys = keys
         self._file_order = file_order
-
-    def has(self, batch_id: int) -> bool:
-        return self._log.has(batch_id)
+        self._merged_order = merged_order or file_order or keys
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key, unless this batch has done so already."""
-        if self.has(batch_id):
-            return
-        rows = rows.selectExpr("*", f"{batch_id}L AS revision")
-        absorbed = [each for each in self._live(batch_id) if each >= _first_covered(batch_id)]
-        if absorbed:
-            earlier = self._log.read(absorbed)
-            rows = self._latest(earlier.union(rows.select(earlier.columns)))
-        self._log.append(rows.orderBy(*self._file_order) if self._file_order else rows, batch_id)
+        self._add(rows.orderBy(*self._file_order) if self._file_order else rows, batch_id)
 
     def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch.
+        """The current rows, or those that were current ``before`` a recent batch.
 
         ``where`` is applied while scanning. It must hold for a row's later revisions whenever it
         holds for an earlier one, as any condition on the keys does.
@@ -150,23 +227,8 @@ class KeyedTable:
         rows = self._log.read(live).where(where)
         return (self._latest(rows) if len(live) > 1 else rows).drop("revision")
 
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        return self._log.read([batch_id]).where(f"revision = {batch_id}").drop("revision")
-
-    def superseded(self) -> list[int]:
-        """The batches whose folders no read or replay needs, for a retention policy to expire."""
-        stored = self._log.batch_ids()
-        needed = {*self._live(None), *self._live(max(stored, default=0))}
-        return [batch_id for batch_id in stored if batch_id not in needed]
-
-    def _live(self, before: int | None) -> list[int]:
-        live = []
-        for batch_id in reversed(self._log.batch_ids()):
-            if before is None or batch_id < before:
-                live.append(batch_id)
-                before = _first_covered(batch_id)
-        return live
+    def _merged(self, revisions: DataFrame) -> DataFrame:
+        return self._latest(revisions).orderBy(*self._merged_order)
 
     def _latest(self, revisions: DataFrame) -> DataFrame:
         return first_of_each(revisions, self._keys, [F.desc("revision")])

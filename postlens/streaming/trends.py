@@ -6,8 +6,10 @@ import itertools
 from collections.abc import Callable
 from contextlib import nullcontext
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import posts, sketches, tokens, trends
 from postlens.operators.stemming import Stemmer
@@ -15,14 +17,32 @@ from postlens.operators.topics import TopicIndex
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.primitives.word_table import WordTable
-from postlens.streaming.job import PostTally
+from postlens.sources.files import read_files, write_files
+from postlens.sources.folders import Folder
+from postlens.streaming.job import Ledger, PostTally
+from postlens.streaming.tables import time_span
 from postlens.streaming.windowed import WindowJob
 
+Show = Callable[[str], object]
+
+_CURRENT = "current"
+_CURRENT_ROWS = trends.TREND_ROWS.replace("window_start", "window_end")
+
+
+def _show_windows(rows: DataFrame, order: str, line: Column, show: Show) -> None:
+    """Show each window's few lines under its time, fetching one partition of them at a time."""
+    lines = rows.select(F.unix_seconds("window_start").alias("start"), order, line.alias("line"))
+    in_order = lines.orderBy("start", order).toLocalIterator()
+    for start, own in itertools.groupby(in_order, key=lambda row: row.start):
+        heading = f"--- {datetime.fromtimestamp(start, UTC):%Y-%m-%d %H:%M:%S} UTC ---"
+        show("\n".join([heading, *(row.line for row in own)]))
+
 
 class TrendsJob(WindowJob):
     """From deliveries: each window's top words by hashtag and retweet status, as JSON lines.
 
-    With a ``limit``, the job stops after the batch that takes the number of posts above it.
+    With a ``limit``, the job stops after the five seconds that take the number of posts above it.
+    ``show`` is given the ten leading rows, as JSON, of every window that a batch has changed.
     """
 
     pane_schema = trends.PANE_FACTS
@@ -40,34 +60,80 @@ class TrendsJob(WindowJob):
         top: int | None = trends.TOP_TRENDS,
         topics: TopicIndex | None = None,
         limit: int | None = None,
+        show: Show | None = None,
     ) -> None:
         super().__init__(spark, output, window)
         self._stop_words = stop_words
         self._stemmer = stemmer
         self._top = top
         self._topics = topics
-        self._limit = limit
+        self._show = show
         self._tally = PostTally(self, limit)
 
     def fixed_settings(self) -> dict[str, object]:
-        return {**super().fixed_settings(), "top": self._top, "limit": self._limit}
+        return {**super().fixed_settings(), "top": self._top, **self._tally.settings()}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return posts.resolve(stream).select("received_at", "body", "is_retweet")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._tally.admits(batch_id):
-            selection = cached(self._topics.filter(batch)) if self._topics else nullcontext(batch)
-            with selection as followed:
-                super().process(followed, batch_id)
-                self._tally.add(batch_id, followed.count())
+        with cached(self._topics.filter(batch)) if self._topics else nullcontext(batch) as followed:
+            due = self._tally.admit(followed, batch_id)
+            super().process(followed.limit(0) if due is None else due, batch_id)
+        if self._show:
+            leading = self.table.changes(batch_id).where(f"rank <= {trends.TOP_TRENDS}")
+            as_json = F.to_json(F.struct("rank", "word", "total_count", "hashtags"))
+            _show_windows(leading, "rank", as_json, self._show)
 
     def panes(self, batch: DataFrame) -> DataFrame:
         tokenised = tokens.tokenise_for_trends(batch, self._stop_words, self._stemmer)
         return trends.count_facts(tokenised, self.window.pane())
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return trends.top_word_trends(panes, self.window, self._top)
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return trends.top_word_trends(panes, window, self._top)
+
+
+class CurrentTrendsJob(TrendsJob):
+    """A :class:`TrendsJob` that also keeps every word of the newest window in ``current``.
+
+    That is a plain Parquet folder, replaced after each batch. The newest window is the first to end
+    after the latest delivery, so even one without text lets old words expire.
+    """
+
+    @cached_property
+    def _clock(self) -> Ledger:
+        return Ledger(self.spark, self.path("clock"), latest=None)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.output)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("received_at", "text", "retweeted_status")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(super().prepare(batch), batch_id)
+        times = time_span(self._tally.in_time(batch, batch_id), "received_at")
+        latest = self._clock.advance(batch_id, "latest", times and times[1])
+        if latest is None:
+            return
+        length, slide = self.window.length, self.window.slide
+        start = self.window.starting(latest - length + 1, latest - length + slide).first
+        ranked = trends.window_trends(self.pane_log.between(start, start + length - 1))
+        report = ranked.selectExpr(f"timestamp_seconds({start + length}) AS window_end", "*")
+        draft = self._folder.draft()
+        write_files(report, draft)
+        self._folder.retire(_CURRENT)
+        self._folder.publish(draft, _CURRENT)
+
+    def result(self) -> DataFrame:
+        return read_current_trends(self.spark, self.output)
+
+
+def read_current_trends(spark: SparkSession, output: str) -> DataFrame:
+    """What a :class:`CurrentTrendsJob` last stored under ``output``, if anything."""
+    folder = Folder(spark, output)
+    return read_files(spark, folder.child(_CURRENT) if folder.has(_CURRENT) else [], _CURRENT_ROWS)
 
 
 class PreviewJob(WindowJob):
@@ -86,7 +152,7 @@ class PreviewJob(WindowJob):
         output: str,
         window: Sliding = posts.PREVIEW_WINDOW,
         topics: TopicIndex | None = None,
-        show: Callable[[str], object] | None = print,
+        show: Show | None = print,
     ) -> None:
         super().__init__(spark, output, window)
         self._topics = topics
@@ -99,20 +165,13 @@ class PreviewJob(WindowJob):
         is_replay = self.table.has(batch_id)
         super().process(self._topics.filter(batch) if self._topics else batch, batch_id)
         if self._show and not is_replay:
-            self._show_windows(self.table.changes(batch_id))
+            _show_windows(self.table.changes(batch_id), "position", F.col("text"), self._show)
 
     def panes(self, batch: DataFrame) -> DataFrame:
         return posts.opening_posts(batch, self.window)
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return posts.preview(panes, self.window)
-
-    def _show_windows(self, rows: DataFrame) -> None:
-        in_order = rows.orderBy("window_start", "position")
-        lines = in_order.selectExpr("unix_seconds(window_start)", "text").toLocalIterator()
-        for start, texts in itertools.groupby(lines, key=lambda line: line[0]):
-            heading = f"--- {datetime.fromtimestamp(start, UTC):%Y-%m-%d %H:%M:%S} UTC ---"
-            self._show("\n".join([heading, *(text for _, text in texts)]))
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return posts.preview(panes, window)
 
 
 class HashtagCountJob(WindowJob):
@@ -133,8 +192,8 @@ class HashtagCountJob(WindowJob):
     def panes(self, batch: DataFrame) -> DataFrame:
         return trends.hashtag_fact_panes(batch, self.window)
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return self.window.totals(panes, ["hashtag"], ["facts"])
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return window.totals(panes, ["hashtag"], ["facts"])
 
 
 class TopHashtagJob(HashtagCountJob):
@@ -143,8 +202,8 @@ class TopHashtagJob(HashtagCountJob):
     schema = "window_start timestamp, rank int, hashtag string, facts bigint"
     keys = ("window_start", "rank")
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return self.window.most_frequent(panes, "hashtag", "facts", trends.TOP_TRENDS)
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return window.most_frequent(panes, "hashtag", "facts", trends.TOP_TRENDS)
 
 
 class VocabularySizeJob(WindowJob):
@@ -165,5 +224,5 @@ class VocabularySizeJob(WindowJob):
     def panes(self, batch: DataFrame) -> DataFrame:
         return sketches.vocabulary_panes(batch, self.window)
 
-    def report(self, panes: DataFrame) -> DataFrame:
-        return sketches.window_vocabulary(panes, self.window)
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        return sketches.window_vocabulary(panes, window)

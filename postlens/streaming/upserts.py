@@ -6,6 +6,7 @@ so a batch costs what it holds and not what the table holds, and hot keys are co
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict
 from typing import Self
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 
 from postlens.operators import feed, messages, posts, tokens, totals
 from postlens.operators.sentiment import SENTIMENT_WINDOW
+from postlens.primitives.reuse import materialise
 from postlens.primitives.windows import Sliding
 from postlens.sources.bus import POSTS_TOPIC
+from postlens.sources.swapped import SwappedTable
 from postlens.streaming.job import StreamJob, run_side_by_side
 from postlens.streaming.tables import BatchLog, KeyedTable
 
+SEGMENTS = 4
+
 
 def new_earliest_deliveries(
     stream: DataFrame, *columns: Column | str, also: Sequence[Column] = ()
@@ -41,10 +46,13 @@ class UpsertJob(StreamJob):
     output_mode = "update"
     schema: str
     keys: tuple[str, ...]
+    merged_order: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, self.path("table"), self.schema, self.keys)
+        self.table = KeyedTable(
+            spark, self.path("table"), self.schema, self.keys, merged_order=self.merged_order
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
@@ -57,6 +65,46 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
+class PostTableJob(StreamJob):
+    """Keeps the folder ``table`` as plain Parquet that holds each post's ``id`` exactly once.
+
+    A post stays in one of the ``segments`` of the batch that first carried it, which the state
+    store remembers. New posts thus only add folders, and a changed post has its own segment
+    rewritten without a search. Replaced files are deleted if this run wrote them; those of an
+    earlier run are kept in ``table/_retired``, which readers skip.
+    """
+
+    output_mode = "update"
+    schema: str
+
+    def __init__(self, spark: SparkSession, output: str, segments: int = SEGMENTS) -> None:
+        super().__init__(spark, output)
+        self._segments = segments
+        self.table = SwappedTable(spark, self.path("table"), self.schema, "segment")
+
+    def fixed_settings(self) -> dict[str, object]:
+        return {"segments": self._segments}
+
+    @abstractmethod
+    def fold(self, stream: DataFrame, first_segment: Column) -> DataFrame:
+        """Aggregate the stream by ``id``, with ``first_segment`` among the aggregates."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        segment = f"concat(unix_millis(min(read_at)), '_', pmod(hash(id), {self._segments}))"
+        stamped = stream.withColumn("read_at", F.current_timestamp())
+        return self.fold(stamped, F.expr(f"{segment} AS segment"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.finish()
+        changed = materialise(batch)
+        segments = [row.segment for row in changed.select("segment").distinct().collect()]
+        unchanged = self.table.read_parts(segments).join(changed, "id", "anti")
+        self.table.replace_parts(unchanged.unionByName(changed).hint("rebalance", "segment"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("segment")
+
+
 class QuarantineJob(StreamJob):
     """From feed lines: those that are neither blank nor a JSON object."""
 
@@ -74,7 +122,7 @@ class QuarantineJob(StreamJob):
         return self._lines.read()
 
 
-class PostStateJob(UpsertJob):
+class PostStateJob(PostTableJob):
     """From feed lines: one row per post, following its redeliveries and delete notices.
 
     Broken lines cannot pass through the aggregation, so a second query quarantines them.
@@ -83,31 +131,30 @@ class PostStateJob(UpsertJob):
     schema = """
         id bigint, deliveries bigint, first_received_at timestamp, deleted boolean, text string
     """
-    keys = ("id",)
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, segments: int = SEGMENTS) -> None:
+        super().__init__(spark, output, segments)
         self.quarantine = QuarantineJob(spark, self.path("quarantine"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed.post_states(feed.parse_lines(stream))
+    def fold(self, stream: DataFrame, first_segment: Column) -> DataFrame:
+        return feed.post_states(feed.parse_lines(stream), first_segment)
 
     def run(self, stream: DataFrame, every_seconds: float | None = None) -> Self:
         run_side_by_side([(self, stream), (self.quarantine, stream)], every_seconds)
         return self
 
 
-class FirstDeliveryJob(UpsertJob):
+class FirstDeliveryJob(PostTableJob):
     """From deliveries: each post once, as it first arrived, whatever the reading order.
 
     A repeat writes nothing. Only a delivery that turns out to be earlier replaces a post's row.
     """
 
     schema = "id bigint, received_at timestamp, user_id bigint, text string, is_retweet boolean"
-    keys = ("id",)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_earliest_deliveries(stream, "user_id", "text", posts.retweet_flag())
+    def fold(self, stream: DataFrame, first_segment: Column) -> DataFrame:
+        columns = "user_id", "text", posts.retweet_flag()
+        return new_earliest_deliveries(stream, *columns, also=[first_segment])
 
 
 class WordTotalsJob(UpsertJob):

@@ -11,36 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.primitives.joins import skew_safe_join
 from postlens.primitives.windows import Sliding
 from postlens.streaming.job import StreamJob
-from postlens.streaming.tables import KeyedTable, TimedLog
+from postlens.streaming.tables import KeyedTable, PaneLog
 
 
 class WindowedReport:
     """Keeps a table of per-window rows equal to ``report`` over all panes seen so far.
 
-    Each batch stores its own pane aggregates and recomputes just the windows they fall in. Unlike
+    Each batch stores its own pane aggregates and works out just the windows they fall in. Unlike
     a streaming aggregation, this can rank within a window, holds no state per overlapping window,
-    and needs no watermark to stay bounded.
+    and needs no watermark to stay bounded. One batch per slide is the pace that suits it.
     """
 
     def __init__(
         self,
         window: Sliding,
-        panes: TimedLog,
-        report: Callable[[DataFrame], DataFrame],
+        panes: PaneLog,
+        report: Callable[[DataFrame, Sliding], DataFrame],
         table: KeyedTable,
         looks_back: bool = False,
     ) -> None:
         """Set ``looks_back`` if a window's rows also depend on the window before it.
 
-        ``report`` may be given several rows per pane and key. More rows may change or add rows of
-        its result, but must not remove any.
+        ``report`` gets panes, maybe several rows per pane and key, and the windows that are wanted.
+        More rows may change or add rows of its result, but must not remove any.
         """
         self._window = window
         self._panes = panes
         self._report = report
         self._table = table
         self._knock_on = window.slide if looks_back else 0
-        self._reach = window.length + self._knock_on
 
     def update(self, panes: DataFrame, batch_id: int) -> None:
         self._panes.append(panes, batch_id)
@@ -52,27 +51,22 @@ class WindowedReport:
         span = self._panes.span(batch_id)
         if span is None:
             return self._table.read(before=0)
-        first, last = span
-        nearby = self._panes.overlapping(first - self._reach, last + self._reach)
-        if nearby == [batch_id]:
-            return self._report(self._panes.read(nearby))
-        panes = self._panes.read(nearby).where(
-            f"pane BETWEEN {first - self._reach} AND {last + self._reach}"
-        )
-        if last - first >= self._window.length:
-            return self._revise_scattered(self._panes.read([batch_id]), panes)
-        starts = f"{first - self._window.length + 1} AND {last + self._knock_on}"
-        return self._report(panes).where(f"unix_seconds(window_start) BETWEEN {starts}")
-
-    def _revise_scattered(self, fresh: DataFrame, panes: DataFrame) -> DataFrame:
+        first, last = span[0] - self._window.length + 1, span[1] + self._knock_on
+        wanted = self._window.starting(first - self._knock_on, last)
+        panes = self._panes.between(wanted.first, wanted.last + wanted.length - 1)
+        if batch_id > 0 and span[1] - span[0] >= wanted.length:
+            return self._revise_scattered(self._panes.changes(batch_id), panes, wanted)
+        return self._report(panes, wanted).where(f"unix_seconds(window_start) >= {first}")
+
+    def _revise_scattered(self, fresh: DataFrame, panes: DataFrame, wanted: Sliding) -> DataFrame:
         """Revise around each fresh pane, so that a late row does not drag in all the time since."""
-        block = f"floor(pane / {self._reach})"
+        block = f"floor(pane / {wanted.length + self._knock_on})"
         blocks = fresh.selectExpr(f"explode(sequence({block} - 1, {block} + 1)) AS _near")
         placed = panes.selectExpr("*", f"{block} AS _near")
         needed = skew_safe_join(placed, blocks.distinct(), ["_near"], "semi").drop("_near")
         touched = fresh.selectExpr(f"explode(array(pane, pane + {self._knock_on})) AS pane")
         windows = self._window.spread(touched.distinct()).distinct()
-        return skew_safe_join(self._report(needed), windows, ["window_start"], "semi")
+        return skew_safe_join(self._report(needed, wanted), windows, ["window_start"], "semi")
 
 
 class WindowJob(StreamJob):
@@ -88,8 +82,10 @@ class WindowJob(StreamJob):
         super().__init__(spark, output)
         self.window = window
         self.table = KeyedTable(spark, self.path("table"), self.schema, self.keys, self.file_format)
-        panes = TimedLog(spark, self.path("panes"), self.pane_schema, "pane")
-        self._windows = WindowedReport(window, panes, self.report, self.table, self.looks_back)
+        self.pane_log = PaneLog(spark, self.path("panes"), self.pane_schema)
+        self._windows = WindowedReport(
+            window, self.pane_log, self.report, self.table, self.looks_back
+        )
 
     def fixed_settings(self) -> dict[str, object]:
         return asdict(self.window)
@@ -99,8 +95,8 @@ class WindowJob(StreamJob):
         """Aggregate one batch per pane."""
 
     @abstractmethod
-    def report(self, panes: DataFrame) -> DataFrame:
-        """The rows of every window, from the panes of any number of batches."""
+    def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
+        """The rows of the given windows, from the panes of any number of batches."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._windows.update(self.panes(batch), batch_id)

@@ -7,6 +7,7 @@ import shlex
 import pytest
 
 from postlens.cli import build_parser, main
+from postlens.cli.options import every_seconds
 from tests.builders import Inbox, at, frame, line, message, point, post, tuples
 
 FEED = [
@@ -41,16 +42,20 @@ def test_standard_settings():
         return build_parser().parse_args([command, "--input=in", "--output=out"])
 
     trends, archive, sentiment = parse("trends"), parse("archive"), parse("sentiment")
-    assert (trends.window, trends.slide, trends.interval, trends.limit) == (900, 15, 5, 60_000)
+    assert (trends.window, trends.slide, trends.limit) == (900, 15, 60_000)
+    assert every_seconds(trends, trends.slide) == 15
     assert (archive.limit, archive.interval, archive.files) == (10_000, 10, 1)
     assert (sentiment.window_minutes, sentiment.slide_seconds) == (5, 30)
 
 
-def test_trends_with_the_built_in_english_lists(postlens, stored):
-    command = "trends --once --window 60 --slide 60 --limit none --stop-words ' daily ,x'"
+def test_trends_with_the_built_in_english_lists(postlens, stored, tmp_path, capsys):
+    command = "trends --once --show --window 60 --slide 60 --limit none --stop-words ' daily ,x'"
     postlens(command, "posts", [post(1, 0, "The women running daily"), post(2, 1, "a woman")])
     rows = stored("table", "rank", "word", "total_count", file_format="json")
     assert rows == [(1, "woman", 2), (2, "run", 1)]
+    assert 'UTC ---\n{"rank":1,"word":"woman"' in capsys.readouterr().out
+    main(["current", f"{tmp_path}/out"])
+    assert "|woman|" in capsys.readouterr().out
 
 
 def test_trends_of_all_words_with_stored_roots(spark, postlens, stored, tmp_path):
@@ -101,6 +106,12 @@ def test_archive_and_collect(postlens, stored, command, kept):
     assert stored("posts", "id", file_format="json") == [(id,) for id in range(kept)]
 
 
+def test_compact(postlens, stored, tmp_path):
+    postlens("archive --once", "posts", [post(1, 0), post(2, 3600)])
+    main(["compact", f"{tmp_path}/out"])
+    assert stored("compacted", "id", "hour") == [(1, "2024-03-09_23"), (2, "2024-03-10_00")]
+
+
 def test_raw_feed_text_serves_as_posts_and_as_feed_lines(spark, stored, tmp_path):
     original = {"id": 1, "text": "whole", "user": {"id": 7}}
     raw = tmp_path / "feed.txt"

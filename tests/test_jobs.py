@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from postlens.operators import word_lists
+from postlens.operators.english import EnglishStemmer
 from postlens.operators.stemming import RuleStemmer
 from postlens.operators.topics import TopicIndex, parse_topics
 from postlens.primitives.windows import Sliding
@@ -17,7 +18,7 @@ from postlens.streaming.debuts import EarlyRetweetJob, NewWordJob
 from postlens.streaming.hashtags import CreationTimeJob, EpisodeJob
 from postlens.streaming.ingest import DecodeJob, IngestJob
 from postlens.streaming.sentiment import MoodJob, NegativeTurnJob, SentimentJob, run_end_to_end
-from postlens.streaming.trends import PreviewJob, TrendsJob
+from postlens.streaming.trends import CurrentTrendsJob, PreviewJob, TrendsJob
 from postlens.streaming.upserts import (
     BusProgressJob,
     FirstDeliveryJob,
@@ -62,7 +63,7 @@ def tea(spark):
 
 
 def json_lines(folder):
-    files = sorted(folder.glob("batch=*/*.json"))
+    files = sorted(folder.glob("batch=*/**/*.json"))
     return [json.loads(text) for file in files for text in file.read_text().splitlines()]
 
 
@@ -72,7 +73,7 @@ def test_trends_filter_by_topic_write_json_and_stop_above_the_limit(
     stemmer = RuleStemmer(frame(spark, [], "suffix_rules"), frame(spark, [], "irregular_forms"))
     deliveries = inbox("posts")
     deliveries.deliver([post(1, 0, "the tea #Hot"), retweet(2, 1, 1, "tea"), post(3, 2, "coffee")])
-    deliveries.deliver([post(4, 3, "tea again")])
+    deliveries.deliver([post(4, 5, "tea again")])
     job = TrendsJob(spark, output, stop_words, stemmer, MINUTES, topics=tea, limit=1)
     job.run(deliveries.stream(), every_seconds=0.1)
 
@@ -130,17 +131,24 @@ def test_the_archive_has_the_asked_files_and_replays(spark, inbox, output, tmp_p
     ArchiveJob(spark, output, limit=10, files_per_interval=3).run(deliveries.stream(), 0.1)
 
     folder = tmp_path / "job" / "posts"
-    assert len(list(folder.glob("batch=*/*.json"))) == 3
+    assert len(list(folder.glob("batch=*/interval=*/*.json"))) == 3
     assert sorted(row["id"] for row in json_lines(folder)) == list(range(30))
     replay = stream_files(spark, str(folder), POSTS, "json")
     recount = RunningCountJob(spark, str(tmp_path / "recount")).run(replay)
     assert tuples(recount.result()) == [(at(0), 30, 30)]
 
 
+def test_a_backlog_is_archived_by_interval_and_cut_at_the_limit(spark, inbox, output, tmp_path):
+    backlog = inbox("posts").deliver([post(id, id) for id in range(500)])
+    job = ArchiveJob(spark, output, limit=100).run(backlog)
+    assert sorted(tuples(job.result(), "id")) == [(id,) for id in range(110)]
+    assert len(list((tmp_path / "job" / "posts").rglob("part-*.json"))) == 11
+
+
 def test_a_job_that_has_passed_its_limit_is_finished(spark, inbox, output):
     deliveries = inbox("posts")
     for id in range(2):
-        job = ArchiveJob(spark, output, limit=0).run(deliveries.deliver([post(id, id)]))
+        job = ArchiveJob(spark, output, limit=0).run(deliveries.deliver([post(id, 10 * id)]))
         assert tuples(job.result(), "id") == [(0,)]
     with pytest.raises(ValueError, match="was written with"):
         ArchiveJob(spark, output, limit=None).run(deliveries.stream())
@@ -182,13 +190,27 @@ def test_ingest_logs_payloads_when_publishing_is_off(spark, inbox, output, tea,
     assert FEED[0]["payload"] in caplog.text
 
 
-def test_a_repeated_delivery_is_not_passed_on_again(spark, inbox, output):
+def test_a_plain_read_finds_each_post_once_and_repeats_write_nothing(spark, inbox, output):
     deliveries = inbox("posts")
-    FirstDeliveryJob(spark, output).run(deliveries.deliver([post(id, 10) for id in (1, 2, 3)]))
-    again = [post(1, 10), post(2, 90_000), post(3, 5, "earlier"), post(4, 10)]
-    job = FirstDeliveryJob(spark, output).run(deliveries.deliver(again))
-    assert sorted(tuples(job.table.changes(1), "id", "text")) == [(3, "earlier"), (4, "words")]
-    assert job.result().count() == 4
+
+    def stored_after(rows):
+        FirstDeliveryJob(spark, output).run(deliveries.deliver(rows))
+        return spark.read.parquet(f"{output}/table")
+
+    files = set(stored_after([post(id, 10) for id in range(20)]).inputFiles())
+    assert set(stored_after([post(1, 10), post(2, 90_000)]).inputFiles()) == files
+    table = stored_after([post(3, 5, "earlier"), post(20, 10)])
+    texts = sorted(tuples(table, "id", "text"))
+    assert texts == [(id, "earlier" if id == 3 else "words") for id in range(21)]
+    assert len(files - set(table.inputFiles())) == 1
+
+
+def test_deleted_text_leaves_the_files_of_the_table(spark, inbox, output, tmp_path):
+    lines = inbox("feed_lines")
+    lines.deliver(FEED)
+    PostStateJob(spark, output).run(lines.deliver([line(9, 5, {"delete": {"status": {"id": 2}}})]))
+    files = map(str, (tmp_path / "job" / "table").rglob("*.parquet"))
+    assert sorted(tuples(spark.read.parquet(*files), "id", "text")) == [(1, "RT"), (2, None)]
 
 
 def test_a_stopped_consumer_leaves_the_rest_to_its_successor(spark, inbox, output):
@@ -224,8 +246,8 @@ def test_producer_and_consumer_resume_independently(spark, inbox, output, tea, l
 
 
 def test_live_jobs_run_side_by_side_until_one_fails(spark, inbox, output, tea, stop_words, lexicon):
-    def refuse(start, messages, words):
-        raise RuntimeError(f"made-up failure after {messages} message")
+    def refuse(window):
+        raise RuntimeError(f"made-up failure after {window.messages} message")
 
     producer = IngestJob(spark, f"{output}/producer", tea)
     consumer = SentimentJob(spark, f"{output}/consumer", stop_words, lexicon, handler=refuse)
@@ -240,8 +262,9 @@ def test_each_window_is_handed_over_with_its_count_and_sorted_words(
     log = [message(0, 0, "good tea #a #b"), message(1, 1, "tea"), message(2, 61, b"\xff")]
     handed = []
 
-    def handler(start, messages, words):
-        handed.append((start, messages, tuples(words)))
+    def handler(window):
+        assert window.leading_words == tuples(window.words())
+        handed.append((window.start, window.messages, window.leading_words))
 
     job = SentimentJob(spark, output, stop_words, lexicon, MINUTES, handler=handler)
     job.run(inbox("bus_messages").deliver(log))
@@ -263,13 +286,51 @@ def test_a_watermark_retires_counters_only_when_asked_for(spark, inbox, output):
     assert dict(tuples(bounded.result(), "window_start", "messages")) == {at(0): 1, at(600): 2}
 
 
-def test_an_alert_is_written_once_and_a_late_post_can_move_the_turn(spark, inbox, output, lexicon):
+def test_alerts_wait_for_their_window_and_late_posts_amend_them(spark, inbox, output, lexicon):
     log = inbox("bus_messages")
-    for offset, seconds in enumerate([60, 61, 0]):
+    passing_gloom = [(0, "awful #sun"), (1, "perfect #sun")]
+    timely = [(120, "awful #rain"), (121, "awful #rain"), (180, "awful #fog")]
+    late = [(122, "awful #rain"), (60, "awful #rain")]
+    for offset, (seconds, text) in enumerate([*passing_gloom, *timely, *late]):
+        log.deliver([message(offset, seconds, text)])
+    for _ in range(2):
         job = NegativeTurnJob(spark, output, lexicon, MINUTES, min_posts=1)
-        job.run(log.deliver([message(offset, seconds, "awful #rain")]))
-    assert sorted(tuples(job.alerts.read(), "window_start")) == [(at(0),), (at(60),)]
-    assert tuples(job.result()) == [(at(0), "#rain", 1, -1.0)]
+        job.run(log.stream()).close()
+
+    written = spark.read.parquet(f"{output}/alerts").orderBy("entry", "window_start")
+    assert tuples(written, "action", "hashtag", "window_start", "posts") == [
+        ("raised", "#rain", at(120), 2),
+        ("corrected", "#rain", at(120), 3),
+        ("raised", "#rain", at(60), 1),
+        ("withdrawn", "#rain", at(120), 3),
+        ("raised", "#fog", at(180), 1),
+    ]
+    assert sorted(tuples(job.result())) == [(at(60), "#rain", 1, -1.0), (at(180), "#fog", 1, -1.0)]
+
+
+def test_a_restart_under_other_thresholds_is_refused(spark, inbox, output, lexicon):
+    stream = inbox("bus_messages").stream()
+    NegativeTurnJob(spark, output, lexicon).run(stream)
+    for other in ({"min_posts": 1}, {"threshold": 0}):
+        with pytest.raises(ValueError, match="was written with"):
+            NegativeTurnJob(spark, output, lexicon, **other).run(stream)
+    assert "max_delay" in CreationTimeJob(spark, output).fixed_settings()
+
+
+def test_current_trends_are_shown_and_expire_with_any_delivery(spark, inbox, output, stop_words):
+    deliveries, shown = inbox("posts"), []
+
+    def current_after(*rows):
+        lists = stop_words, EnglishStemmer()
+        job = CurrentTrendsJob(spark, output, *lists, Sliding(60, 30), show=shown.append)
+        job.run(deliveries.deliver(list(rows)))
+        return sorted(tuples(spark.read.parquet(f"{output}/current"), "window_end", "rank", "word"))
+
+    assert current_after(post(1, 0, "tea")) == [(at(30), 1, "tea")]
+    heading, row = shown[-1].splitlines()
+    assert (heading, json.loads(row)["word"]) == ("--- 2024-03-09 23:00:00 UTC ---", "tea")
+    assert current_after(post(2, 31, "jam"), post(3, 60, None)) == [(at(90), 1, "jam")]
+    assert current_after(post(4, 1, "late")) == [(at(90), 1, "jam")]
 
 
 def test_late_and_undated_posts_are_set_aside_with_the_reason(spark, inbox, output):
@@ -299,7 +360,8 @@ def test_a_late_post_moves_a_debut_without_announcing_it_again(spark, inbox, out
     deliveries.deliver([post(9, 0, "comet nova"), post(8, 0, "comet")])
     job = NewWordJob(spark, output, stop_words).run(deliveries.deliver([post(1, 9000, "nova")]))
     assert sorted(tuples(job.result())) == [("comet", at(0), 8, 3), ("nova", at(0), 9, 1)]
-    assert tuples(job.announced(1), "word") == [("nova",)]
+    announced = tuples(spark.read.parquet(f"{output}/announcements"), "word", "first_id")
+    assert sorted(announced) == [("comet", 5), ("nova", 9)]
 
 
 def test_an_earlier_delivery_can_change_what_a_post_is(spark, inbox, output):

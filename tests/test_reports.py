@@ -5,6 +5,7 @@ import pytest
 
 from postlens.plans.catalogue import reports, statements
 from postlens.schemas import TABLES
+from postlens.session import overridden
 from tests.comparison import assert_same_rows, run_sql
 
 # Between them, these take every path that is reserved for large word lists, joins and hot keys.
@@ -15,7 +16,12 @@ USING_SIZE_LIMITS = [
     "word_totals_join",
     "collocation_scorer",
     "early_retweets",
+    "word_trends",
+    "trends_job",
+    "sentiment_job",
 ]
+# The test session interprets plans, which is quicker on a few rows; users get compiled ones.
+ALSO_COMPILED = ["trends_job", "ingest_topics_job", "sentiment_job", "preview_job", "archive_job"]
 SENSITIVE_TO_EMPTY_INPUT = [
     "trends_job",
     "trends_backfill",
@@ -56,6 +62,12 @@ def test_strategies_for_huge_data_give_the_same_rows(spark, odd_tables, as_if_hu
     check(spark, name, odd_tables)
 
 
+@pytest.mark.parametrize("name", ALSO_COMPILED)
+def test_compiled_plans_give_the_same_rows(spark, odd_tables, name):
+    with overridden(spark, {"spark.sql.codegen.wholeStage": "true"}):
+        check(spark, name, odd_tables)
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_empty_tables_give_no_rows(spark, empty_tables, name):
     assert reports()[name](spark, empty_tables).isEmpty()

@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, run_sql
 # For each report: the table it streams, its job, and the word lists that the job takes.
 JOBS = {
     "trends_job": ("posts", trends.TrendsJob, Corpus.stop_words, Corpus.stemmer),
+    "current_trends": ("posts", trends.CurrentTrendsJob, Corpus.stop_words, Corpus.stemmer),
     "preview_job": ("posts", trends.PreviewJob),
     "archive_job": ("posts", collection.ArchiveJob),
     "running_post_count": ("posts", collection.RunningCountJob),
@@ -71,6 +72,8 @@ def test_job_reaches_the_one_pass_answer(spark, odd_tables, tmp_path, name):
     restarted().run(inbox.deliver(first))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         dying_before_commit(restarted()).run(inbox.deliver(second))
-    restarted().run(inbox.deliver(third))
+    finished = restarted().run(inbox.deliver(third))
+    if isinstance(finished, sentiment.NegativeTurnJob):
+        finished.close()
 
     assert_same_rows(restarted().result(), run_sql(statements()[name], odd_tables))

@@ -10,13 +10,16 @@ from postlens.operators import trends
 from postlens.operators.landing import LandingReport, LandingZone
 from postlens.plans import ingestion, sentiment, text
 from postlens.plans.trends import ordered_rollup
+from postlens.primitives.windows import Sliding
 from postlens.schemas import MESSAGE_VALUE, conform
 from postlens.session import overridden
-from postlens.streaming.tables import KeyedTable, TimedLog
+from postlens.streaming.tables import KeyedTable, PaneLog, TimedLog
+from postlens.streaming.windowed import WindowedReport
 from tests.builders import at, frame, line, tuples
 from tests.comparison import assert_same_rows
 
 PAIRS = "key int, value int"
+PANES = "pane bigint, n bigint"
 TOKENISED = "received_at timestamp, words array<string>, hashtags array<string>, is_retweet boolean"
 
 
@@ -69,6 +72,26 @@ def test_a_timed_log_finds_batches_by_their_folder_names(spark, tmp_path):
     assert log.overlapping(11, 30) == [2, 3]
 
 
+def test_a_live_batch_reads_one_window_from_few_folders_however_old_the_job(spark, tmp_path):
+    window, reads = Sliding(20, 1), []
+
+    def report(panes, wanted):
+        reads.append((len({file.parent for file in files_behind(panes)}), panes.count(), wanted))
+        return wanted.totals(panes, [], ["n"])
+
+    schema = "window_start timestamp, n bigint"
+    table = KeyedTable(spark, f"{tmp_path}/table", schema, ["window_start"])
+    live = WindowedReport(window, PaneLog(spark, f"{tmp_path}/panes", PANES), report, table)
+    for batch_id in range(33):
+        live.update(frame(spark, [(batch_id, 1)], PANES), batch_id)
+
+    assert all(folders <= 17 and rows <= 20 for folders, rows, _ in reads)
+    assert all(wanted.last - wanted.first < 20 for *_, wanted in reads)
+    assert all(len(list(tmp_path.glob(f"{name}/batch=*"))) <= 18 for name in ("table", "panes"))
+    every_pane = frame(spark, [(pane, 1) for pane in range(33)], PANES)
+    assert_same_rows(table.read(), window.totals(every_pane, [], ["n"]))
+
+
 def test_landing_accounts_for_every_line_and_adds_each_once(spark, tmp_path):
     # The second line is broken on purpose.
     lines = [line(1, 0, {"text": "a"}), line(2, 0, "{"), line(3, 0, "")]
