@@ -18,10 +18,11 @@ from postlens.llm.tasks import Batches, spans, text_batches
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 8 * 2**20
 
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_000_000
+_CACHED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 5_000
 _WORDS_PER_OUTPUT = 200_000
-_TRIAL_TEXT = "It's one of  the 12 tests,\n\n  isn't it? Déjà vu ... \n"
+_TRIAL_TEXT = "It's one of  the 12 tests,\n\n  isn't it?\nDéjà vu.\n\nYes;\nno ... \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,8 +30,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """Cut texts where no token can reach across: before a space that follows a visible character.
+def split_words(texts: pa.Array, separators: bytes = b" ") -> tuple[pa.Array, Ragged]:
+    """Cut texts where no token can reach across: between a visible character and a separator.
 
     Returns the distinct words, which keep their white space, and each text as indices into them.
     Only printable ASCII and two-byte characters from U+00C0 count as visible; a cut that is
@@ -38,7 +39,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """
     text = Ragged.of_bytes(texts)
     data = text.values
-    spaces = np.flatnonzero(data == ord(" "))
+    spaces = np.flatnonzero(functools.reduce(np.logical_or, (data == b for b in separators)))
     last, lead = data[spaces - 1], data.take(spaces - 2, mode="clip")
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
@@ -48,34 +49,51 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, text.offsets))
 
 
+def safe_separators(definition: str) -> bytes:
+    """Where a tokenizer lets texts be cut: at spaces, and for most also at line breaks."""
+    encode = functools.partial(load_tokenizer(definition).encode, add_special_tokens=False)
+    for separators in (b" \n", b" "):
+        words, coded = split_words(pa.array([_TRIAL_TEXT]), separators)
+        by_word = [encode(word.decode()).ids for word in words.take(coded.values).to_pylist()]
+        if sum(by_word, []) == encode(_TRIAL_TEXT).ids:
+            return separators
+    raise ValueError("this tokenizer reads a text differently from its words")
+
+
 class WordCache:
-    """The list of numbers that ``convert`` gives for each word met; it starts anew when full."""
+    """The list of numbers that ``convert`` gives for each word met.
 
-    def __init__(self, convert: Callable[[list[str]], Ragged]) -> None:
-        self._convert = convert
-        self._forget()
+    When full, it keeps only the words that were met again since it was last full.
+    """
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_binary())
-        self._entries = self._convert([])
+    def __init__(self, convert: Callable[[list[str]], Ragged], separators: bytes) -> None:
+        self._convert = convert
+        self._separators = separators
+        self._state = pa.array([], pa.large_binary()), convert([]), np.empty(0, bool)
 
     def look_up(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """All entries, and each text as the numbers of its words' entries."""
-        if len(self._words) > _CACHED_WORDS:
-            self._forget()
-        words, coded = split_words(texts)
-        places = np.array(pc.index_in(words, self._words).fill_null(-1))
-        unknown = places < 0
-        new_words = words.filter(unknown)
-        places[unknown] = len(self._words) + np.arange(len(new_words))
+        known, entries, met_again = self._state
+        if len(known) > _CACHED_WORDS or known.nbytes > _CACHED_BYTES:
+            known, entries = known.filter(met_again), entries.filter(met_again)
+            met_again = np.zeros(len(known), bool)
+        words, coded = split_words(texts, self._separators)
+        matches = pc.index_in(known, words)
+        is_met = np.asarray(matches.is_valid())
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(is_met)
+
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new_words))
         strings = new_words.cast(pa.large_string())
         new_entries = [
             self._convert(strings[start : start + _WORDS_PER_CALL].to_pylist())
             for start in range(0, len(strings), _WORDS_PER_CALL)
         ]
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._entries = Ragged.joined([self._entries, *new_entries])
-        return self._entries, Ragged(places[coded.values], coded.offsets)
+        entries = Ragged.joined([entries, *new_entries])
+        met_again = np.pad(met_again | is_met, (0, len(new_words)))
+        self._state = pa.concat_arrays([known, new_words]), entries, met_again
+        return entries, Ragged(places[coded.values], coded.offsets)
 
 
 class Encoder:
@@ -86,16 +104,12 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = load_tokenizer(self.definition)
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
-        ids, words = _id_cache(self.definition).look_up(pa.array([_TRIAL_TEXT]))
-        whole = tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-        if ids.expand(words).values.tolist() != whole:
-            raise ValueError(f"{path} does not tokenise word by word")
+        self.separators = safe_separators(self.definition)
+        self.vocabulary_size = max(load_tokenizer(self.definition).get_vocab().values()) + 1
 
     def encode(self, batches: Batches, end_id: int) -> Iterator[tuple[pa.Array, Ragged]]:
         """Turn batches of ``(doc_id, text)`` into document ids and token ids, each with its end."""
-        cache = _id_cache(self.definition)
+        cache = _id_cache(self.definition, self.separators)
         for batch in text_batches(batches, BATCH_BYTES):
             entries, words = cache.look_up(batch["text"])
             for span in spans(words.lengths, _WORDS_PER_OUTPUT):
@@ -113,11 +127,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def _id_cache(definition: str) -> WordCache:
+def _id_cache(definition: str, separators: bytes) -> WordCache:
     tokenizer = load_tokenizer(definition)
 
     def ids_of(words: list[str]) -> Ragged:
         encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return Ragged.of_lists([word.ids for word in encoded], ID_TYPE)
 
-    return WordCache(ids_of)
+    return WordCache(ids_of, separators)

@@ -84,6 +84,9 @@ class Ragged:
         offsets = self.offsets[span.start : span.stop + 1]
         return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def filter(self, kept: np.ndarray) -> Ragged:
+        return Ragged(self.values[np.repeat(kept, self.lengths)], offsets_of(self.lengths[kept]))
+
     def ended_by(self, end: int) -> Ragged:
         """The same lists with one more value each."""
         values = np.insert(self.values, self.offsets[1:], end)

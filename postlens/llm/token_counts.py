@@ -34,15 +34,15 @@ def count_tokens(
     matched: a special string in a text is one token, and none is added. Null and empty texts have
     no bytes and no tokens. Repeated rows and rows without an id are counted like any other.
     """
-    definition = Encoder(tokenizer_path).definition
-    settings = json.loads(definition)
+    encoder = Encoder(tokenizer_path)
+    settings = json.loads(encoder.definition)
     model = settings["model"]
     byte_level = model["type"] == "BPE" and "ByteLevel" in json.dumps(settings["pre_tokenizer"])
     if not byte_level or any(model.get(option) for option in _UNSUPPORTED_OPTIONS):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
 
     def count(batches: Batches) -> Iterator[Columns]:
-        cache = _count_cache(definition)
+        cache = _count_cache(encoder.definition, encoder.separators)
         for batch in text_batches(batches, BATCH_BYTES):
             counts, words = cache.look_up(batch["text"])
             totals = Ragged(counts.values[words.values], words.offsets).sums()
@@ -82,7 +82,7 @@ def merged_length(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> i
 
 
 @functools.lru_cache(maxsize=1)
-def _count_cache(definition: str) -> WordCache:
+def _count_cache(definition: str, separators: bytes) -> WordCache:
     """Counts per word. The library only normalises and splits; all merging is done here."""
     tokenizer = load_tokenizer(definition)
     normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -111,4 +111,4 @@ def _count_cache(definition: str) -> WordCache:
     def count_words(words: list[str]) -> Ragged:
         return Ragged(np.fromiter(map(count_word, words), np.int32), np.arange(len(words) + 1))
 
-    return WordCache(count_words)
+    return WordCache(count_words, separators)

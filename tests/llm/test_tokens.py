@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from postlens.llm import encoding
 from postlens.llm.bit_packing import TokenReader, bits_for, pack_bits, unpack_bits
-from postlens.llm.encoding import split_words, tokenizer_file
+from postlens.llm.encoding import WordCache, split_words, tokenizer_file
 from postlens.llm.packing import Piece, assemble_sequences, best_fit, pack_documents
+from postlens.llm.ragged import Ragged
 from postlens.llm.reports import BYTE_TOKENIZER, WORD_TOKENIZER
 from postlens.llm.token_counts import count_tokens, merged_length
 from postlens.llm.token_files import read_manifest, read_token_files, write_token_files
@@ -23,7 +25,7 @@ FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "a", "É", "\u0301", "'s", "7"
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=3))
 def test_words_tokenise_as_their_whole_text_does(texts):
-    words, coded = split_words(pa.array(texts))
+    words, coded = split_words(pa.array(texts), b" \n")
     for name, (text, numbers) in itertools.product(
         [BYTE_TOKENIZER, WORD_TOKENIZER], list(zip(texts, coded))
     ):
@@ -31,6 +33,21 @@ def test_words_tokenise_as_their_whole_text_does(texts):
         assert sum(by_word, []) == library_ids(name, text)
 
 
+def test_a_full_cache_keeps_the_words_that_recur(monkeypatch):
+    converted = []
+
+    def spell(words):
+        converted.extend(words)
+        return Ragged.of_lists([word.encode() for word in words], np.uint8)
+
+    monkeypatch.setattr(encoding, "_CACHED_WORDS", 3)
+    cache = WordCache(spell, b" ")
+    for text in ("the a b", "the c", "", "the d a"):
+        entries, words = cache.look_up(pa.array([text]))
+        assert entries.expand(words).values.tobytes() == text.encode()
+    assert converted == ["the", " a", " b", " c", " d", " a"]
+
+
 def test_merges_go_by_rank_and_then_from_the_left():
     assert merged_length(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
     assert merged_length(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 1
