@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.primitives.joins import Measured, measure, skew_safe_join
+from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.ranking import first_of_each
 
 
@@ -32,7 +32,6 @@ def survivors(
         .where("NOT all_stay")
     )
     untouched = skew_safe_join(rows, thinned, ["key"], "anti")
-    repeated = Measured(thinned.rows.where("one_stays"), thinned.small)
-    repeats = skew_safe_join(rows, repeated, ["key"], "semi")
+    repeats = skew_safe_join(rows, thinned.rows.where("one_stays"), ["key"], "semi")
     chosen = first_of_each(repeats, ["key"], [F.to_json(F.struct(*names))])
     return untouched.unionByName(chosen).select(*names).toDF(*documents.columns)

@@ -67,6 +67,8 @@ def top_inner_products(
         if not query_rows.num_rows or not candidate_rows.num_rows:
             return []
         block, others = _Block.of(query_rows, width), _Block.of(candidate_rows, width)
+        if block.squared_lengths.max() * others.squared_lengths.max() * (1 + _SLACK) >= 2.0**126:
+            raise OverflowError("these vectors' inner products may not fit in 64 bits")
         found = [others.best_for(block, number, k) for number in range(len(block.ids))]
         ids, scores = zip(*found)
         query_ids = np.repeat(block.ids, list(map(len, ids)))
@@ -111,8 +113,6 @@ class _Block:
         given = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
         vectors[given] = pc.list_flatten(rows["vector"]).to_numpy()
         squared_lengths = np.square(vectors, dtype=float).sum(axis=1)
-        if squared_lengths.max() * (1 + _SLACK) >= 2**63:
-            raise OverflowError("these vectors' inner products may not fit in 64 bits")
         return cls(rows["id"].to_numpy(), vectors, squared_lengths, segment_statistics(vectors))
 
     def best_for(self, queries: _Block, number: int, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -44,7 +44,8 @@ def test_hits_by_chance_are_corrected_away():
 def test_more_languages_than_one_byte_of_mask_holds(spark):
     # Made-up languages, each with two letters of its own.
     rows = [(f"l{n:02}", f"{chr(97 + 2 * n) * 3}{chr(98 + 2 * n)} " * 5) for n in range(11)]
-    documents = spark.createDataFrame([*rows, (None, "zz"), ("x", None)], "lang string, text string")
+    unusable = [(None, "zz"), ("x", None)]
+    documents = spark.createDataFrame(rows + unusable, "lang string, text string")
     found = {row.text: row.lang_pred for row in predictions(documents, learn_languages(documents))}
     assert all(found[text] == lang for lang, text in rows)
     assert found["zz"] == "l00"

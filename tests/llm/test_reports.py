@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from postlens.llm import reports
+from postlens.llm.__main__ import main
 from postlens.llm.tables import SCHEMAS
 from postlens.session import overridden
 from tests.comparison import assert_same_rows
@@ -47,3 +48,9 @@ def test_languages_of_held_out_documents_are_recognised(spark, medium_tables):
     )
     assert accuracy > 0.97
     assert 0 <= lowest <= highest <= 1
+
+
+def test_the_command_line_writes_a_report(spark, small_tables, tmp_path):
+    main(["url_verdicts", small_tables, str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert_same_rows(written, reports.url_verdicts(spark, small_tables))

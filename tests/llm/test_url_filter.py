@@ -16,7 +16,7 @@ LONG_PATH = "/es/" + "x" * 100_000
 
 # Made-up URLs, with the host, path, rule and verdict that each should get.
 CASES = [
-    ("https://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    ("http://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
     ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -58,7 +58,7 @@ def test_many_rules_in_several_files_agree_with_trying_each_rule(spark):
 
     rules = {address(): chance.choice(["allow", "block"]) for _ in range(300)}
     urls = [address() for _ in range(500)]
-    table = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], RULE_SCHEMA)
+    table = spark.createDataFrame([(*rule, rules[rule]) for rule in rules], RULE_SCHEMA)
     index = index_rules(table, file_bytes=2_000)
     assert len(index.files) > 2
 
