@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlens.primitives.word_table import Lookup, WordTable
-from postlens.session import INLINE_WORDS
 
 MIN_STEM_LENGTH = 3
 STEM_STAGES = (1, 2, 3)
@@ -75,9 +74,9 @@ class RuleStemmer(ArrayStemmer):
     """
 
     def __init__(self, suffix_rules: DataFrame, irregular_forms: DataFrame) -> None:
-        limit = min(_MAX_RULES_IN_TURN, INLINE_WORDS.of(suffix_rules.sparkSession))
-        rules = suffix_rules.take(limit + 1)
-        self._rules = _RulesInTurn(rules) if len(rules) <= limit else _RulesByEnding(suffix_rules)
+        rules = suffix_rules.take(_MAX_RULES_IN_TURN + 1)
+        are_few = len(rules) <= _MAX_RULES_IN_TURN
+        self._rules = _RulesInTurn(rules) if are_few else _RulesByEnding(suffix_rules)
         self._irregular = WordTable(irregular_forms.selectExpr("form AS word", "root AS value"))
 
     def stem(self, rows: DataFrame, words: str) -> DataFrame:

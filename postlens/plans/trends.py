@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.functions.text import each_distinct
-from postlens.functions.times import MINUTE, QUARTER_HOUR
 from postlens.operators import posts, sketches, totals, trends
 from postlens.operators.sentiment import SENTIMENT_WINDOW
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
-from postlens.primitives.windows import Sliding
 from postlens.sources.files import store
 from postlens.streaming.debuts import NewWordJob
 from postlens.streaming.trends import (

@@ -49,9 +49,9 @@ class NewWordJob(StreamJob):
         seen = tokens.per_word(worded, "received_at", "id", F.current_timestamp().alias("read_at"))
         earliest = seen.groupBy("word").agg(
             F.expr("min(struct(received_at AS first_at, id AS first_id)) AS debut"),
-            F.expr("min(read_at) AS known_since"),
+            F.expr("min(read_at) AS known_at"),
         )
-        debuts = earliest.selectExpr("word", "debut.*", "known_since = current_timestamp() AS novel")
+        debuts = earliest.selectExpr("word", "debut.*", "known_at = current_timestamp() AS novel")
         return debuts.unionByName(seen.select("word", "received_at"), allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

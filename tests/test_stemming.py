@@ -1,5 +1,7 @@
 """Roots by rule tables, by stored tables and by the full English rules."""
 
+import pytest
+
 from postlens.operators.english import EnglishStemmer, with_singular, with_stem
 from postlens.operators.stemming import RuleStemmer, StoredRoots
 from postlens.plans.text import english_word_roots, stem_vocabulary
@@ -54,9 +56,11 @@ def vocabulary(spark, tokens):
     return frame(spark, [(token,) for token in tokens], "token string")
 
 
-def test_each_stage_replaces_its_longest_fitting_suffix_once(spark, either_strategy):
+@pytest.mark.parametrize("padding", [0, 201])
+def test_each_stage_replaces_its_longest_fitting_suffix_once(spark, either_strategy, padding):
+    rules = RULES + [(3, f"z{number}", "", 1) for number in range(padding)]
     irregular = frame(spark, [("oxen", "ox")], "irregular_forms")
-    stemmer = RuleStemmer(frame(spark, RULES, "suffix_rules"), irregular)
+    stemmer = RuleStemmer(frame(spark, rules, "suffix_rules"), irregular)
     roots = tuples(stemmer.roots(vocabulary(spark, ROOTS)))
     assert {token: (stem, word) for token, stem, word in roots} == ROOTS
 
