@@ -30,6 +30,7 @@ Link = tuple[int, int, float]
 
 # A longer set counts as this many shingles, so that a segment always holds a fair number of sets.
 _WEIGHT = "least(size(shared), 2000)"
+_VISIT = ["node", "weight", "family", "segments"]
 _TILE = ["family", "segment", "share"]
 _TILE_ORDER = [("n_shingles", "ascending"), ("node", "ascending"), ("is_query", "descending")]
 
@@ -62,16 +63,19 @@ class JaccardJoin:
         candidates = self._profiles.where("n_probed > 0")
         nodes = measure(candidates.groupBy("set_digest").agg(F.min("row").alias("node")))
         self._members = skew_safe_join(candidates, nodes, ["set_digest"])
-        columns = ["node", "n_shingles", "n_probed", "n_indexed", "home", "shared"]
+        columns = ["node", "n_shingles", "n_probed", "n_indexed", "home AS family", "shared"]
         first_members = self._members.where("row = node")
         self._sets = stored(first_members.selectExpr(*columns, f"{_WEIGHT} AS weight"), "sets")
+        indexed = self._sets.where("n_indexed > 0")
+        self._families = measure(indexed.groupBy("family").agg(self._parts("segments"), *_sizes()))
+        self._indexed = _in_segments(indexed, self._families)
 
     def classes(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
         ``component_id`` is the least id that links lead to, a null id counting as greatest, and
-        exactly one row of each component, one with that id, is ``kept``. The work on a group of
-        near copies grows with its size, not with its number of pairs.
+        exactly one row of each component, one with that id, is ``kept``. A large group of near
+        copies is not compared pair by pair once it is connected.
         """
         linked = skew_safe_join(self._members.drop("shared"), self._components(), ["node"], "left")
         linked = linked.withColumn("component", F.coalesce("component", "node"))
@@ -93,9 +97,8 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two nodes of :meth:`membership`, once: ``src, dst, similarity``."""
-        queries = self._sets.withColumn("settled", F.lit(None))
-        index = self._segments(self._sets.where("n_indexed > 0"), F.col("home"))
-        return self._search(queries, index, list, "src long, dst long, similarity double")
+        schema = "src long, dst long, similarity double"
+        return self._search(self._visits(), self._indexed, list, schema)
 
     def link_counts(self) -> DataFrame:
         """:meth:`membership` with ``n_links``, the number of other documents each links with."""
@@ -110,72 +113,76 @@ class JaccardJoin:
         """Connect the nodes, sparing the searches that could only confirm a connection.
 
         All queries first visit one segment per family, which already gathers most of a large group
-        of near copies. The nodes of the other segments are then regrouped: each large component
-        becomes a family, which its own nodes have no need to visit.
+        of near copies. The nodes of the other segments are then regrouped: those of one large
+        component become a family apart, which that component has no need to visit.
         """
         schema = "src long, dst long"
-        index = self._segments(self._sets.where("n_indexed > 0"), F.col("home"))
-        opening = index.where("segment = 0").withColumn("segments", F.lit(1))
-        queries = self._sets.withColumn("settled", F.lit(None))
-        known = connected_components(self._search(queries, opening, _stars, schema))
-        rest = index.where("segment > 0").drop("family", "segment", "segments")
-        if rest.isEmpty():
+        visits = self._visits()
+        opening = Measured(visits.rows.withColumn("segments", F.lit(1)), visits.small)
+        first_links = self._search(opening, self._indexed.where("segment = 0"), _stars, schema)
+        known = connected_components(first_links)
+        crowded = visits.rows.where("segments > 1").selectExpr("node", "weight", "family AS home")
+        if crowded.isEmpty():
             return known
 
         known = measure(known)
         weighed = skew_safe_join(self._sets.select("node", "weight"), known, ["node"])
-        large = self._splits(weighed, "component", "splits").where("splits > 1")
-        settled = skew_safe_join(known.rows, large, ["component"])
-        settled = measure(settled.selectExpr("node", "component AS settled"))
-        queries, rest = (skew_safe_join(s, settled, ["node"], "left") for s in (self._sets, rest))
-        index = self._segments(rest, F.coalesce("settled", "home"))
-        return connected_components(self._search(queries, index, _stars, schema).union(known.rows))
-
-    def _splits(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Into how many parts of bounded weight the rows of each key must be split."""
-        return rows.groupBy(key).agg(F.expr(f"int(ceil(sum(weight) / {self._capacity})) AS {name}"))
-
-    def _segments(self, sets: DataFrame, family: Column) -> DataFrame:
-        """Add each node's ``family``, its number of ``segments`` and the node's own ``segment``."""
-        sets = sets.withColumn("family", family)
-        counted = skew_safe_join(sets, self._splits(sets, "family", "segments"), ["family"])
-        return counted.withColumn("segment", F.expr("pmod(hash(node), segments)"))
-
-    def _visits(self, queries: DataFrame, index: DataFrame) -> Measured:
-        """Which families each node must search. Of two nodes, the larger looks for the smaller."""
-        place = "struct(n_shingles, node) AS place"
-        holders = (
-            index.selectExpr("explode(slice(shared, 1, n_indexed)) AS shingle", "*", place)
-            .groupBy("shingle", "family", "segments")
-            .agg(F.min("place").alias("first"), F.max("n_shingles").alias("largest"))
-            .selectExpr("* EXCEPT (first)", "first.n_shingles AS smallest", "first.node AS first")
+        large = weighed.groupBy("component").agg(self._parts("parts")).where("parts > 1")
+        settled = measure(skew_safe_join(known.rows, large, ["component"], "semi"))
+        rest = skew_safe_join(self._indexed.where("segment > 0"), settled, ["node"], "left")
+        rest = rest.selectExpr(
+            *("node", "n_shingles", "shared", "weight", "component AS held", "family AS home"),
+            "xxhash64(family, component) AS family",
         )
-        probes = queries.selectExpr(
-            "explode(slice(shared, 1, n_probed)) AS shingle",
-            *("node", "n_shingles", "weight", "settled"),
+        families = measure(rest.groupBy("home", "held", "family").agg(self._parts("segments")))
+        visitors = skew_safe_join(crowded, settled, ["node"], "left")
+        visits = measure(
+            skew_safe_join(visitors, families, ["home"])
+            .where("ifnull(component != held, true)")
+            .select(*_VISIT)
         )
-        numerator, denominator = self._threshold.as_integer_ratio()
-        return measure(
-            skew_safe_join(probes, holders, ["shingle"])
-            .where("smallest < n_shingles OR smallest = n_shingles AND first < node")
-            .where(f"largest * {denominator} >= n_shingles * {numerator}")
-            .where("NOT family <=> settled")
-            .select("node", "weight", "family", "segments")
-            .distinct()
+        more_links = self._search(visits, _in_segments(rest, families), _stars, schema)
+        return connected_components(more_links.union(known.rows))
+
+    def _parts(self, name: str) -> Column:
+        """Into how many parts of bounded weight a group of nodes must be split."""
+        return F.expr(f"int(ceil(sum(weight) / {self._capacity})) AS {name}")
+
+    def _visits(self) -> Measured:
+        """Which families each node must search. Of two nodes, the larger looks for the smaller.
+
+        A node knows its own family, so only the few shingles that span families need a join.
+        """
+        nodes = self._sets.select("node", "n_shingles", "weight", "family")
+        prefixes = self._sets.selectExpr(
+            *nodes.columns, "n_indexed", "posexplode(slice(shared, 1, n_probed)) AS (rank, shingle)"
         )
+        reach = prefixes.groupBy("shingle").agg(F.expr("min(family) != max(family) AS spans"))
+        spanning = skew_safe_join(prefixes, reach.where("spans").drop("spans"), ["shingle"], "semi")
+        holders = spanning.where("rank < n_indexed").groupBy("shingle", "family").agg(*_sizes())
+        foreign = skew_safe_join(spanning.drop("family"), holders, ["shingle"])
+        own = skew_safe_join(nodes, self._families, ["family"])
+
+        numerator, denominator = self._threshold.as_integer_ratio()
+        promising = f"""
+            (smallest < n_shingles OR smallest = n_shingles AND first < node)
+            AND largest * {denominator} >= n_shingles * {numerator}
+        """
+        own, foreign = (rows.where(promising).select(nodes.columns) for rows in (own, foreign))
+        wanted = own.union(foreign).distinct()
+        return measure(skew_safe_join(wanted, self._families, ["family"]).select(*_VISIT))
 
     def _search(
         self,
-        queries: DataFrame,
+        visits: Measured,
         index: DataFrame,
         report: Callable[[Iterable[Link]], list[tuple]],
         schema: str,
     ) -> DataFrame:
         """Bring each segment together with each share of its visitors, and report their links."""
-        visits = self._visits(queries, index)
-        shares = measure(self._splits(visits.rows, "family", "shares"))
+        shares = measure(visits.rows.groupBy("family").agg(self._parts("shares")))
         columns = [*_TILE, "node", "n_shingles", "shared"]
-        visitors = skew_safe_join(queries.drop("weight"), visits, ["node"])
+        visitors = skew_safe_join(self._sets.drop("weight", "family"), visits, ["node"])
         asking = (
             skew_safe_join(visitors, shares, ["family"])
             .withColumn("share", F.expr("pmod(hash(node), shares)"))
@@ -195,6 +202,20 @@ class JaccardJoin:
         return map_groups(asking.union(indexed), _TILE, search, schema)
 
 
+def _sizes() -> list[Column]:
+    """Aggregates: the ``smallest`` and ``largest`` set size, and the ``first`` smallest node."""
+    return [
+        F.expr("min(n_shingles) AS smallest"),
+        F.expr("max(n_shingles) AS largest"),
+        F.expr("min(struct(n_shingles, node)).node AS first"),
+    ]
+
+
+def _in_segments(nodes: DataFrame, families: Measured) -> DataFrame:
+    counted = skew_safe_join(nodes, families, ["family"])
+    return counted.withColumn("segment", F.expr("pmod(hash(node), segments)"))
+
+
 def _links_in(tile: pa.Table, threshold: Fraction) -> Iterator[Link]:
     """Search a segment with each query, for the nodes that come before it in size and number."""
     tile = tile.sort_by(_TILE_ORDER)
