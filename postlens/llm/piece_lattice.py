@@ -11,11 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from postlens.llm.ragged import Ragged, offsets_of, ranges, scramble
+from postlens.llm.ragged import Ragged, offsets_of
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
 _FALLBACK_PENALTY = 10.0
+# A walk draws the top 31 bits of a linear congruential generator, with Knuth's multiplier.
+_DRAWS = 2**31
+_LCG_FACTOR = 6364136223846793005
 # UTF-8 never uses this byte, so no piece can match across it.
 _WORD_END = 0xFF
 # By first byte, a character's length in UTF-8; 0 for a byte that starts none.
@@ -37,6 +40,8 @@ class Pieces:
         ordinary = [piece for piece in ids if not any(test(piece) for test in reserved)]
         if any(re.search(b"[^ ] ", spellings[piece]) for piece in ordinary):
             raise ValueError("models whose pieces reach across words are not supported")
+        spans_lines = any(b"\n" in spellings[piece] for piece in ordinary)
+        self.separators = b" " if spans_lines else b" \n"
 
         scores = np.array([library.get_score(piece) for piece in ordinary])
         if (scores == scores.round()).all():
@@ -46,7 +51,7 @@ class Pieces:
         self.scores[ordinary] = scores
         self.byte_pieces = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
         self.has_bytes = library.is_byte(int(self.byte_pieces[0]))
-        self._spellings = Ragged.of_bytes(pa.array(spellings))
+        self._spellings = pa.array(spellings, pa.large_binary())
         self._adds_space = library.normalize("a").startswith(_SPACE_MARK)
         self.trie, self.piece_at = _trie({piece: spellings[piece] for piece in ordinary})
 
@@ -65,9 +70,8 @@ class Pieces:
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding puts first."""
-        if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < len(self.scores):
-            raise ValueError("an id is not in the vocabulary")
-        spelled = self._spellings.expand(ids).to_binary()
+        parts = Ragged.of_bytes(self._spellings.take(ids.values))
+        spelled = Ragged(parts.values, parts.offsets[ids.offsets]).to_binary()
         if not self._adds_space:
             return spelled
         shortened = pc.binary_replace_slice(spelled, 0, 1, b"")
@@ -96,51 +100,56 @@ def load_pieces(model: bytes) -> Pieces:
 
 
 class Lattice:
-    """Nodes are the byte positions of many words, and each edge is a piece that fits at one.
+    """A node is a distinct word ending, and an edge is a piece that it can begin with.
 
-    The edges of node ``n`` are those from ``first_edge[n]`` up to ``first_edge[n + 1]``. An edge's
+    Words that end alike share nodes, which are numbered by length; node 0 is the empty ending. The
+    edges of node ``n`` are those from ``first_edge[n]`` up to ``first_edge[n + 1]``. An edge's
     ``log_chance`` is that of taking it from its node, when a whole path's weight is the product of
     its pieces' probabilities to the power ``alpha``; ``log_other`` is that of taking any other.
     """
 
     def __init__(self, pieces: Pieces, words: pa.Array, alpha: float) -> None:
-        text = Ragged.of_bytes(words).ended_by(_WORD_END)
-        found = _matches(pieces, text.values)
-        degrees = np.zeros(len(text.values), np.int32)
-        for nodes, _, _ in found:
-            degrees[nodes] += 1
-        self.word_starts = text.offsets[:-1]
+        self._word_nodes, heads, tails, levels = _endings(Ragged.of_bytes(words))
+        found = _matches(pieces, heads, tails)
+        degrees = np.bincount(np.concatenate([nodes for nodes, _, _ in found]))
         self.first_edge = offsets_of(degrees)
         self.target, self.piece = np.empty((2, self.first_edge[-1]), np.int32)
         free = self.first_edge.copy()
-        while found:
-            nodes, length, matched = found.pop()
-            edges = free[nodes]
-            self.target[edges], self.piece[edges], free[nodes] = nodes + length, matched, edges + 1
-        self.ends_word = text.values[self.target] == _WORD_END
-
-        self.log_chance = (alpha * pieces.scores)[self.piece]
-        onward = self._weights_onward(text, degrees)
-        self.log_chance += onward[self.target]
-        self.log_chance -= np.repeat(onward, degrees)
-        self.chance = np.exp(self.log_chance)
-        self.log_other = np.log((1 - self.chance).clip(np.finfo(float).eps))
+        for nodes, targets, matched in reversed(found):
+            edges = free.take(nodes)
+            self.target[edges], self.piece[edges], free[nodes] = targets, matched, edges + 1
+
+        self.log_chance = (alpha * pieces.scores).take(self.piece)
+        self._normalise(degrees, levels)
+        chances = np.exp(self.log_chance)
+        self.log_other = np.log((1 - chances).clip(np.finfo(float).eps))
         self.log_other[self.first_edge[:-1][degrees == 1]] = -np.inf
+        self._moves = self._move_table(chances, degrees)
 
-    def _weights_onward(self, text: Ragged, degrees: np.ndarray) -> np.ndarray:
-        """For each node, the log of the summed weight of all paths to the end of its word."""
+    def _normalise(self, degrees: np.ndarray, levels: np.ndarray) -> None:
+        """Turn the edges' own weights into chances, by summing all paths from the end backwards."""
         onward = np.zeros(len(degrees))
-        starts, positions = self.word_starts, text.offsets[1:] - 1
-        while (unfinished := positions > starts).any():
-            starts, positions = starts[unfinished], positions[unfinished] - 1
-            nodes = positions[degrees[positions] > 0]
-            edges = ranges(self.first_edge[nodes], degrees[nodes])
-            weights = self.log_chance[edges] + onward[self.target[edges]]
-            onward[nodes] = np.logaddexp.reduceat(weights, offsets_of(degrees[nodes])[:-1])
-        return onward
+        for low, high in itertools.pairwise(levels[1:]):
+            edges = slice(self.first_edge[low], self.first_edge[high])
+            firsts = self.first_edge[low:high] - edges.start
+            weights = self.log_chance[edges] + onward.take(self.target[edges])
+            greatest = np.maximum.reduceat(weights, firsts)
+            relative = np.exp(weights - np.repeat(greatest, degrees[low:high]))
+            onward[low:high] = greatest + np.log(np.add.reduceat(relative, firsts))
+            self.log_chance[edges] = weights - np.repeat(onward[low:high], degrees[low:high])
+
+    def _move_table(self, chances: np.ndarray, degrees: np.ndarray) -> np.ndarray:
+        """Per edge, the highest draw that takes it and its target's first edge, in one number.
+
+        Walks jump all over the lattice, so a step should cost one memory access.
+        """
+        shares = offsets_of((chances * _DRAWS).astype(np.int64))
+        highest = shares[1:] - np.repeat(shares.take(self.first_edge[:-1]), degrees) - 1
+        highest[self.first_edge[1:] - 1] = _DRAWS - 1
+        return highest << 32 | self.first_edge.take(self.target)
 
     def edges_from(self, node: int) -> list[int]:
-        return list(range(self.first_edge[node], self.first_edge[node + 1]))
+        return list(range(self.first_edge[node], self.first_edge[node + 1])) if node else []
 
     def alternatives(self, edge: int) -> list[int]:
         """The other edges from the same node."""
@@ -149,48 +158,66 @@ class Lattice:
 
     def draw_paths(self, words: np.ndarray, seeds: np.ndarray) -> Ragged:
         """One path of edges through each word, which depends only on the word and its seed."""
-        walking, nodes = np.arange(len(words)), self.word_starts[words]
+        walking, edges = np.arange(len(words)), self.first_edge.take(self._word_nodes.take(words))
         lengths, steps = np.zeros(len(words), np.int64), []
         while len(walking):
-            seeds = scramble(seeds + 1)
-            edges, last = self.first_edge[nodes], self.first_edge[nodes + 1] - 1
-            left = (seeds >> 11) * 2.0**-53 - self.chance[edges]
-            moving = np.flatnonzero((left >= 0) & (edges < last))
-            while len(moving):
-                edges[moving] += 1
-                left[moving] -= self.chance[edges[moving]]
-                moving = moving[(left[moving] >= 0) & (edges[moving] < last[moving])]
+            seeds = seeds * _LCG_FACTOR + 1
+            draws = (seeds >> 33 << 32).view(np.int64)
+            moves = self._moves.take(edges)
+            passing = np.flatnonzero(draws > moves)
+            while len(passing):
+                edges[passing] = tried = edges.take(passing) + 1
+                moves[passing] = offered = self._moves.take(tried)
+                passing = passing.compress(draws.take(passing) > offered)
             steps.append((walking, edges))
             lengths[walking] = len(steps)
-            going_on = ~self.ends_word[edges]
-            walking, nodes, seeds = walking[going_on], self.target[edges[going_on]], seeds[going_on]
+            onward = moves & 0xFFFFFFFF
+            going_on = np.flatnonzero(onward > 0)
+            walking, edges, seeds = (each.take(going_on) for each in (walking, onward, seeds))
         offsets = offsets_of(lengths)
-        paths = np.empty(offsets[-1], np.int32)
+        paths = np.empty(offsets[-1], np.int64)
         for step, (walked, edges) in enumerate(steps):
-            paths[offsets[walked] + step] = edges
+            paths[offsets.take(walked) + step] = edges
         return Ragged(paths, offsets)
 
 
-def _matches(pieces: Pieces, data: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Where pieces fit, as ``(nodes, length, pieces)`` with each node once, shortest first.
+def _endings(words: Ragged) -> tuple[np.ndarray, ...]:
+    """Each word's node, each node's first byte and remainder, and each length's first node."""
+    nodes = np.zeros(len(words), np.int64)
+    levels, count = [np.array([_WORD_END])], 1
+    unfinished, lengths = np.arange(len(words)), words.lengths
+    while len(unfinished := unfinished.compress(lengths.take(unfinished) >= len(levels))):
+        heads = words.values.take(words.offsets.take(unfinished + 1) - len(levels))
+        level, places = np.unique(nodes.take(unfinished) << 8 | heads, return_inverse=True)
+        nodes[unfinished] = count + places
+        levels.append(level)
+        count += len(level)
+    tails, heads = np.divmod(np.concatenate(levels), 256)
+    return nodes, heads.astype(np.uint8), tails, offsets_of(list(map(len, levels)))
+
+
+def _matches(pieces: Pieces, heads: np.ndarray, tails: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Where pieces fit, as ``(nodes, targets, pieces)`` with each node once, shortest first.
 
     A character that is no piece by itself is spelled by its bytes, or else as the unknown piece.
+    Node 0 gets such an edge too, so that edge 0 can stand for the end of a word.
     """
-    widths = _CHARACTER_BYTES[data]
-    nodes = np.flatnonzero(widths).astype(np.int32)
-    states = np.ones(len(nodes), pieces.trie.dtype)
-    lacking, found = widths > 0, []
-    for length in itertools.count(1):
-        states = pieces.trie[states, data[nodes + (length - 1)]]
-        nodes, states = nodes[states > 0], states[states > 0]
-        if not len(nodes):
-            break
-        matched = pieces.piece_at[states]
-        at = nodes[matched >= 0]
-        found.append((at, length, matched[matched >= 0]))
-        lacking[at[widths[at] == length]] = False
+    widths = _CHARACTER_BYTES.take(heads)
+    nodes = targets = np.flatnonzero(widths)
+    states = np.ones(len(nodes), np.int64)
+    lacking, found = np.ones(len(heads), bool), []
+    while len(nodes):
+        states = pieces.trie.take(states << 8 | heads.take(targets))
+        alive = np.flatnonzero(states > 0)
+        nodes, targets = nodes.take(alive), tails.take(targets.take(alive))
+        states = states.take(alive).astype(np.int64)
+        matched = pieces.piece_at.take(states)
+        whole = np.flatnonzero(matched >= 0)
+        at = nodes.take(whole)
+        found.append((at, targets.take(whole), matched.take(whole)))
+        lacking[at.compress(widths.take(at) == len(found))] = False
     nodes = np.flatnonzero(lacking)
-    length = widths[nodes]
-    if pieces.has_bytes:
-        nodes, length = ranges(nodes, length), 1
-    return [(nodes, length, pieces.byte_pieces[data[nodes]]), *found]
+    targets = tails.take(nodes)
+    while not pieces.has_bytes and (within := (widths[targets] == 0) & (targets > 0)).any():
+        targets[within] = tails[targets[within]]
+    return [(nodes, targets, pieces.byte_pieces.take(heads.take(nodes))), *found]

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.encoding import split_words
+from postlens.llm.encoding import ID_TYPE, split_words
 from postlens.llm.piece_lattice import Lattice, Pieces, load_pieces
 from postlens.llm.ragged import Ragged, offsets_of, ranges, scramble
 from postlens.llm.tasks import (
@@ -37,10 +37,11 @@ from postlens.llm.tasks import (
 
 _SCHEMA = """
     doc_id long, sample int, log_probability double, log_inclusion double,
-    ids array<int>, lossless boolean
+    ids binary, lossless boolean
 """
-_LATTICE_BYTES = 3 * 2**20
-_WORDS_PER_OUTPUT = 50_000
+_LATTICE_BYTES = 6 * 2**20
+_WORDS_PER_OUTPUT = 30_000
+_STEPS_PER_EXPANSION = 64
 
 
 class Segmentation(NamedTuple):
@@ -49,6 +50,17 @@ class Segmentation(NamedTuple):
     log_inclusion: float
 
 
+class _Region(NamedTuple):
+    """The paths that follow ``path`` up to ``step`` and then take one of ``edges``.
+
+    Without edges, it is all paths that leave ``path`` there or later.
+    """
+
+    path: np.ndarray
+    step: int
+    edges: list[int]
+
+
 def sample_segmentations(
     documents: DataFrame,
     model_path: str,
@@ -60,10 +72,10 @@ def sample_segmentations(
 ) -> DataFrame:
     """Encode each whole text in ``samples`` different ways, or in all ways if there are fewer.
 
-    A row has ``doc_id``, the ``sample`` number from 1, the piece ``ids``, their
-    ``log_probability`` among the text's segmentations, and ``log_inclusion``, that of being
-    sampled: weighting by probability over inclusion gives unbiased estimates. ``lossless`` tells
-    whether the ids decode to the very text. A lower ``alpha`` flattens the distribution.
+    A row has ``doc_id``, the ``sample`` number from 1, the piece ``ids`` as little-endian 32-bit
+    integers, their ``log_probability`` among the text's segmentations, and ``log_inclusion``, that
+    of being sampled: weighting by probability over inclusion gives unbiased estimates. ``lossless``
+    tells whether the ids decode to the very text. A lower ``alpha`` flattens the distribution.
 
     The draws depend only on ``seed``, the id and the text, so retried tasks and repeated rows give
     the same samples; rows without an id share one key. A null or empty text has one sample, without
@@ -76,7 +88,7 @@ def sample_segmentations(
     def encode(batches: Batches) -> Iterator[Columns]:
         pieces = load_pieces(model)
         for batch in text_batches(batches, _LATTICE_BYTES):
-            spellings, texts = split_words(pieces.normalise(batch["text"]))
+            spellings, texts = split_words(pieces.normalise(batch["text"]), pieces.separators)
             lattice = Lattice(pieces, spellings, alpha)
             for span in spans(texts.lengths, _WORDS_PER_OUTPUT):
                 yield _sample_rows(pieces, lattice, batch[span], texts.part(span), samples)
@@ -87,62 +99,91 @@ def sample_segmentations(
 
 
 def decoded_text(spark: SparkSession, model_path: str, ids_column: str = "ids") -> Column:
-    """The text that a list of piece ids spells.
+    """The text that piece ids, as little-endian 32-bit integers, spell.
 
-    Control pieces and null ids spell nothing, broken bytes become U+FFFD and a null list gives
-    null. An id outside the vocabulary fails the job.
+    Control pieces spell nothing, broken bytes become U+FFFD and null gives null. An id outside the
+    vocabulary fails the job.
     """
     ship_library(spark)
     model = Path(model_path).read_bytes()
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        spelled = load_pieces(model).decode(Ragged(lists.flatten().to_numpy(), offsets))
-        return pc.if_else(lists.is_valid(), spelled.cast(pa.binary()), None)
+    def decode(packed: pa.Array) -> pa.Array:
+        raw = Ragged.of_bytes(packed.fill_null(b""))
+        ids = Ragged(raw.values.view(ID_TYPE), raw.offsets // ID_TYPE.itemsize)
+        return pc.if_else(packed.is_valid(), load_pieces(model).decode(ids).cast(pa.binary()), None)
 
-    return F.make_valid_utf8(decode(F.array_compact(ids_column)).cast("string"))
+    return F.make_valid_utf8(decode(ids_column).cast("string"))
 
 
-def best_perturbed_paths(
-    lattice: Lattice, descents: Sequence[Ragged], random: np.random.Generator
-) -> list[Segmentation]:
-    """The paths of one text with the highest perturbed scores, one for each descent at most.
+class _Search:
+    """The A* search through one text's paths, by perturbed score.
 
     Within a region, the best path is distributed as a plain random walk, so the search goes
-    straight down to it; ``descents`` holds such walks through each word, drawn beforehand. What
-    is left of the region falls into one new region per step at which a path could branch off.
+    straight down to it. What is left of the region falls into one new region per step at which a
+    path could branch off. Those far along the path stay together until they come up.
     """
-    found: list[tuple[np.ndarray, float]] = []
-    serial = itertools.count()
-    # A region is the paths that begin with a prefix and go on by one of the open edges.
-    agenda = [(-random.gumbel(), next(serial), np.empty(0, np.int32), None)]
-    while agenda and len(found) < len(descents):
-        negated_best, _, prefix, open_edges = heapq.heappop(agenda)
-        descent = descents[len(found)]
-        path = _descend(lattice, prefix, open_edges, descent, random) if found else descent.values
-        path = path.astype(np.intp)
-        reached = np.concatenate([[0], lattice.log_chance[path].cumsum()])
-        found.append((path, reached[-1]))
-
-        first = len(prefix)
-        masses = reached[first:-1] + lattice.log_other[path[first:]]
-        if open_edges:
-            open_edges = [edge for edge in open_edges if edge != path[first]]
-            masses[0] = reached[first] + np.logaddexp.reduce(lattice.log_chance[open_edges])
-        scores = masses - np.log(random.standard_exponential(len(masses)))
-        # Only so many regions can still be opened; one more sets the threshold of inclusion.
-        for _ in range(min(len(descents) - len(found) + 1, len(scores))):
-            branch = scores.argmax()
-            if scores[branch] == -math.inf:
-                break
-            taken = path[first + branch]
-            others = open_edges if open_edges and branch == 0 else lattice.alternatives(taken)
-            truncated = np.logaddexp(negated_best, -scores[branch])
-            heapq.heappush(agenda, (truncated, next(serial), path[: first + branch], others))
-            scores[branch] = -math.inf
-    threshold = -agenda[0][0] if agenda else -math.inf
-    return [Segmentation(path, own, _log_exceeding(own - threshold)) for path, own in found]
+
+    def __init__(self, lattice: Lattice, random: np.random.Generator) -> None:
+        self._lattice = lattice
+        self._random = random
+        self._serial = itertools.count()
+        self._agenda: list[tuple[float, int, _Region]] = []
+
+    def best_paths(self, descents: Sequence[Ragged]) -> list[Segmentation]:
+        """At most one path per descent, which is a random walk through each word."""
+        paths = [descents[0].values]
+        self._divide(_Region(paths[0], 0, []), -self._random.gumbel(), len(descents))
+        while self._agenda and len(paths) < len(descents):
+            cost, _, region = heapq.heappop(self._agenda)
+            wanted = len(descents) - len(paths)
+            if region.edges:
+                prefix, descent = region.path[: region.step], descents[len(paths)]
+                paths.append(_descend(self._lattice, prefix, region.edges, descent, self._random))
+                self._divide(region._replace(path=paths[-1]), cost, wanted)
+            else:
+                self._divide(region, cost, wanted + 1, holds_best=True)
+        threshold = -self._agenda[0][0] if self._agenda else -math.inf
+        chances = [self._lattice.log_chance.take(path).sum() for path in paths]
+        return [Segmentation(p, c, _log_exceeding(c - threshold)) for p, c in zip(paths, chances)]
+
+    def _divide(self, region: _Region, cost: float, wanted: int, holds_best: bool = False) -> None:
+        """Put the ``wanted`` best parts of a region, less its own path, on the agenda.
+
+        ``cost`` is the negated best score of the region. Either the path had that score, and all
+        parts stay below it, or one of them ``holds_best``.
+        """
+        path, first, edges = region
+        masses = self._branch_masses(region, len(path) if holds_best else _STEPS_PER_EXPANSION)
+        scores = masses + self._random.gumbel(size=len(masses))
+        best = [int(part) for part in np.argsort(-scores)[:wanted] if scores[part] > -math.inf]
+        for part in best:
+            extra = -scores[part]
+            if holds_best:
+                extra += _log_rest(scores[part] - scores[best[0]])
+            if part == _STEPS_PER_EXPANSION and not holds_best:
+                others = []
+            elif part == 0 and edges:
+                others = [edge for edge in edges if edge != path[first]]
+            else:
+                others = self._lattice.alternatives(path[first + part])
+            branch = _Region(path, first + part, others)
+            heapq.heappush(self._agenda, (np.logaddexp(cost, extra), next(self._serial), branch))
+
+    def _branch_masses(self, region: _Region, steps: int) -> np.ndarray:
+        """The log-probability of leaving the path at each of the next steps, then at any later."""
+        path, first, edges = region
+        lattice, end = self._lattice, first + steps
+        own = lattice.log_chance.take(path[:end])
+        reached = own.cumsum()
+        leaving = lattice.log_other.take(path[first:end])
+        if edges:
+            others = [edge for edge in edges if edge != path[first]]
+            leaving[0] = np.logaddexp.reduce(lattice.log_chance[others])
+        masses = (reached - own)[first:] + leaving
+        if end >= len(path):
+            return masses
+        return np.append(masses, reached[-1] + _log_rest(lattice.log_chance.take(path[end:]).sum()))
 
 
 def _descend(
@@ -158,10 +199,14 @@ def _descend(
         perturbed = lattice.log_chance[edges] + random.gumbel(size=len(edges))
         walked.append(edges[perturbed.argmax()])
         edges = lattice.edges_from(lattice.target[walked[-1]])
-    next_word = np.count_nonzero(lattice.ends_word[prefix]) + 1
+    next_word = np.count_nonzero(lattice.target.take(prefix) == 0) + 1
     return np.concatenate([prefix, walked, descent.values[descent.offsets[next_word] :]])
 
 
+def _log_rest(log_chance: float) -> float:
+    return math.log(-math.expm1(log_chance)) if log_chance < 0 else -math.inf
+
+
 def _log_exceeding(margin: float) -> float:
     """The log-chance that Gumbel noise lifts a score over a threshold, given their difference."""
     if margin < -30:
@@ -173,16 +218,16 @@ def _sample_rows(
     pieces: Pieces, lattice: Lattice, batch: pa.RecordBatch, texts: Ragged, samples: int
 ) -> Columns:
     keys = batch["key"].to_numpy()
-    word_seeds = scramble(ranges(keys, texts.lengths))
-    descents = [lattice.draw_paths(texts.values, word_seeds + draw) for draw in range(samples)]
+    seeds = scramble(ranges(keys, texts.lengths))
+    descents = [lattice.draw_paths(texts.values, scramble(seeds + n)) for n in range(samples)]
     rows = []
     for number, key in enumerate(keys.view(np.uint64).tolist()):
         words = slice(*texts.offsets[number : number + 2])
         own = [descent.part(words) for descent in descents]
-        found = best_perturbed_paths(lattice, own, np.random.default_rng(key))
+        found = _Search(lattice, np.random.default_rng(key)).best_paths(own)
         rows += [(number, sample, *one) for sample, one in enumerate(found, 1)]
     numbers, ranks, paths, log_probabilities, log_inclusions = zip(*rows)
     sources = batch.take(list(numbers))
-    ids = Ragged(lattice.piece[np.concatenate(paths)], offsets_of(list(map(len, paths))))
+    ids = Ragged(lattice.piece.take(np.concatenate(paths)), offsets_of(list(map(len, paths))))
     lossless = pc.equal(pieces.decode(ids), sources["text"].cast(pa.large_binary()))
-    return sources["doc_id"], ranks, log_probabilities, log_inclusions, ids.to_list(), lossless
+    return sources["doc_id"], ranks, log_probabilities, log_inclusions, ids.to_binary(), lossless

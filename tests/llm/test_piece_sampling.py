@@ -5,15 +5,17 @@ import math
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from postlens.llm.encoding import tokenizer_file
-from postlens.llm.piece_lattice import load_pieces
+from postlens.llm import piece_sampling
+from postlens.llm.encoding import split_words, tokenizer_file
+from postlens.llm.piece_lattice import Lattice, load_pieces
 from postlens.llm.piece_sampling import decoded_text, sample_segmentations
 from postlens.llm.reports import PIECE_MODEL
-from tests.llm.corpora import ODD_ROWS, documents_of
+from tests.llm.corpora import ODD_ROWS, documents_of, id_bytes
 
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -28,6 +30,10 @@ def library(model):
     return SentencePieceProcessor(model_file=model)
 
 
+def ids_of(row) -> tuple[int, ...]:
+    return tuple(np.frombuffer(row.ids, "<u4").tolist())
+
+
 def all_segmentations(model, library, text, alpha) -> dict[tuple, float]:
     scores = load_pieces(Path(model).read_bytes()).scores
 
@@ -47,9 +53,9 @@ def test_samples_are_distinct_and_decode_to_their_text(spark, documents, rows, m
     samples = sample_segmentations(documents, model, samples=3)
     found = defaultdict(list)
     for row in samples.withColumn("text", decoded_text(spark, model)).collect():
-        assert row.lossless and row.text == (library.decode(row.ids) or "")
+        assert row.lossless and row.text == (library.decode(list(ids_of(row))) or "")
         assert max(row.log_probability, row.log_inclusion) <= 1e-9
-        found[row.doc_id, row.text].append(tuple(row.ids))
+        found[row.doc_id, row.text].append(ids_of(row))
     repeats = Counter((doc_id, text or "") for doc_id, text in rows)
     assert found.keys() == repeats.keys()
     for (doc_id, text), paths in found.items():
@@ -61,25 +67,33 @@ def test_a_short_text_yields_all_its_segmentations_with_certainty(spark, model,
     expected = all_segmentations(model, library, "tea at", 0.3)
     found = sample_segmentations(documents_of(spark, [(1, "tea at")]), model, 100, 0.3).collect()
     assert len(found) == len(expected) > 20
-    assert {tuple(r.ids): math.exp(r.log_probability) for r in found} == pytest.approx(expected)
+    assert {ids_of(r): math.exp(r.log_probability) for r in found} == pytest.approx(expected)
     assert {row.log_inclusion for row in found} == {0}
 
 
-def test_draws_are_without_replacement_and_inclusion_scores_unbiased(spark, model, library):
+@pytest.mark.parametrize("steps_per_expansion", [1, 64])
+def test_draws_are_without_replacement_and_inclusion_scores_unbiased(
+    model, library, monkeypatch, steps_per_expansion
+):
+    monkeypatch.setattr(piece_sampling, "_STEPS_PER_EXPANSION", steps_per_expansion)
     trials, chances = 20_000, all_segmentations(model, library, "to be", 0.15)
-    documents = spark.range(trials).selectExpr("id AS doc_id", "'to be' AS text")
-    found = sample_segmentations(documents, model, samples=3, alpha=0.15)
-    by_path = found.groupBy("ids").agg(
-        F.expr(f"count(*) / {trials} AS seen"),
-        F.expr(f"sum(exp(log_probability - log_inclusion)) / {trials} AS estimate"),
-    )
+    keys = np.random.default_rng(0).integers(0, 2**62, trials)
+    batch = pa.record_batch({"doc_id": keys, "key": keys, "text": ["to be"] * trials})
+    pieces = load_pieces(Path(model).read_bytes())
+    words, texts = split_words(pieces.normalise(batch["text"]))
+    columns = piece_sampling._sample_rows(pieces, Lattice(pieces, words, 0.15), batch, texts, 3)
+    seen, estimated = Counter(), Counter()
+    for log_probability, log_inclusion, ids in zip(*columns[2:4], columns[4].to_pylist()):
+        seen[ids] += 1 / trials
+        estimated[ids] += math.exp(log_probability - log_inclusion) / trials
+
     included = Counter()
     for drawn in itertools.permutations(chances, 3):
         a, b, c = (chances[ids] for ids in drawn)
         included.update(dict.fromkeys(drawn, a * b / (1 - a) * c / (1 - a - b)))
-    for row in by_path.collect():
-        assert row.seen == pytest.approx(included[tuple(row.ids)], abs=0.012)
-        assert row.estimate == pytest.approx(chances[tuple(row.ids)], abs=0.008)
+    for ids, chance in chances.items():
+        assert seen[id_bytes(ids)] == pytest.approx(included[ids], abs=0.012)
+        assert estimated[id_bytes(ids)] == pytest.approx(chance, abs=0.008)
 
 
 def test_draws_follow_the_seed_and_the_row_but_not_its_neighbours(spark, documents, model):
@@ -92,8 +106,8 @@ def test_draws_follow_the_seed_and_the_row_but_not_its_neighbours(spark, documen
 
 
 def test_odd_id_lists_the_space_mark_and_an_empty_table(spark, no_documents, model, library):
-    lists = [None, [], [1, *library.encode("hi"), None, 2], [library.piece_to_id("<0xE2>")]]
-    table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
+    lists = [[], [1, *library.encode("hi"), 2], [library.piece_to_id("<0xE2>")]]
+    table = spark.createDataFrame([(None,), *((id_bytes(ids),) for ids in lists)], "ids binary")
     decoded = [row[0] for row in table.select(decoded_text(spark, model)).collect()]
     assert decoded == [None, "", "hi", "\N{REPLACEMENT CHARACTER}"]
     assert not sample_segmentations(documents_of(spark, [(1, f"a{MARK}b")]), model).first().lossless
