@@ -16,6 +16,7 @@ import numpy as np
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.llm.bit_packing import TokenReader, TokenWriter, bits_for
 from postlens.llm.encoding import Encoder
@@ -43,8 +44,9 @@ def write_token_files(
     Ids take the fewest bits that the vocabulary allows, and a file is closed once it has passed
     ``file_bytes``. ``path`` must be on a file system that both Spark and PyArrow can open.
 
-    A null or empty text is the end id alone. Rows without an id come first, rows that share one
-    are all written, in the order of their texts, and an empty table gives an empty manifest.
+    A null or empty text is the end id alone, and an empty table gives an empty manifest. Rows
+    without an id come first. Rows that share one are all written, in the order of their texts'
+    ``xxhash64``, by which a very common id is divided among many tasks.
     """
     folder = Folder(documents.sparkSession, path)
     if folder.names():
@@ -69,10 +71,13 @@ def write_token_files(
                 writer.finish()
             yield [name], [writer.n_documents], [writer.n_tokens]
 
+    # The partition of origin lets a flood of identical rows be divided too.
     ordered = (
         keyed_texts(documents, id_column, text_column)
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange("doc_id", "text_hash", "origin")
+        .sortWithinPartitions("doc_id", "text_hash")
+        .select("doc_id", "text")
     )
     write_files(map_partitions(ordered, write, _MANIFEST_SCHEMA), folder.child(_MANIFEST))
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,6 +18,7 @@ from postlens.llm.ragged import Ragged
 from postlens.llm.reports import BYTE_TOKENIZER, WORD_TOKENIZER
 from postlens.llm.token_counts import count_tokens, merged_length
 from postlens.llm.token_files import read_manifest, read_token_files, write_token_files
+from postlens.session import SHUFFLE_PARTITIONS, overridden
 from tests.llm.corpora import bag, id_bytes, library_ids
 
 FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u2003", "a", "É", "\u0301", "'s", "7", "<|endoftext|>"]
@@ -120,13 +122,19 @@ def test_the_width_is_the_least_that_holds_every_id():
         pack_bits(np.array([8], np.uint32), 3)
 
 
+def place_in_files(row):
+    doc_id, text = row
+    digest = xxhash.xxh64_digest((text or "").encode(), seed=42)
+    return doc_id is not None, doc_id or 0, int.from_bytes(digest, signed=True)
+
+
 def test_token_files_read_back_in_order_and_at_random(spark, documents, rows, tmp_path):
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     write_token_files(documents, str(tmp_path), tokenizer, end_id=70_000, file_bytes=1)
     (tmp_path / "00000000-000000-lost.tokens").write_bytes(b"left by a lost executor")
 
     expected, stream = Counter(), []
-    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
+    for doc_id, text in sorted(rows, key=place_in_files):
         ids = [*library_ids(BYTE_TOKENIZER, text), 70_000]
         expected[doc_id, len(stream), len(ids), id_bytes(ids)] += 1
         stream += ids
@@ -143,6 +151,22 @@ def test_token_files_read_back_in_order_and_at_random(spark, documents, rows, tm
         write_token_files(documents, str(tmp_path), tokenizer, end_id=2)
 
 
+@pytest.mark.parametrize("text, partitions", [("string(id)", 1), ("'the same'", 16)])
+def test_rows_that_share_an_id_are_written_by_many_tasks(spark, tmp_path, text, partitions):
+    numbers = spark.range(0, 1600, 1, partitions)
+    documents = numbers.selectExpr("IF(id % 2 = 0, 801, id) AS doc_id", f"{text} AS text")
+    with overridden(spark, {SHUFFLE_PARTITIONS: 8, "spark.sql.adaptive.enabled": False}):
+        write_token_files(documents, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2)
+    assert max(file.n_documents for file in read_manifest(spark, str(tmp_path)).collect()) < 400
+
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    given = documents.collect()
+    assert [row.doc_id for row in found] == sorted(row.doc_id for row in given)
+    assert Counter((row.doc_id, row.ids) for row in found) == Counter(
+        (row.doc_id, id_bytes([*library_ids(BYTE_TOKENIZER, row.text), 2])) for row in given
+    )
+
+
 def test_an_empty_table_gives_no_counts_pieces_or_documents(spark, no_documents, tmp_path):
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     assert count_tokens(no_documents, tokenizer).isEmpty()
