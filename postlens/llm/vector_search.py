@@ -50,10 +50,12 @@ def top_inner_products(
     Vectors hold integers (see :func:`quantise`), and a block has about ``block_values`` of them.
     Ties go to the smaller id, and a query never finds its own id. Rows with a null id, vector or
     component take no part, and a shorter vector counts as filled up with zeros. Repeated candidates
-    each take a rank; queries that share an id share one ranking. Vectors so large that a score
-    could leave 64 bits fail the job rather than give a wrong order.
+    each take a rank. A repeated query counts once, and different queries that share an id share
+    one ranking. Vectors so large that a score could leave 64 bits fail the job rather than give a
+    wrong order.
     """
-    asking, offered = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
+    asking = _usable(queries, id_column, vector_column).distinct()
+    offered = _usable(candidates, id_column, vector_column)
     (n_queries, query_width), (n_candidates, width) = (
         rows.selectExpr("count(*)", "ifnull(max(size(vector)), 0)").first()
         for rows in (asking, offered)
@@ -142,7 +144,8 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))
+    # The partition number lets a flood of identical rows be divided too.
+    return F.pmod(F.xxhash64("id", "vector", F.spark_partition_id()), F.lit(blocks))
 
 
 def _every_block(blocks: int) -> Column:

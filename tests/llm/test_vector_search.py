@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from postlens.llm import vector_search
+from postlens.llm.tasks import map_cogroups
 from postlens.llm.vector_search import quantise, segment_statistics, top_inner_products
 
 
@@ -50,6 +52,27 @@ def test_unusable_short_and_repeated_vectors(spark):
     assert top_inner_products(vectors, vectors.limit(0)).isEmpty()
 
 
+def test_a_repeated_query_finds_each_neighbour_once(spark):
+    vectors = vectors_of(spark, [(0, [1.0]), (0, [1.0]), (1, [3.0]), (2, [2.0]), (3, [1.0])])
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, k=2)
+    assert sorted(found.collect()) == [(0, 1, 1, 3), (0, 2, 2, 2)]
+
+
+def test_a_flood_of_one_candidate_is_dealt_to_many_blocks(spark, monkeypatch):
+    sizes = []
+
+    def watched(queries, candidates, *rest):
+        sizes.extend(size for _, size in candidates.groupBy("tile").count().collect())
+        return map_cogroups(queries, candidates, *rest)
+
+    monkeypatch.setattr(vector_search, "map_cogroups", watched)
+    ids = spark.range(0, 1600, 1, 32).selectExpr("IF(id % 2 = 0, 1598, id) AS vec_id")
+    vectors = ids.selectExpr("vec_id", "array(vec_id) AS embedding")
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors, k=3, block_values=100)
+    assert [row.vec_id for row in sorted(found.collect())] == [1599, 1598, 1598]
+    assert sum(sizes) == 1600 and max(sizes) < 300
+
+
 def test_scores_beyond_64_bits_are_refused(spark):
     vectors = vectors_of(spark, [(0, [1e10]), (1, [1e10])])
     with pytest.raises(PythonException, match="64 bits"):
