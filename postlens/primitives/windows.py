@@ -137,9 +137,9 @@ class Sliding:
     ) -> DataFrame:
         """Per window and ``key``, a sorted ``breakdown`` array of its ``parts`` with their counts.
 
-        Neighbouring windows have nearly the same breakdown, so a key's runs are gathered and
-        sorted once per piece, and each of its windows then picks the runs that cover it. Given
-        ``winners``, only their windows and keys are worked out, and their columns are added.
+        Runs are shuffled once per piece and only then repeated for each window, so no group holds
+        more than its own row of the result. Given ``winners``, only their windows and keys are
+        returned, and their columns are added.
         """
         if winners:
             panes = self._won(self._in_block(panes), winners, key, "_block", self._blocks_of_window)
@@ -147,18 +147,13 @@ class Sliding:
         if winners:
             pieces = self._won(pieces, winners, key, "_piece", _floor(_START, self._piece))
 
-        fields = [*parts, count]
-        in_order = f"sort_array(collect_list(struct({', '.join(fields)}, run_start, run_end)))"
-        gathered = (
-            pieces.repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
-            .groupBy(key, "_piece")
-            .agg(F.expr(f"{in_order} AS _runs"))
-        )
-        covers = f"run -> {_START} >= run.run_start AND {_START} < run.run_end"
-        windows = self._per_window(gathered, "_piece", f"_piece + {self._piece - 1}")
-        entry = f"struct({', '.join(f'run.{field} AS {field}' for field in fields)})"
-        nested = windows.where(f"exists(_runs, {covers})").selectExpr(
-            "window_start", key, f"transform(filter(_runs, {covers}), run -> {entry}) AS breakdown"
+        placed = pieces.repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
+        # Runs that are sorted once leave each of their windows next to nothing to sort.
+        entries = self._unroll(placed.sortWithinPartitions(key, "_piece", *parts))
+        nested = (
+            entries.groupBy("window_start", key, "_piece")
+            .agg(F.sort_array(F.collect_list(F.struct(*parts, count))).alias("breakdown"))
+            .drop("_piece")
         )
         return skew_safe_join(nested, winners, ["window_start", key]) if winners else nested
 
