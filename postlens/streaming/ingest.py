@@ -104,6 +104,9 @@ class DecodeJob(StreamJob):
         self.decoded = BatchLog(spark, self.path("decoded"), rows)
         self.quarantine = BatchLog(spark, self.path("quarantine"), messages.INVALID_MESSAGES)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"topic": self._topic}
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return messages.decode(messages.of_topic(stream, self._topic))
 

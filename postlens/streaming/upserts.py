@@ -207,7 +207,7 @@ class MessageCountJob(UpsertJob):
         self._max_delay = max_delay_seconds
 
     def fixed_settings(self) -> dict[str, object]:
-        return asdict(self._window)
+        return {**asdict(self._window), "topic": self._topic, "max_delay": self._max_delay}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         own = messages.of_topic(stream, self._topic)

@@ -112,6 +112,21 @@ def test_a_restart_refuses_state_that_it_would_misread(spark, inbox, output, tmp
         MessageCountJob(spark, output, MINUTES).run(stream)
 
 
+@pytest.mark.parametrize(
+    "job, other",
+    [
+        (MessageCountJob, {"topic": "staging"}),
+        (MessageCountJob, {"max_delay_seconds": 60}),
+        (DecodeJob, {"topic": "staging"}),
+    ],
+)
+def test_a_consumer_cannot_change_its_topic_or_patience(spark, inbox, output, job, other):
+    stream = inbox("bus_messages").stream()
+    job(spark, output).run(stream)
+    with pytest.raises(ValueError, match="was written with"):
+        job(spark, output, **other).run(stream)
+
+
 def test_collecting_takes_the_crossing_batch_whole_and_then_nothing(spark, inbox, output, totals):
     deliveries = inbox("posts")
     for times in ([0, 1, 2], [10, 11, 15], [19, 20], [30]):
