@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 import posixpath
 import tempfile
@@ -20,7 +21,8 @@ _RETIRED = "_retired"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a single-machine session may leave it unset; it then gets a temporary one.
+    Only a single-machine session may leave it unset; it then gets a temporary one, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="postlens-"))
+    scratch = tempfile.TemporaryDirectory(prefix="postlens-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 

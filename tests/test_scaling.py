@@ -1,6 +1,8 @@
 """Hot keys are split, only measured tables are broadcast, and scans do no needless work."""
 
+import atexit
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -103,6 +105,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_folder_of_our_own_making_is_removed_at_exit(tmp_path, monkeypatch):
+    at_exit, folders = [], [None]
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    shared_folder(SimpleNamespace(conf={SHARED_FOLDER_SETTING: tmp_path}, sparkContext=context))
+    assert not at_exit
+
+    scratch = Path(shared_folder(SimpleNamespace(conf={}, sparkContext=context)))
+    (scratch / "table").touch()
+    at_exit.pop()()
+    assert tmp_path.exists() and not scratch.exists()
+
+
 def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, as_if_huge):
     rows = spark.range(0, 3000, 1, 2).selectExpr("IF(id < 1500, 0, id) AS key", "id")
     details = spark.range(3000).selectExpr("id AS key", "-id AS detail")
