@@ -102,9 +102,9 @@ class TimedLog(BatchLog):
         return None if first is None else (int(first), int(last))
 
     def overlapping(self, first: int, last: int) -> list[int]:
-        """The batches that may hold rows from one epoch second to another."""
+        """The batches that may hold rows from one epoch second to another, oldest first."""
         spans = ((batch_id, self.span(batch_id)) for batch_id in self._batches)
-        return [each for each, span in spans if span and span[0] <= last and first <= span[1]]
+        return sorted(each for each, span in spans if span and span[0] <= last and first <= span[1])
 
     def _name(self, batch_id: int, draft: str) -> str:
         span = time_span(self._load([draft]), self._time) or ()
