@@ -1,6 +1,6 @@
 """Language identification with bit-sliced Bloom filters over character n-grams.
 
-Each language has a Bloom filter of its typical n-grams. The filters share their hash functions
+Each language has a Bloom filter of its n-grams. The filters share their hash functions
 and are stored side by side, one bit per language in each slot, so that the AND of an n-gram's
 slots is the mask of all languages that contain it. A text goes to the language whose bit is set
 most often, once the hits that false positives would bring are taken off.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,12 +29,16 @@ from postlens.llm.tasks import (
     text_spans,
     whole_text,
 )
+from postlens.primitives.joins import measure, skew_safe_join
 from postlens.primitives.reuse import materialise
 
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 512
-_SLOT_BITS = 20
+_HASH_BITS = 32
+_LEAST_SLOT_BITS = 20
+# Keeps false positives at about 3% or less.
+_SLOTS_PER_GRAM = 8
 # Odd multipliers: one per Bloom hash function, and one that folds characters into an n-gram.
 _SLOT_FACTORS = (0x2C1B3C6D, 0x297A2D39, 0x7FEB352D)
 _GRAM_FACTOR = 0x9E3779B1
@@ -45,7 +50,7 @@ _BATCH_BYTES = 2 * 2**20
 class LanguageFilters:
     """The filters of all languages: bit ``i % 8`` of ``slots[i // 8]`` belongs to language ``i``.
 
-    They take one MiB per eight languages, whatever the size of the corpus.
+    Eight languages take one MiB, or 8 to 16 bytes per n-gram of the richest one if that is more.
     """
 
     languages: tuple[str, ...]
@@ -56,11 +61,11 @@ class LanguageFilters:
     def false_positive_rates(self) -> np.ndarray:
         """For each language, the chance that an n-gram it lacks finds all its slots set."""
         filled = [np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in self.slots]
-        return (np.ravel(filled)[: len(self.languages)] / 2**_SLOT_BITS) ** len(_SLOT_FACTORS)
+        return (np.ravel(filled)[: len(self.languages)] / self.slots.shape[1]) ** len(_SLOT_FACTORS)
 
     def coverage(self, grams: Ragged) -> np.ndarray:
         """For each text and language, the estimated share of n-grams that the language has."""
-        places = [grams.values * factor >> 32 - _SLOT_BITS for factor in _SLOT_FACTORS]
+        places = [grams.values * factor >> _spare_bits(self.slots) for factor in _SLOT_FACTORS]
         first_bins = grams.owners() * 256
         popcounts = []
         for plane in self.slots:
@@ -88,19 +93,18 @@ def learn_languages(
     text_column: str = "text",
     language_column: str = "lang",
     gram_length: int = 4,
-    min_share: float = 5e-6,
     min_ratio: float = 0.1,
 ) -> LanguageFilters:
     """Count the n-grams of all labelled texts and build each language's filter.
 
-    A language contains an n-gram that makes up at least ``min_share`` of its n-grams, and at least
-    ``min_ratio`` of the share it has in the language that uses it most. That bounds each filter's
-    load, and keeps quotations and wrong labels out of it however large the corpus is.
+    No n-gram is too rare to be kept: the filters are sized to hold them all. A language contains
+    each of its n-grams whose share there is at least ``min_ratio`` of its share in the language
+    that uses it most, so quotations and wrong labels count for the language they are written in.
 
-    Rows without a label or a letter teach nothing; repeated rows count each time.
+    Rows without a label or a letter teach nothing; a text counts once for each label it has.
     """
-    if gram_length < 2 or min_share * 2**_SLOT_BITS < 1:
-        raise ValueError(f"gram_length must be at least 2 and min_share at least 2**-{_SLOT_BITS}")
+    if gram_length < 2:
+        raise ValueError("gram_length must be at least 2")
 
     def count(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -113,12 +117,14 @@ def learn_languages(
 
     label = F.col(language_column).cast("string").alias("lang")
     labelled = documents.select(label, whole_text(text_column)).where("lang IS NOT NULL")
-    partial = map_partitions(labelled, count, "lang string, gram long, uses long")
+    partial = map_partitions(_distinct_texts(labelled), count, "lang string, gram long, uses long")
     counts = materialise(partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-    totals = dict(sorted(counts.groupBy("lang").sum("uses").take(_MAX_LANGUAGES + 1)))
-    if len(totals) > _MAX_LANGUAGES:
+    sizes = counts.groupBy("lang").agg(F.sum("uses"), F.count("*")).take(_MAX_LANGUAGES + 1)
+    if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"{language_column} names more than {_MAX_LANGUAGES} languages")
-    slots = _fill_slots(counts, totals, min_share, min_ratio)
+    totals = {language: uses for language, uses, _ in sorted(sizes)}
+    most_grams = max((n_grams for _, _, n_grams in sizes), default=0)
+    slots = _fill_slots(counts, totals, most_grams, min_ratio)
     return LanguageFilters(tuple(totals), slots, gram_length)
 
 
@@ -159,6 +165,8 @@ def letter_grams(texts: pa.Array, length: int) -> Ragged:
     """For each letter, a hash of the ``length`` characters that start just before it.
 
     Letters are lower-cased. All other characters, and the edges of a text, read as one blank.
+    A Chinese, Japanese or Korean letter is a whole syllable or word, and longer runs of them seldom
+    recur in another text, so its n-gram is the letter itself and the character before it.
     """
     strings = texts.to_pylist()
     gap = " " * length
@@ -166,11 +174,15 @@ def letter_grams(texts: pa.Array, length: int) -> Ragged:
     folded = _folded_letters().take(points)
     size = len(folded) - length + 1
     hashes = np.zeros(size, np.uint32)
+    starts = np.flatnonzero(folded[1:] != 0)
+    wide = np.flatnonzero(_wide_letters().take(points[1:]))
     for step in range(length):
         hashes += folded[step : step + size]
         hashes *= _GRAM_FACTOR
         hashes ^= hashes >> 15
-    starts = np.flatnonzero(folded[1:] != 0)
+        if step < 2:
+            pairs = hashes[wide]
+    hashes[wide] = pairs
     bounds = offsets_of([len(string) + length for string in strings])
     return Ragged(hashes[starts], np.searchsorted(starts, bounds))
 
@@ -182,25 +194,49 @@ def _folded_letters() -> np.ndarray:
     return np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in characters), np.uint32)
 
 
+@functools.cache
+def _wide_letters() -> np.ndarray:
+    """By code point, whether it is a letter of one of the large East Asian scripts."""
+    wide = _folded_letters() != 0
+    letters = np.flatnonzero(wide)
+    wide[letters] = [unicodedata.east_asian_width(chr(point)) == "W" for point in letters]
+    return wide
+
+
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Each ``lang`` and ``text`` once. Only rows that share a hash need to be compared whole."""
+    keyed = labelled.withColumn("key", F.xxhash64("lang", "text"))
+    repeated = measure(keyed.groupBy("key").count().where("count > 1").select("key"))
+    single = skew_safe_join(keyed, repeated, ["key"], "anti")
+    copies = skew_safe_join(keyed, repeated, ["key"], "semi")
+    return single.unionByName(copies.distinct()).drop("key")
+
+
+def _spare_bits(slots: np.ndarray) -> int:
+    """How many low bits of a hash are not needed to name a slot."""
+    return _HASH_BITS - (slots.shape[1] - 1).bit_length()
+
+
 def _fill_slots(
-    counts: DataFrame, totals: dict[str, int], min_share: float, min_ratio: float
+    counts: DataFrame, totals: dict[str, int], most_grams: int, min_ratio: float
 ) -> np.ndarray:
-    """Set each language's bit in the slots of its n-grams; only the set slots are fetched."""
-    slots = np.zeros((-(-len(totals) // 8), 2**_SLOT_BITS), np.uint8)
+    """Set each language's bit in the slots of its n-grams, which are fetched eight to a row."""
+    bits = min(max((most_grams * _SLOTS_PER_GRAM).bit_length(), _LEAST_SLOT_BITS), _HASH_BITS)
+    slots = np.zeros((-(-len(totals) // 8), 2**bits), np.uint8)
     if not totals:
         return slots
     number = F.array_position(F.lit(list(totals)), F.col("lang")).cast("int") - 1
-    places = [f"shiftright(gram * {odd} % {2**32}, {32 - _SLOT_BITS})" for odd in _SLOT_FACTORS]
+    spare = _spare_bits(slots)
+    places = [f"shiftright(gram * {odd} % {2**_HASH_BITS}, {spare})" for odd in _SLOT_FACTORS]
     filled = (
         counts.withColumn("language", number)
         .withColumn("share", F.col("uses") / F.lit(list(totals.values()))[F.col("language")])
-        .where(F.col("share") >= min_share)
         .withColumn("ratio", F.expr("share / max(share) OVER (PARTITION BY gram)"))
         .where(F.col("ratio") >= min_ratio)
         .selectExpr("language", f"explode(array({', '.join(places)})) AS slot")
-        .groupBy(F.expr(f"int((language DIV 8) * {2**_SLOT_BITS} + slot) AS place"))
-        .agg(F.expr("smallint(bit_or(shiftleft(1, language % 8))) AS mask"))
+        .groupBy(F.expr(f"((language DIV 8) * {2**bits} + slot) DIV 8 AS place"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 8) * 8 + language % 8)) AS masks"))
         .toArrow()
     )
-    slots.ravel()[filled["place"].to_numpy()] = filled["mask"].to_numpy()
+    slots.ravel().view("<i8")[filled["place"].to_numpy()] = filled["masks"].to_numpy()
     return slots

@@ -75,6 +75,42 @@ def test_prose_is_kept_and_unknown_scripts_are_rejected(spark, sample_rows, filt
     assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _ in sample_rows]
 
 
+def zipf_texts(first_letter, n_letters, n_texts):
+    """Made-up texts of 500 letters, drawn by Zipf's law from a large alphabet."""
+    weights = 1 / np.arange(1, n_letters + 1)
+    drawn = np.random.default_rng(0).choice(n_letters, (n_texts, 500), p=weights / weights.sum())
+    return ["".join(map(chr, text)) for text in (drawn + ord(first_letter)).tolist()]
+
+
+def labelled_as(spark, rows):
+    return spark.createDataFrame(rows, "lang string, text string")
+
+
+@pytest.mark.parametrize("alphabet", [("一", 5_000), ("ᐁ", 600)], ids=["han", "syllabics"])
+def test_a_large_alphabet_keeps_all_its_documents_beyond_a_million_letters(spark, alphabet):
+    documents = labelled_as(spark, [("large", text) for text in zipf_texts(*alphabet, 2_400)])
+    filters = learn_languages(documents)
+    assert recognised(documents, filters).count() == 2_400
+    assert {row.score for row in predictions(documents, filters)} == {1}
+    assert filters.false_positive_rates.max() < 0.031
+    foreign = labelled_as(spark, [(None, text) for text in zipf_texts("가", 2_000, 20)])
+    assert recognised(foreign, filters).isEmpty()
+
+
+def test_unseen_texts_in_a_large_alphabet_are_recognised(spark):
+    texts = zipf_texts("一", 5_000, 800)
+    rows = [("zh" if number % 4 else None, text) for number, text in enumerate(texts)]
+    documents = labelled_as(spark, rows)
+    assert recognised(documents, learn_languages(documents)).count() == len(rows)
+
+
+def test_copies_of_a_text_teach_no_more_than_the_text(spark):
+    rows = [("en", "the night train"), ("en", "click here"), ("fr", "le train de nuit")]
+    once = learn_languages(labelled_as(spark, rows))
+    often = learn_languages(labelled_as(spark, rows + [rows[1]] * 500))
+    assert np.array_equal(once.slots, often.slots)
+
+
 def test_without_labels_nothing_is_learned_and_nothing_with_a_letter_rejected(spark):
     documents = spark.createDataFrame([(None, "words"), (None, "")], "lang string, text string")
     for training in (documents, documents.limit(0)):
