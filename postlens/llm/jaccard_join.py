@@ -9,6 +9,7 @@ shuffled, and nothing is capped or sampled. Shingles are compared as 64-bit hash
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
@@ -25,6 +26,7 @@ from postlens.llm.tables import stored
 from postlens.llm.tasks import Columns, map_groups
 from postlens.primitives.graphs import connected_components
 from postlens.primitives.joins import Measured, measure, skew_safe_join
+from postlens.primitives.reuse import materialise
 
 Link = tuple[int, int, float]
 
@@ -61,11 +63,13 @@ class JaccardJoin:
             documents, id_column, text_column, shingle_words, self._threshold
         )
         candidates = self._profiles.where("n_probed > 0")
-        nodes = measure(candidates.groupBy("set_digest").agg(F.min("row").alias("node")))
+        equal_sets = candidates.groupBy("set_digest")
+        nodes = measure(equal_sets.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
         self._members = skew_safe_join(candidates, nodes, ["set_digest"])
         columns = ["node", "n_shingles", "n_probed", "n_indexed", "home AS family", "shared"]
         first_members = self._members.where("row = node")
-        self._sets = stored(first_members.selectExpr(*columns, f"{_WEIGHT} AS weight"), "sets")
+        sets = first_members.selectExpr(*columns, "copies", f"{_WEIGHT} AS weight")
+        self._sets = stored(sets, "sets")
         indexed = self._sets.where("n_indexed > 0")
         self._families = measure(indexed.groupBy("family").agg(self._parts("segments"), *_sizes()))
         self._indexed = _in_segments(indexed, self._families)
@@ -77,18 +81,19 @@ class JaccardJoin:
         exactly one row of each component, one with that id, is ``kept``. A large group of near
         copies is not compared pair by pair once it is connected.
         """
-        linked = skew_safe_join(self._members.drop("shared"), self._components(), ["node"], "left")
-        linked = linked.withColumn("component", F.coalesce("component", "node"))
-        first = F.expr("min(struct(doc_id IS NULL, doc_id, text_hash, row)) AS first")
-        ranked = skew_safe_join(linked, linked.groupBy("component").agg(first), ["component"])
-        alone = self._profiles.where("n_probed <= 0")
-        return ranked.selectExpr(
-            "doc_id",
-            "n_shingles",
-            "first.doc_id AS component_id",
-            "row = first.row AS kept",
-            "text_hash",
-        ).union(alone.selectExpr("doc_id", "n_shingles", "doc_id", "true", "text_hash"))
+        return self._classes(self._components().withColumn("partners", F.lit(0))).drop("n_links")
+
+    def counted_classes(self) -> DataFrame:
+        """:meth:`classes` with ``n_links``, the number of other documents each links with.
+
+        One search finds every link, so its work grows with the square of a group of near copies.
+        Links are counted in the task that finds them, which reports one row per node.
+        """
+        schema = "src long, dst long, partners long"
+        found = materialise(self._search(self._visits(), self._indexed, _counted_stars, schema))
+        components = connected_components(found.where("src != dst").select("src", "dst"))
+        partners = found.groupBy("src").sum("partners").toDF("node", "partners")
+        return self._classes(partners.join(components, "node", "left"))
 
     def membership(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and the ``node`` that stands for its set."""
@@ -98,7 +103,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link between two nodes of :meth:`membership`, once: ``src, dst, similarity``."""
         schema = "src long, dst long, similarity double"
-        return self._search(self._visits(), self._indexed, list, schema)
+        return self._search(self._visits(), self._indexed, _links_in, schema)
 
     def link_counts(self) -> DataFrame:
         """:meth:`membership` with ``n_links``, the number of other documents each links with."""
@@ -109,6 +114,22 @@ class JaccardJoin:
         counts = copies.rows.union(partners).groupBy("node").agg(F.expr("sum(n_links) - 1"))
         return skew_safe_join(members, counts.toDF("node", "n_links"), ["node"])
 
+    def _classes(self, nodes: DataFrame) -> DataFrame:
+        """Pass each linked node's ``component`` and number of ``partners`` on to its documents."""
+        linked = skew_safe_join(self._members.drop("shared"), nodes, ["node"], "left")
+        linked = linked.withColumn("component", F.coalesce("component", "node"))
+        first = F.expr("min(struct(doc_id IS NULL, doc_id, text_hash, row)) AS first")
+        ranked = skew_safe_join(linked, linked.groupBy("component").agg(first), ["component"])
+        alone = self._profiles.where("n_probed <= 0")
+        return ranked.selectExpr(
+            "doc_id",
+            "n_shingles",
+            "first.doc_id AS component_id",
+            "row = first.row AS kept",
+            "text_hash",
+            "copies - 1 + ifnull(partners, 0) AS n_links",
+        ).union(alone.selectExpr("doc_id", "n_shingles", "doc_id", "true", "text_hash", "0L"))
+
     def _components(self) -> DataFrame:
         """Connect the nodes, sparing the searches that could only confirm a connection.
 
@@ -119,7 +140,7 @@ class JaccardJoin:
         schema = "src long, dst long"
         visits = self._visits()
         opening = Measured(visits.rows.withColumn("segments", F.lit(1)), visits.small)
-        first_links = self._search(opening, self._indexed.where("segment = 0"), _stars, schema)
+        first_links = self._search(opening, self._indexed.where("segment = 0"), _stars_in, schema)
         known = connected_components(first_links)
         crowded = visits.rows.where("segments > 1").selectExpr("node", "weight", "family AS home")
         if crowded.isEmpty():
@@ -132,7 +153,7 @@ class JaccardJoin:
         rest = skew_safe_join(self._indexed.where("segment > 0"), settled, ["node"], "left")
         rest = rest.selectExpr(
             *("node", "n_shingles", "shared", "weight", "component AS held", "family AS home"),
-            "xxhash64(family, component) AS family",
+            *("copies", "xxhash64(family, component) AS family"),
         )
         families = measure(rest.groupBy("home", "held", "family").agg(self._parts("segments")))
         visitors = skew_safe_join(crowded, settled, ["node"], "left")
@@ -141,7 +162,7 @@ class JaccardJoin:
             .where("ifnull(component != held, true)")
             .select(*_VISIT)
         )
-        more_links = self._search(visits, _in_segments(rest, families), _stars, schema)
+        more_links = self._search(visits, _in_segments(rest, families), _stars_in, schema)
         return connected_components(more_links.union(known.rows))
 
     def _parts(self, name: str) -> Column:
@@ -176,12 +197,12 @@ class JaccardJoin:
         self,
         visits: Measured,
         index: DataFrame,
-        report: Callable[[Iterable[Link]], list[tuple]],
+        report: Callable[[pa.Table, Fraction], Iterable[tuple]],
         schema: str,
     ) -> DataFrame:
         """Bring each segment together with each share of its visitors, and report their links."""
         shares = measure(visits.rows.groupBy("family").agg(self._parts("shares")))
-        columns = [*_TILE, "node", "n_shingles", "shared"]
+        columns = [*_TILE, "node", "n_shingles", "shared", "copies"]
         visitors = skew_safe_join(self._sets.drop("weight", "family"), visits, ["node"])
         asking = (
             skew_safe_join(visitors, shares, ["family"])
@@ -197,7 +218,7 @@ class JaccardJoin:
         threshold = self._threshold
 
         def search(tile: pa.Table) -> Columns:
-            return list(zip(*report(_links_in(tile, threshold))))
+            return list(zip(*report(tile, threshold)))
 
         return map_groups(asking.union(indexed), _TILE, search, schema)
 
@@ -236,6 +257,25 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     return rows["node"].to_numpy(), rows["n_shingles"].to_numpy(), sets
 
 
+def _stars_in(tile: pa.Table, threshold: Fraction) -> list[tuple[int, int]]:
+    return _stars(_links_in(tile, threshold))
+
+
+def _counted_stars(tile: pa.Table, threshold: Fraction) -> list[tuple[int, int, int]]:
+    """Each linked node, the least it is connected with, and how many documents it links with."""
+    copies = dict(zip(tile["node"].to_pylist(), tile["copies"].to_pylist()))
+    partners: Counter[int] = Counter()
+
+    def counted(link: Link) -> Link:
+        one, other, _ = link
+        partners[one] += copies[other]
+        partners[other] += copies[one]
+        return link
+
+    roots = dict(_stars(map(counted, _links_in(tile, threshold))))
+    return [(node, roots.get(node, node), count) for node, count in partners.items()]
+
+
 def _stars(links: Iterable[Link]) -> list[tuple[int, int]]:
     """One link from each node to the least it is connected with, which connects just the same."""
     parents: dict[int, int] = {}

@@ -52,9 +52,12 @@ def _held_out(folds: int) -> Column:
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that chains of 75% similar five-word shingle sets connect."""
-    classes = JaccardJoin(read_table(spark, folder, "documents")).classes()
-    return classes.select("doc_id", "n_shingles", "component_id")
+    """Group the documents that chains of 75% similar five-word shingle sets connect.
+
+    ``n_links`` is the number of other documents that each is directly similar to.
+    """
+    classes = JaccardJoin(read_table(spark, folder, "documents")).counted_classes()
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 NEAR_COPIES_SQL = f"""
@@ -72,7 +75,8 @@ NEAR_COPIES_SQL = f"""
         SELECT doc_id, doc_id FROM documents
         UNION SELECT doc_id, dst FROM reached JOIN links ON other = src)
     SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles,
-        min(other) AS component_id
+        min(other) AS component_id,
+        (SELECT count(*) FROM links WHERE src = r.doc_id AND dst != src) AS n_links
     FROM reached r GROUP BY doc_id
 """
 

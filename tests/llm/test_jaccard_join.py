@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from postlens.llm.divide_skip import InvertedLists, merge_skip
 from postlens.llm.jaccard_join import JaccardJoin
 from postlens.llm.ragged import Ragged
+from postlens.llm.reports import near_copies
 from tests.llm.corpora import ODD_ROWS, bag, documents_of, words_of
 
 SMALL_SETS = st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=1, max_size=25)
@@ -109,6 +110,19 @@ def test_every_link_is_counted_at_another_threshold_and_width(spark):
     partners = brute_force(rows, 0.625, 3)[1]
     expected = Counter((doc_id, len(own)) for (doc_id, _), own in zip(rows, partners))
     assert bag(join.link_counts(), "doc_id", "n_links") == expected
+    assert bag(join.counted_classes(), "doc_id", "n_links") == expected
+
+
+def test_the_report_gives_each_document_its_class_and_number_of_links(spark, tmp_path):
+    rows = planted_rows()
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = near_copies(spark, str(tmp_path)).collect()
+    sets, partners = brute_force(rows, 0.75, 5)
+    assert Counter((row.doc_id, row.n_shingles, row.n_links) for row in found) == Counter(
+        (doc_id, len(own), len(others)) for (doc_id, _), own, others in zip(rows, sets, partners)
+    )
+    classes = expected_classes(rows).elements()
+    assert Counter(row[:3] for row in found) == Counter(row[:3] for row in classes)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " "), (2, " ")]])
