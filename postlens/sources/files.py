@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
-    "text": {"wholetext": "true"},
+    "text": {"lineSep": "\n"},
 }
 FORMATS = tuple(_READ_OPTIONS)
 
@@ -51,9 +52,33 @@ def stream_files(
         # The file source takes a folder or a pattern, but not the plain name of a file.
         parent, name = posixpath.split(path)
         path = posixpath.join(parent, "{" + name + "}")
+    if file_format == "text":
+        return _stream_in_fixed_splits(spark, path, schema, options)
     return spark.readStream.load(path, file_format, schema, **options)
 
 
+def _stream_in_fixed_splits(
+    spark: SparkSession, path: str, schema: StructType | str, options: dict[str, str]
+) -> DataFrame:
+    """Follow text files, split only at multiples of ``spark.sql.files.maxPartitionBytes``.
+
+    A streamed line's id comes from its split, which must not move with the number of cores or the
+    batch's other files. The setting that ensures this is made in a session of the source's own.
+    """
+    source = spark.newSession()
+    inherited = source.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        source.conf.set(key, value)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    source.conf.set("spark.sql.files.openCostInBytes", split)
+    view = f"postlens_{uuid.uuid4().hex}"
+    lines = source.readStream.load(path, "text", schema, **options)
+    lines.select("*", "_metadata").createGlobalTempView(view)
+    stream = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return stream
+
+
 def write_files(
     rows: DataFrame, path: str, file_format: str = "parquet", folders_by: Sequence[str] = ()
 ) -> None:

@@ -2,27 +2,67 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TEXT_SCHEMA = "value string"
 
 
-def as_feed_lines(files: DataFrame) -> DataFrame:
-    """Split files, read whole with Spark's text source, into rows of ``feed_lines``.
+def as_feed_lines(lines: DataFrame) -> DataFrame:
+    """Turn the lines that Spark's text source reads, split by split, into ``feed_lines``.
 
     A line arrives when its file was written, so a client should land short files. It belongs to
     the connection of its folder, and its id is a hash of the file's path plus its position there:
-    the same in every run, and different even for equal lines.
+    the same in every run, and different even for equal lines. In a stream, positions skip ahead
+    at every ``spark.sql.files.maxPartitionBytes`` of a file.
     """
-    lines = r"split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')"
-    placed = files.where("value != ''").selectExpr(
+    split = lines.selectExpr(
         "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
         "_metadata.file_modification_time AS received_at",
-        f"posexplode({lines}) AS (position, payload)",
+        r"regexp_replace(value, '\r\\z', '') AS payload",
     )
+    placed = _number_by_split(split) if lines.isStreaming else _number_by_file(split)
     return placed.selectExpr(
         "shiftrightunsigned(xxhash64(path), 2) + position AS line_id",
         "abs(bigint(hash(regexp_replace(path, '[^/]*$', '')))) AS connection_id",
         "received_at",
         "payload",
     )
+
+
+def _number_by_file(lines: DataFrame) -> DataFrame:
+    """Add ``position``, the number of lines before each in its file, however that was split."""
+    lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    splits = lines.groupBy("path", "start").agg(
+        F.expr("count(*) AS n_lines"), F.expr("min(serial) AS first")
+    )
+    earlier = "sum(n_lines) OVER (PARTITION BY path ORDER BY start) - n_lines"
+    shifts = splits.selectExpr("path", "start", f"{earlier} - first AS shift")
+    # One row per split, which is no more than Spark holds to plan the scan.
+    shifted = lines.join(F.broadcast(shifts), ["path", "start"])
+    return shifted.withColumn("position", F.expr("serial + shift"))
+
+
+def _number_by_split(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that counts on from the first byte at which a split's lines can start.
+
+    A stream cannot wait for the line counts of other splits. Every line takes at least a byte, so
+    positions never reach those of the next split.
+    """
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = defaultdict(itertools.count)
+        for batch in batches:
+            splits = zip(batch["path"].to_pylist(), batch["start"].to_pylist())
+            serials = [next(counters[split]) for split in splits]
+            yield batch.append_column("serial", pa.array(serials, pa.int64()))
+
+    numbered = lines.mapInArrow(number, lines.selectExpr("*", "bigint(NULL) AS serial").schema)
+    # A line that starts right on a boundary is read with the split before it.
+    return numbered.withColumn("position", F.expr("IF(start = 0, 0, start + 1) + serial"))

@@ -3,7 +3,8 @@
 import pytest
 
 from postlens.operators import feed, messages
-from postlens.sources.files import read_files
+from postlens.session import overridden
+from postlens.sources.files import read_files, stream_files
 from postlens.sources.raw_feed import TEXT_SCHEMA, as_feed_lines
 from tests.builders import frame, line, message, tuples
 
@@ -29,3 +30,44 @@ def test_equal_lines_of_raw_text_get_consecutive_ids(spark, tmp_path):
     lines = as_feed_lines(read_files(spark, str(tmp_path), TEXT_SCHEMA, "text"))
     found = sorted(tuples(lines, "line_id", "payload"))
     assert found == list(enumerate(["same", "same", "", "last"], found[0][0]))
+
+
+BACKLOG = [""] * 1_500 + [f"th\u00e9\r{number // 2}" for number in range(600)]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 1}
+
+
+@pytest.fixture
+def backlog(tmp_path):
+    path = tmp_path / "backlog.txt"
+    path.write_bytes("".join(f"{text}\r\n" if text else "\n" for text in BACKLOG).encode())
+    return str(path)
+
+
+def test_a_large_raw_file_is_split_over_tasks_and_keeps_its_ids(spark, backlog):
+    def read():
+        lines = as_feed_lines(read_files(spark, backlog, TEXT_SCHEMA, "text"))
+        return sorted(lines.selectExpr("line_id", "payload", "spark_partition_id()").collect())
+
+    whole = read()
+    with overridden(spark, SMALL_SPLITS):
+        split = read()
+    assert len({task for _, _, task in split}) > 5
+    assert [row[:2] for row in split] == list(enumerate(BACKLOG, whole[0].line_id))
+
+
+def test_a_streamed_raw_file_is_split_alike_on_any_number_of_cores(spark, backlog, tmp_path):
+    def follow(cores):
+        found = []
+        with overridden(spark, {**SMALL_SPLITS, "spark.sql.files.minPartitionNum": cores}):
+            lines = as_feed_lines(stream_files(spark, backlog, TEXT_SCHEMA, "text"))
+            writer = lines.selectExpr("line_id", "payload", "spark_partition_id()").writeStream
+            writer = writer.foreachBatch(lambda rows, _: found.extend(rows.collect()))
+            writer = writer.option("checkpointLocation", str(tmp_path / f"on-{cores}"))
+            writer.trigger(availableNow=True).start().awaitTermination()
+        return zip(*sorted(found))
+
+    ids, payloads, tasks = follow(1)
+    assert list(payloads) == BACKLOG
+    assert len(set(ids)) == len(BACKLOG)
+    assert len(set(tasks)) > 5
+    assert next(follow(12)) == ids
