@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlens.operators import posts, sketches, tokens, trends
 from postlens.operators.stemming import Stemmer
 from postlens.operators.topics import TopicIndex
+from postlens.primitives.fetching import fetch_lines
 from postlens.primitives.reuse import cached
 from postlens.primitives.windows import Sliding
 from postlens.primitives.word_table import WordTable
@@ -25,17 +26,21 @@ from postlens.streaming.windowed import WindowJob
 
 Show = Callable[[str], object]
 
+_WINDOWS_PER_PARCEL = 32
 _CURRENT = "current"
 _CURRENT_ROWS = trends.TREND_ROWS.replace("window_start", "window_end")
 
 
-def _show_windows(rows: DataFrame, order: str, line: Column, show: Show) -> None:
-    """Show each window's few lines under its time, fetching one partition of them at a time."""
-    lines = rows.select(F.unix_seconds("window_start").alias("start"), order, line.alias("line"))
-    in_order = lines.orderBy("start", order).toLocalIterator()
-    for start, own in itertools.groupby(in_order, key=lambda row: row.start):
+def _show_windows(
+    rows: DataFrame, window: Sliding, order: str, line: Column, show: Show, *alike: str
+) -> None:
+    """Show each window's few lines under its time; those that agree in ``alike`` differ little."""
+    position = F.expr("unix_seconds(window_start) AS start"), F.col(order).alias("place")
+    lines = rows.select(*position, line.alias("line"), *alike)
+    in_order = fetch_lines(lines, _WINDOWS_PER_PARCEL * window.slide, alike)
+    for start, own in itertools.groupby(in_order, key=lambda row: row[0]):
         heading = f"--- {datetime.fromtimestamp(start, UTC):%Y-%m-%d %H:%M:%S} UTC ---"
-        show("\n".join([heading, *(row.line for row in own)]))
+        show("\n".join([heading, *(text for _, _, text in own)]))
 
 
 class TrendsJob(WindowJob):
@@ -83,7 +88,7 @@ class TrendsJob(WindowJob):
         if self._show:
             leading = self.table.changes(batch_id).where(f"rank <= {trends.TOP_TRENDS}")
             as_json = F.to_json(F.struct("rank", "word", "total_count", "hashtags"))
-            _show_windows(leading, "rank", as_json, self._show)
+            _show_windows(leading, self.window, "rank", as_json, self._show, "word")
 
     def panes(self, batch: DataFrame) -> DataFrame:
         tokenised = tokens.tokenise_for_trends(batch, self._stop_words, self._stemmer)
@@ -165,7 +170,8 @@ class PreviewJob(WindowJob):
         is_replay = self.table.has(batch_id)
         super().process(self._topics.filter(batch) if self._topics else batch, batch_id)
         if self._show and not is_replay:
-            _show_windows(self.table.changes(batch_id), "position", F.col("text"), self._show)
+            changed = self.table.changes(batch_id)
+            _show_windows(changed, self.window, "position", F.col("text"), self._show)
 
     def panes(self, batch: DataFrame) -> DataFrame:
         return posts.opening_posts(batch, self.window)
