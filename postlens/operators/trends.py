@@ -17,6 +17,7 @@ from postlens.primitives.joins import measure
 from postlens.primitives.ranking import number_rows
 from postlens.primitives.reuse import materialise
 from postlens.primitives.windows import Sliding
+from postlens.session import ROWS_PER_TASK, tasks_for
 from postlens.sources.hourly import HourlyTable
 
 TREND_WINDOW = Sliding(900, 15)
@@ -24,6 +25,9 @@ HASHTAG_WINDOW = Sliding(900, 5)
 TOP_TRENDS = 10
 TOP_WORDS = 20
 
+# Several slices to a task even out how they fall by their hashes.
+_SLICES_PER_TASK = 8
+
 PANE_FACTS = "pane bigint, word string, hashtag string, is_retweet boolean, count bigint"
 TREND_ROWS = """
     window_start timestamp, rank int, word string, total_count bigint,
@@ -31,12 +35,33 @@ TREND_ROWS = """
 """
 
 
-def count_facts(tokenised: DataFrame, *groups: Column) -> DataFrame:
+def count_facts(tokenised: DataFrame, *groups: Column | str) -> DataFrame:
     """The ``count`` of facts per group, word, hashtag and retweet status."""
     each = facts(tokenised, *groups, "is_retweet")
     return each.groupBy(*each.columns[: len(groups)], "word", "hashtag", "is_retweet").count()
 
 
+def count_period_facts(tokenised: DataFrame, period: Column) -> DataFrame:
+    """:func:`count_facts` per ``period`` of arrival, in one or more rows per key that add up.
+
+    Facts hardly repeat within a short period, so a task that counted a whole file's would hold
+    nearly all of them. Posts are instead dealt by period to as many tasks as their facts need, with
+    busy periods cut into slices, and the facts themselves are never shuffled.
+    """
+    spark = tokenised.sparkSession
+    posts = materialise(tokenised.select(period, "received_at", "is_retweet", "words", "hashtags"))
+    name = posts.columns[0]
+    most_facts = F.expr("sum(bigint(array_size(words)) * array_size(hashtags)) AS facts")
+    sizes = posts.groupBy(name).agg(most_facts)
+    total, greatest = sizes.selectExpr("ifnull(sum(facts), 0)", "ifnull(max(facts), 0)").first()
+    slices = greatest * _SLICES_PER_TASK // ROWS_PER_TASK.of(spark) + 1
+    sliced = posts.selectExpr(
+        "* EXCEPT (received_at)", f"pmod(xxhash64(received_at, words), {slices}) AS _slice"
+    )
+    placed = sliced.repartition(tasks_for(spark, total), name, "_slice")
+    return count_facts(placed, name, "_slice").drop("_slice")
+
+
 def nest_breakdown(counts: DataFrame, *groups: str) -> DataFrame:
     """Fold fact counts into each word's ``total_count`` and sorted ``hashtags`` breakdown."""
     return counts.groupBy(*groups, "word").agg(
@@ -54,14 +79,16 @@ def top_word_trends(
     None, every word is kept.
     """
     parts = ["hashtag", "is_retweet"]
+    tasks = tasks_for(pane_facts.sparkSession, pane_facts.count())
     if k is None:
         total = "aggregate(breakdown, 0L, (total, part) -> total + part.count) AS total_count"
-        every_word = window.breakdowns(pane_facts, "word", parts, "count")
+        every_word = window.breakdowns(pane_facts, "word", parts, "count", tasks=tasks)
         ranked = rank_all_words(every_word.selectExpr("*", total))
     else:
-        pane_words = pane_facts.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
-        winners = measure(window.most_frequent(pane_words, "word", "total_count", k))
-        ranked = window.breakdowns(pane_facts, "word", parts, "count", winners)
+        placed = pane_facts.repartition(tasks, "pane", "word")
+        pane_words = placed.groupBy("pane", "word").agg(F.expr("sum(count) AS total_count"))
+        winners = measure(window.most_frequent(pane_words, "word", "total_count", k, tasks))
+        ranked = window.breakdowns(pane_facts, "word", parts, "count", winners, tasks)
     return ranked.selectExpr("window_start", "rank", "word", "total_count", "breakdown AS hashtags")
 
 
@@ -69,7 +96,7 @@ def word_trends(
     tokenised: DataFrame, window: Sliding = TREND_WINDOW, k: int | None = TOP_TRENDS
 ) -> DataFrame:
     """:func:`top_word_trends` of a finite set of posts."""
-    return top_word_trends(materialise(count_facts(tokenised, window.pane())), window, k)
+    return top_word_trends(materialise(count_period_facts(tokenised, window.pane())), window, k)
 
 
 def rank_all_words(totals: DataFrame) -> DataFrame:
@@ -95,7 +122,9 @@ def word_totals(tokenised: DataFrame, window: Sliding) -> DataFrame:
 
 def trend_history(tokenised: DataFrame, interval: int = QUARTER_HOUR) -> DataFrame:
     """Every word's rank, total and breakdown in each of a series of back-to-back intervals."""
-    counts = count_facts(tokenised, floor_time("received_at", interval).alias("window_start"))
+    parts = count_period_facts(tokenised, floor_time("received_at", interval).alias("window_start"))
+    keys = "window_start", "word", "hashtag", "is_retweet"
+    counts = parts.groupBy(*keys).agg(F.expr("sum(count) AS count"))
     return rank_all_words(nest_breakdown(counts, "window_start"))
 
 

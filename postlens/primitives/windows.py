@@ -5,7 +5,8 @@ and key, and only those aggregates are spread over windows, so the cost of overl
 number of keys and not on the number of rows. A ``pane`` column holds epoch seconds.
 
 To keep every group small however long the history is, time is also cut into *blocks* of one
-window's length and *pieces* of a few slides.
+window's length and *pieces* of a few slides. Where a method takes ``tasks``, that many share its
+groups; by default, as many as the session's shuffles have.
 """
 
 from __future__ import annotations
@@ -75,7 +76,9 @@ class Sliding:
         )
         return repeated.groupBy("_block", "window_start", *keys).agg(*aggregates).drop("_block")
 
-    def runs(self, panes: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    def runs(
+        self, panes: DataFrame, keys: Sequence[str], counts: Sequence[str], tasks: int | None = None
+    ) -> DataFrame:
         """Window sums of integer ``counts``, as runs of windows over which they do not change.
 
         A pane adds its counts when the first window over it starts and takes them back after the
@@ -96,7 +99,8 @@ class Sliding:
                 IF(pmod({after}, {block}) > 0, {after}, NULL), -1
             ) AS (run_start, _sign)""",
         ).where("run_start IS NOT NULL")
-        placed = self._place(edges.selectExpr("*", f"{_floor('run_start', block)} AS _block"), keys)
+        in_blocks = edges.selectExpr("*", f"{_floor('run_start', block)} AS _block")
+        placed = self._place(in_blocks, keys, tasks)
 
         in_time = Window.partitionBy(*keys, "_block").orderBy("run_start")
         so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -122,9 +126,11 @@ class Sliding:
         contenders = top_k(self._pieces(runs), ["run_start", "run_end"], order, k)
         return top_k(self._unroll(contenders.drop("rank", "_piece")), ["window_start"], order, k)
 
-    def most_frequent(self, panes: DataFrame, key: str, count: str, k: int) -> DataFrame:
+    def most_frequent(
+        self, panes: DataFrame, key: str, count: str, k: int, tasks: int | None = None
+    ) -> DataFrame:
         """Each window's ``k`` keys with the highest summed ``count``, ties by key."""
-        top = self.top(self.runs(panes, [key], [count]), [F.desc(count), key], k)
+        top = self.top(self.runs(panes, [key], [count], tasks), [F.desc(count), key], k)
         return top.select("window_start", "rank", key, count)
 
     def breakdowns(
@@ -134,6 +140,7 @@ class Sliding:
         parts: Sequence[str],
         count: str,
         winners: Measured | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """Per window and ``key``, a sorted ``breakdown`` array of its ``parts`` with their counts.
 
@@ -143,11 +150,11 @@ class Sliding:
         """
         if winners:
             panes = self._won(self._in_block(panes), winners, key, "_block", self._blocks_of_window)
-        pieces = self._pieces(self.runs(panes, [key, *parts], [count]))
+        pieces = self._pieces(self.runs(panes, [key, *parts], [count], tasks))
         if winners:
             pieces = self._won(pieces, winners, key, "_piece", _floor(_START, self._piece))
 
-        placed = pieces.repartition(shuffle_partitions(panes.sparkSession), key, "_piece")
+        placed = pieces.repartition(tasks or shuffle_partitions(panes.sparkSession), key, "_piece")
         # Runs that are sorted once leave each of their windows next to nothing to sort.
         entries = self._unroll(placed.sortWithinPartitions(key, "_piece", *parts))
         nested = (
@@ -217,9 +224,9 @@ class Sliding:
         return self._per_window(runs, "run_start", "run_end - 1").drop("run_start", "run_end")
 
     @staticmethod
-    def _place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _place(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
         """Shuffle by key and block at full width, since few bytes here become many rows later."""
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys, "_block")
+        return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *keys, "_block")
 
 
 @dataclass(frozen=True)

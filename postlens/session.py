@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ class Limit:
 INLINE_WORDS = Limit("spark.postlens.inlineWords", 20_000)
 BROADCAST_BYTES = Limit("spark.postlens.broadcastBytes", 32 * 2**20)
 ROWS_PER_SLICE = Limit("spark.postlens.rowsPerSlice", 500_000)
+ROWS_PER_TASK = Limit("spark.postlens.rowsPerTask", 1_000_000)
 
 
 def build_session(
@@ -71,3 +73,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_machine(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The width of a shuffle after which tasks hold ``rows`` in memory, to sort or count them."""
+    return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK.of(spark)))

@@ -3,10 +3,22 @@
 import json
 import pickle
 
+import pytest
+from pyspark.sql import functions as F
+
+from postlens.operators import trends
 from postlens.plans.corpus import Corpus
 from postlens.primitives.windows import Sliding
+from postlens.session import ROWS_PER_TASK, overridden
 from postlens.streaming.trends import CurrentTrendsJob
-from tests.builders import Inbox, at, post
+from tests.builders import Inbox, at, frame, post
+from tests.comparison import assert_same_rows
+
+TOKENISED = "received_at timestamp, is_retweet boolean, words array<string>, hashtags array<string>"
+
+
+def most_rows(rows, holder):
+    return rows.groupBy(holder).count().agg(F.max("count")).first()[0]
 
 
 def test_shown_trends_are_whole_but_fetched_in_few_bytes(
@@ -38,3 +50,17 @@ def test_shown_trends_are_whole_but_fetched_in_few_bytes(
     starts = map(at, range(-885, 15, 15))
     assert blocks == [(f"--- {start:%Y-%m-%d %H:%M:%S} UTC ---", rows) for start in starts]
     assert 0 < sum(fetched) < sum(map(len, shown)) / 20
+
+
+@pytest.mark.parametrize("k", [3, None])
+def test_a_busy_pane_is_counted_and_ranked_by_as_many_tasks_as_it_needs(spark, k):
+    rows = [(at(n / 100), n % 2 == 0, ["tea", f"word{n}"], ["#a", f"#{n % 7}"]) for n in range(600)]
+    posts, window = frame(spark, rows, TOKENISED), Sliding(60, 15)
+    with overridden(spark, {ROWS_PER_TASK.key: 200}):
+        counts = trends.count_period_facts(posts, window.pane())
+        ranked = trends.word_trends(posts, window, k)
+        history = trends.trend_history(posts)
+    assert most_rows(counts, F.spark_partition_id()) <= 400
+    assert k is None or ranked.rdd.getNumPartitions() > 6
+    assert_same_rows(ranked, trends.word_trends(posts, window, k))
+    assert_same_rows(history, trends.trend_history(posts))
