@@ -92,7 +92,7 @@ class TrendsJob(WindowJob):
 
     def panes(self, batch: DataFrame) -> DataFrame:
         tokenised = tokens.tokenise_for_trends(batch, self._stop_words, self._stemmer)
-        return trends.count_facts(tokenised, self.window.pane())
+        return trends.count_period_facts(tokenised, self.window.pane())
 
     def report(self, panes: DataFrame, window: Sliding) -> DataFrame:
         return trends.top_word_trends(panes, window, self._top)

@@ -10,8 +10,8 @@ from postlens.operators import trends
 from postlens.plans.corpus import Corpus
 from postlens.primitives.windows import Sliding
 from postlens.session import ROWS_PER_TASK, overridden
-from postlens.streaming.trends import CurrentTrendsJob
-from tests.builders import Inbox, at, frame, post
+from postlens.streaming.trends import CurrentTrendsJob, TrendsJob
+from tests.builders import Inbox, at, frame, post, tuples
 from tests.comparison import assert_same_rows
 
 TOKENISED = "received_at timestamp, is_retweet boolean, words array<string>, hashtags array<string>"
@@ -64,3 +64,15 @@ def test_a_busy_pane_is_counted_and_ranked_by_as_many_tasks_as_it_needs(spark, k
     assert k is None or ranked.rdd.getNumPartitions() > 6
     assert_same_rows(ranked, trends.word_trends(posts, window, k))
     assert_same_rows(history, trends.trend_history(posts))
+
+
+def test_a_large_batch_is_counted_by_as_many_tasks_as_it_needs(spark, small_tables, tmp_path):
+    deliveries = [post(n, n / 100, f"tea jam #all #tag{n}") for n in range(600)]
+    corpus = Corpus(spark, small_tables)
+    lists = corpus.stop_words(), corpus.stemmer()
+    job = TrendsJob(spark, f"{tmp_path}/job", *lists, Sliding(60, 60))
+    with overridden(spark, {ROWS_PER_TASK.key: 200}):
+        job.run(Inbox(spark, tmp_path, "posts").deliver(deliveries))
+    assert most_rows(job.pane_log.changes(0), F.input_file_name()) <= 400
+    rows = tuples(job.result(), "word", "total_count", "size(hashtags)", "hashtags[0].count")
+    assert sorted(rows) == [("jam", 1200, 601, 600), ("tea", 1200, 601, 600)]
