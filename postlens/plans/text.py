@@ -16,7 +16,7 @@ from postlens.operators.english import EnglishStemmer
 from postlens.operators.stemming import count_tokens
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
-from postlens.sources.files import store
+from postlens.sources.files import GZIPPED, store
 
 
 def resolved_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +81,11 @@ def english_word_roots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_to_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the root-by-hashtag facts that trend counts rest on as JSON lines, and return them."""
+    """Write the root-by-hashtag facts behind trend counts as gzip JSON lines, and return them."""
     corpus = Corpus(spark, folder)
     facts = tokens.facts(corpus.trend_posts(), "id", "received_at", "is_retweet")
     ordered = facts.select("id", "received_at", "word", "hashtag", "is_retweet")
-    return store(ordered, corpus.output("facts"), "json")
+    return store(ordered, corpus.output("facts"), "json", **GZIPPED)
 
 
 POSTS_TO_FACTS_SQL = f"""

@@ -23,6 +23,9 @@ _READ_OPTIONS = {
 }
 FORMATS = tuple(_READ_OPTIONS)
 
+# Write options for bulky JSON lines. One task must read a gzip file whole, so files are kept short.
+GZIPPED = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
+
 
 def read_files(
     spark: SparkSession,
@@ -80,15 +83,24 @@ def _stream_in_fixed_splits(
 
 
 def write_files(
-    rows: DataFrame, path: str, file_format: str = "parquet", folders_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    folders_by: Sequence[str] = (),
+    **options: str,
 ) -> None:
     """Write rows to a path that does not exist yet."""
-    rows.write.save(path, file_format, partitionBy=list(folders_by), **_WRITE_OPTIONS[file_format])
+    options = {**_WRITE_OPTIONS[file_format], **options}
+    rows.write.save(path, file_format, partitionBy=list(folders_by), **options)
 
 
 def store(
-    rows: DataFrame, path: str, file_format: str = "parquet", folders_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    folders_by: Sequence[str] = (),
+    **options: str,
 ) -> DataFrame:
     """Write rows to a new path and return them as read back from there."""
-    write_files(rows, path, file_format, folders_by)
+    write_files(rows, path, file_format, folders_by, **options)
     return read_files(rows.sparkSession, path, rows.schema, file_format).select(rows.columns)

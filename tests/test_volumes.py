@@ -1,13 +1,17 @@
 """What a task holds, a job fetches and a report stores stays small. All posts here are made up."""
 
+import gzip
 import json
 import pickle
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.operators import trends
 from postlens.plans.corpus import Corpus
+from postlens.plans.text import posts_to_facts
 from postlens.primitives.windows import Sliding
 from postlens.session import ROWS_PER_TASK, overridden
 from postlens.streaming.trends import CurrentTrendsJob, TrendsJob
@@ -76,3 +80,13 @@ def test_a_large_batch_is_counted_by_as_many_tasks_as_it_needs(spark, small_tabl
     assert most_rows(job.pane_log.changes(0), F.input_file_name()) <= 400
     rows = tuples(job.result(), "word", "total_count", "size(hashtags)", "hashtags[0].count")
     assert sorted(rows) == [("jam", 1200, 601, 600), ("tea", 1200, 601, 600)]
+
+
+def test_facts_are_stored_as_compressed_json_lines(spark, small_tables):
+    facts = posts_to_facts(spark, small_tables)
+    stored = b"".join(Path(urlparse(file).path).read_bytes() for file in facts.inputFiles())
+    plain = gzip.decompress(stored)
+    columns = "id", "word", "hashtag", "is_retweet"
+    written = [tuple(map(json.loads(line).get, columns)) for line in plain.splitlines()]
+    assert sorted(written) == sorted(tuples(facts, *columns))
+    assert len(stored) < len(plain) / 5
