@@ -10,6 +10,7 @@ fraction ``tolerance`` of the solution and not after a guessed number of steps.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,10 +39,38 @@ def solve_flow(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFram
 
     The error is within ``tolerance`` once no residual exceeds that fraction of its node's base,
     or once no node gains more in a pass than that fraction of what it gained in the first.
+
+    Only *relays*, the nodes with links both in and out, take part in every step. A node without
+    links in has given all it has after the first, and one without links out can take all it gets
+    in the last.
     """
+    links = materialise(links.select("src", "dst", "share"))
+    given = skew_safe_join(links, nodes.selectExpr("node AS src", "base"), ["src"])
+    ends = "stack(2, src, true, NULL, dst, false, share * base) AS (node, sends, inflow)"
+    flows = (
+        given.selectExpr(ends)
+        .groupBy("node")
+        .agg(F.expr("bool_or(sends) AS sends"), F.expr("sum(inflow) AS residual"))
+    )
+    opened = materialise(nodes.join(flows, "node", "left"))
+    relays = opened.where("sends AND residual IS NOT NULL")
+    names = measure(relays.select("node"))
+    onward = skew_safe_join(links, names.named("src"), ["src"], "semi")
+
     error = "least(max(residual / scale), max((score - previous) / ifnull(opening, score)))"
-    scaled = nodes.selectExpr("*", "base AS scale")
-    return _iterate(scaled, links, itertools.repeat(_Step()), f"{error} > {tolerance}")
+    settled = _iterate(
+        relays.selectExpr("node", "base AS scale", "base AS score", "residual"),
+        skew_safe_join(onward, names.named("dst"), ["dst"], "semi"),
+        itertools.repeat(_Step()),
+        f"{error} > {tolerance}",
+        steps_taken=1,
+    )
+
+    sources = opened.where("sends AND residual IS NULL").select("node", "base")
+    senders = settled.selectExpr("node AS src", "score").union(sources)
+    received = skew_safe_join(links, senders, ["src"]).selectExpr("dst", "share * score")
+    parts = opened.selectExpr("node", "base AS score").union(received)
+    return materialise(parts.groupBy("node").agg(F.expr("sum(score) AS score")))
 
 
 def solve_undirected_flow(
@@ -55,7 +84,9 @@ def solve_undirected_flow(
     """
     error = f"max(abs(residual) / scale) * {damping / (1 - damping)}"
     allowed = f"{tolerance / (1 + tolerance)} * min((score + residual) / scale)"
-    return _iterate(nodes, links, _chebyshev_steps(damping), f"{error} > {allowed}")
+    start = nodes.selectExpr("node", "scale", "0d AS score", "base AS residual")
+    settled = _iterate(start, links, _chebyshev_steps(damping), f"{error} > {allowed}")
+    return settled.selectExpr("node", "score + residual AS score")
 
 
 def _chebyshev_steps(damping: float) -> Iterator[_Step]:
@@ -68,21 +99,26 @@ def _chebyshev_steps(damping: float) -> Iterator[_Step]:
 
 
 def _iterate(
-    nodes: DataFrame, links: DataFrame, steps: Iterator[_Step], unsettled: str
+    nodes: DataFrame, links: DataFrame, steps: Iterator[_Step], unsettled: str, steps_taken: int = 0
 ) -> DataFrame:
     """Take steps while the aggregate ``unsettled`` holds over the state after a pass.
 
-    The state also has each score as it was after the ``opening`` and the ``previous`` pass.
+    ``nodes`` have their ``scale``, and their ``score`` and ``residual`` after ``steps_taken`` steps
+    of the first pass. The state, which is returned, also has each score as it was after the
+    ``opening`` and the ``previous`` pass.
     """
     spark = nodes.sparkSession
-    start = ("0d AS score", "0d AS move", "base AS residual", "double(NULL) AS opening")
-    state = materialise(nodes.selectExpr("node", "scale", *start))
+    start = ("0d AS move", "double(NULL) AS opening", "0d AS previous")
+    state = materialise(nodes.selectExpr("*", *start))
     loops = state.selectExpr("node", "node AS dst", "double(NULL) AS share")
     routes = materialise(links.selectExpr("src AS node", "dst", "share").union(loops))
 
     degrees = routes.groupBy("node").count()
     total, greatest = degrees.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first()
-    per_slice, width = ROWS_PER_SLICE.of(spark), shuffle_partitions(spark)
+    per_slice = ROWS_PER_SLICE.of(spark)
+    # Every step pays for each pair of tasks, so there are no more than the routes can keep busy.
+    busy = max(spark.sparkContext.defaultParallelism, math.ceil(total / per_slice))
+    width = min(shuffle_partitions(spark), busy)
     keys = ["node"]
     if greatest > per_slice:
         state, routes = _split_hubs(state, routes, degrees, per_slice)
@@ -93,14 +129,14 @@ def _iterate(
         tuning["spark.sql.codegen.wholeStage"] = False
 
     with overridden(spark, tuning), cached(routes.repartition(width, *keys)) as placed:
-        for _ in range(_MAX_PASSES):
-            opening = F.expr("coalesce(opening, nullif(score, 0d))")
-            state = state.withColumns({"opening": opening, "previous": F.col("score")})
-            for step in itertools.islice(steps, _STEPS_PER_PASS):
+        for number in range(_MAX_PASSES):
+            for step in itertools.islice(steps, _STEPS_PER_PASS - (0 if number else steps_taken)):
                 state = _advance(state, placed, keys, step)
             state = materialise(state)
             if not state.selectExpr(unsettled).first()[0]:
-                return state.selectExpr("node", "score + residual AS score")
+                return state
+            opening = F.coalesce("opening", "score")
+            state = state.withColumns({"opening": opening, "previous": F.col("score")})
     raise NotConverged(f"scores were still moving after {_MAX_PASSES} passes")
 
 

@@ -10,6 +10,7 @@ import pytest
 from postlens.operators import networks
 from postlens.plans import spread
 from postlens.plans import sql_parts as sql
+from postlens.primitives import flows
 from postlens.primitives.graphs import connected_components
 from tests.builders import frame, retweet, tuples
 from tests.comparison import run_sql
@@ -93,6 +94,28 @@ def test_influence_with_a_hub_that_is_split_into_slices(spark, as_if_huge):
     assert dict(tuples(ranked, "user_id", "score")) == pytest.approx(exact, rel=1e-3)
 
 
+@pytest.mark.parametrize("inner", [[], [(0, 1), (1, 2), (2, 0), (2, 1), (7, 8), (8, 7)]])
+def test_influence_is_iterated_only_between_authors_who_pass_it_on(spark, monkeypatch, inner):
+    iterated, advance = [], flows._advance
+
+    def recorded(state, routes, *rest):
+        if not iterated:
+            iterated.append(tuples(routes.where("share IS NOT NULL"), "node", "dst"))
+        return advance(state, routes, *rest)
+
+    monkeypatch.setattr(flows, "_advance", recorded)
+    stars = {9, *(source for source, _ in inner)}
+    links = [*inner, *itertools.product(range(10, 30), stars), *((a, 9) for a, _ in inner[:2])]
+    deliveries = [
+        retweet(id, 0, 1, user_id=source, retweeted_user_id=target)
+        for id, (source, target) in enumerate(links)
+    ]
+    ranked = networks.author_influence(frame(spark, deliveries, "posts"))
+    exact = page_rank(Counter(links))
+    assert dict(tuples(ranked, "user_id", "score")) == pytest.approx(exact, rel=1e-3)
+    assert sorted(iterated[0]) == sorted(inner)
+
+
 def test_polarity_propagation(spark, odd_tables):
     tagged = f"WITH {sql.first_posts()}, {sql.TAGGED}, {sql.HASHTAG_PAIRS}"
     rated = """
