@@ -15,6 +15,7 @@ from postlens.primitives.graphs import both_ways
 from postlens.primitives.joins import Measured, measure, skew_safe_join
 from postlens.primitives.ranking import top_k
 from postlens.primitives.reuse import materialise
+from postlens.session import sized_for
 
 CONTEXT_WORDS = 5
 
@@ -38,15 +39,27 @@ def associations(
     A ``word`` of ``needed`` that has no firm association falls back on weaker evidence: every word
     that it meets more often than chance at all.
     """
-    texts = tokenised.selectExpr("array_distinct(words) AS words").distinct()
+    texts = materialise(tokenised.selectExpr("array_distinct(words) AS words"))
+    sizes = texts.selectExpr("bigint(array_size(words)) AS size", f"least(size, {reach}) AS span")
+    pairs = sizes.selectExpr("ifnull(sum(size * span - span * (span + 1) div 2), 0)").first()[0]
+    # Most pairs occur once, so a task holds about as many as its texts give.
+    with sized_for(texts.sparkSession, pairs):
+        return _associated(_meetings(texts.distinct(), reach), needed)
+
+
+def _meetings(texts: DataFrame, reach: int) -> DataFrame:
+    """The ``meetings`` of each ``word`` with each ``context`` within reach."""
     near = texts.selectExpr("words", "posexplode_outer(words) AS (place, word)").selectExpr(
         "word", f"explode(slice(words, place + 2, {reach})) AS other"
     )
     counted = near.groupBy(
         F.expr("least(word, other) AS src"), F.expr("greatest(word, other) AS dst")
     ).agg(F.expr("count(*) AS meetings"))
-    pairs = both_ways(materialise(counted)).toDF("word", "context", "meetings")
+    return both_ways(materialise(counted)).toDF("word", "context", "meetings")
+
 
+def _associated(pairs: DataFrame, needed: DataFrame | None) -> DataFrame:
+    """The pairs that meet often enough to be :func:`associations`."""
     margins = measure(pairs.groupBy("word").agg(F.expr("double(sum(meetings)) AS of_word")))
     total = margins.rows.selectExpr("sum(of_word)").scalar()
 

@@ -10,6 +10,7 @@ from postlens.operators import posts, tokens
 from postlens.plans import sql_parts as sql
 from postlens.plans.corpus import Corpus
 from postlens.primitives.word_table import WordTable
+from postlens.session import sized_for
 from postlens.sources.files import store
 
 
@@ -62,13 +63,14 @@ def topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def related_topic_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Propose ten words used in the same contexts as each followed topic, to widen the filter."""
     corpus = Corpus(spark, folder)
-    bodies = corpus.posts().select("body").distinct()
-    termed = bodies.withColumn("tokens", text.subject_terms("body"))
+    bodies = corpus.posts().select("body")
+    termed = bodies.distinct().withColumn("tokens", text.subject_terms("body"))
     topics = corpus.topics()
     terms = topics.selectExpr("explode(terms) AS word")
     # A followed term counts as a word even if it is short or a stop word.
     worded = tokens.with_words(termed, corpus.stop_words())
     marked = WordTable.of_words(terms).keep(worded, "tokens", "terms")
     tokenised = marked.selectExpr("array_intersect(tokens, concat(words, terms)) AS words")
-    associated = contexts.associations(tokenised, needed=terms)
+    with sized_for(spark, bodies.count()):
+        associated = contexts.associations(tokenised, needed=terms)
     return contexts.related_terms(contexts.word_vectors(associated), topics)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -78,3 +78,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """The width of a shuffle after which tasks hold ``rows`` in memory, to sort or count them."""
     return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK.of(spark)))
+
+
+def sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Give the shuffles that run in a block the width of :func:`tasks_for`.
+
+    Spark merges partitions by their bytes, not by the rows that they become, so it may do that only
+    if one task could hold them all.
+    """
+    settings: dict[str, object] = {SHUFFLE_PARTITIONS: tasks_for(spark, rows)}
+    if rows > ROWS_PER_TASK.of(spark):
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = False
+    return overridden(spark, settings)

@@ -10,9 +10,10 @@ from postlens.models import classifier, contexts, suggestions, themes
 from postlens.operators.topics import parse_topics
 from postlens.plans import learning
 from postlens.plans import sql_parts as sql
+from postlens.session import ROWS_PER_TASK, overridden
 from postlens.streaming.sentiment import LabellingJob
 from tests.builders import Inbox, frame, post, tuples
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 RATED = "id bigint, body string, sentiment string"
 SUBJECTS = ("sea", "farm", "space")
@@ -123,6 +124,17 @@ def test_every_post_gets_one_theme(spark, odd_tables):
     assert sorted(id for id, *_ in rows) == sorted(ids)
 
 
+def test_more_word_pairs_are_counted_by_more_tasks(spark):
+    words = "transform(sequence(0, 6), n -> concat(IF(n < 6, id % 40, id), ':', n)) AS words"
+    half, posts = (spark.range(size).selectExpr(words) for size in (400, 800))
+    settings = spark.conf.getAll
+    with overridden(spark, {ROWS_PER_TASK.key: 2000}):
+        few, many = contexts.associations(half), contexts.associations(posts)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (4, 8)
+    assert spark.conf.getAll == settings
+    assert_same_rows(many, contexts.associations(posts))
+
+
 def test_related_terms_come_from_the_same_subject_and_are_new(spark):
     lists = frame(spark, [(1, "Sea0, sea1, unheard"), (2, "farm0 farm1"), (3, "")], "topic_lists")
     vectors = contexts.word_vectors(contexts.associations(subject_posts(spark)))
